@@ -10,7 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pintscope.plans import analysis as A
-from pintscope.session import materialize
+from pintscope.plans import load as L
+from pintscope.plans import offers as O
+from pintscope.session import materialize, new_work_dir
+from pintscope.sources import exports as E
+from pintscope.sources import sinks as W
 from pintscope.sources.tables import read_catalog, read_table
 
 
@@ -149,4 +153,153 @@ def read_catalog_job(spark: SparkSession, location: str) -> DataFrame:
     return out
 
 
-__all__ = [n for n in dir() if not n.startswith("_")] + ["read_table"]
+
+# ------------------------------------------------------------- offer records
+
+def _offer_rows(spark: SparkSession, location: str) -> DataFrame:
+    return read_table(spark, location, "offer_rows")
+
+
+def validate_offers(spark: SparkSession, location: str) -> DataFrame:
+    return L.validate_offers(_offer_rows(spark, location))
+
+
+def normalize_prices(spark: SparkSession, location: str) -> DataFrame:
+    return O.normalize_prices(_offer_rows(spark, location))
+
+
+def normalize_abv(spark: SparkSession, location: str) -> DataFrame:
+    return O.normalize_abv(_offer_rows(spark, location))
+
+
+def flag_stock(spark: SparkSession, location: str) -> DataFrame:
+    return O.flag_stock(_offer_rows(spark, location))
+
+
+def attribute_map(spark: SparkSession, location: str) -> DataFrame:
+    return O.attribute_map(_offer_rows(spark, location))
+
+
+def _typed(spark: SparkSession, location: str) -> DataFrame:
+    # Validated offers feed three upserts and the price append: materialised once.
+    return materialize(L.validate_offers(_offer_rows(spark, location)))
+
+
+def upsert_beers(spark: SparkSession, location: str) -> DataFrame:
+    return L.upsert_beers(read_table(spark, location, "beers"), _typed(spark, location))
+
+
+def upsert_formats(spark: SparkSession, location: str) -> DataFrame:
+    typed = _typed(spark, location)
+    beers = L.upsert_beers(read_table(spark, location, "beers"), typed)
+    return L.upsert_formats(read_table(spark, location, "formats"), L.with_beer_ids(typed, beers))
+
+
+def upsert_resellers(spark: SparkSession, location: str) -> DataFrame:
+    return L.upsert_resellers(read_table(spark, location, "resellers"), _typed(spark, location))
+
+
+def _load(spark: SparkSession, location: str) -> L.LoadResult:
+    catalog = read_catalog(spark, location)
+    return L.load_offers(catalog, _offer_rows(spark, location), stage=materialize)
+
+
+def append_prices(spark: SparkSession, location: str) -> DataFrame:
+    return _load(spark, location).prices
+
+
+def load_offers(spark: SparkSession, location: str) -> DataFrame:
+    """Load every offer record into a copy of the catalogue; returns the per-offer ids.
+
+    The four resulting tables and the rejected offers are written under a
+    fresh folder in the shared checkpoint location, and the ids are read back
+    from what was written.
+    """
+    out = new_work_dir(spark, "load_offers")
+    result = _load(spark, location)
+    W.write_catalog({"beers": result.beers, "formats": result.formats, "resellers": result.resellers,
+                   "prices": result.prices}, out)
+    result.rejects.write.mode("overwrite").parquet(f"{out}/rejects")
+    result.ids.write.mode("overwrite").parquet(f"{out}/offer_ids")
+    return spark.read.parquet(f"{out}/offer_ids")
+
+
+def assign_ids(spark: SparkSession, location: str) -> DataFrame:
+    from pyspark.sql import functions as F
+
+    offers = _offer_rows(spark, location).where(F.col("name").isNotNull())
+    beers = read_table(spark, location, "beers")
+    firsts = offers.groupBy("name").agg(F.min("seq").alias("first_seq"))
+    new = firsts.join(beers.select("name").distinct(), "name", "left_anti")
+    return L.assign_ids(new, beers, "beer_id").select("name", "first_seq", "beer_id")
+
+
+def check_integrity(spark: SparkSession, location: str) -> DataFrame:
+    return L.check_integrity(read_catalog(spark, location))
+
+
+def upsert_latest(spark: SparkSession, location: str) -> DataFrame:
+    """Latest-wins beer upsert, written as a new table version and read back."""
+    out = new_work_dir(spark, "upsert_latest")
+    result = L.upsert_latest(read_table(spark, location, "beers"), _offer_rows(spark, location))
+    result.write.mode("errorifexists").parquet(f"{out}/beers/version=1")
+    return spark.read.parquet(f"{out}/beers/version=1")
+
+
+# ------------------------------------------------------------- CSV exports
+
+def _exports(spark: SparkSession, location: str) -> DataFrame:
+    return E.read_offer_exports(read_table(spark, location, "export_lines"))
+
+
+def read_offer_exports(spark: SparkSession, location: str) -> DataFrame:
+    return _exports(spark, location)
+
+
+def normalize_packs(spark: SparkSession, location: str) -> DataFrame:
+    return O.normalize_packs(_exports(spark, location))
+
+
+def repair_encoding(spark: SparkSession, location: str) -> DataFrame:
+    return O.repair_encoding(_exports(spark, location))
+
+
+def exports_to_offers(spark: SparkSession, location: str) -> DataFrame:
+    return O.exports_to_offers(_exports(spark, location))
+
+
+def union_offers(spark: SparkSession, location: str) -> DataFrame:
+    return O.union_offers(_offer_rows(spark, location), _exports(spark, location))
+
+
+def read_zipcodes(spark: SparkSession, location: str) -> DataFrame:
+    return E.read_zipcodes(read_table(spark, location, "postcode_rows"))
+
+
+# ------------------------------------------------------------- sinks
+
+def write_offers_csv(spark: SparkSession, location: str) -> DataFrame:
+    out = new_work_dir(spark, "offers_csv")
+    W.write_offers_csv(_offer_rows(spark, location), out)
+    return W.read_offers_csv(spark, out)
+
+
+def write_snapshots(spark: SparkSession, location: str) -> DataFrame:
+    out = new_work_dir(spark, "snapshots")
+    W.write_snapshots(_offer_rows(spark, location), out)
+    return W.read_snapshots(spark, out)
+
+
+def write_offers_json(spark: SparkSession, location: str) -> DataFrame:
+    from pyspark.sql import functions as F
+
+    out = new_work_dir(spark, "offers_json")
+    offers = _offer_rows(spark, location)
+    W.write_offers_json(offers.withColumn("attributes", O.attribute_map_expr()), out)
+    return W.read_offers_json(spark, out)
+
+
+def write_catalog(spark: SparkSession, location: str) -> DataFrame:
+    out = new_work_dir(spark, "catalog")
+    W.write_catalog(read_catalog(spark, location), out)
+    return W.read_written_table(spark, out, "prices")
