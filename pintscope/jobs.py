@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pintscope.plans import analysis as A
+from pintscope.plans import crawl as C
 from pintscope.plans import load as L
 from pintscope.plans import offers as O
 from pintscope.session import materialize, new_work_dir
@@ -303,3 +304,103 @@ def write_catalog(spark: SparkSession, location: str) -> DataFrame:
     out = new_work_dir(spark, "catalog")
     W.write_catalog(read_catalog(spark, location), out)
     return W.read_written_table(spark, out, "prices")
+
+
+# ------------------------------------------------------------- stored pages
+
+def _pages(spark: SparkSession, location: str) -> DataFrame:
+    return read_table(spark, location, "shop_pages")
+
+
+def scan_pages(spark: SparkSession, location: str) -> DataFrame:
+    return C.scan_pages(_pages(spark, location))
+
+
+def stamp_offers(spark: SparkSession, location: str) -> DataFrame:
+    return C.stamp_offers(_pages(spark, location))
+
+
+def store_zipcodes(spark: SparkSession, location: str) -> DataFrame:
+    return C.store_zipcodes(_pages(spark, location))
+
+
+def filter_category(spark: SparkSession, location: str) -> DataFrame:
+    return C.filter_category(_pages(spark, location))
+
+
+def extract_links(spark: SparkSession, location: str) -> DataFrame:
+    return C.listing_links(_pages(spark, location))
+
+
+def product_links(spark: SparkSession, location: str) -> DataFrame:
+    return C.product_links(_pages(spark, location))
+
+
+def next_pages(spark: SparkSession, location: str) -> DataFrame:
+    return C.next_pages(_pages(spark, location))
+
+
+def serviceable_zipcodes(spark: SparkSession, location: str) -> DataFrame:
+    postcodes = E.read_zipcodes(read_table(spark, location, "postcode_rows"))
+    return C.serviceable_zipcodes(_pages(spark, location), postcodes)
+
+
+def coverage_grid(spark: SparkSession, location: str) -> DataFrame:
+    return C.coverage_grid(_pages(spark, location), read_table(spark, location, "postcode_rows"))
+
+
+def explode_cards(spark: SparkSession, location: str) -> DataFrame:
+    return C.explode_cards(_pages(spark, location))
+
+
+def explode_variants(spark: SparkSession, location: str) -> DataFrame:
+    return C.explode_variants(_pages(spark, location))
+
+
+def split_titles(spark: SparkSession, location: str) -> DataFrame:
+    return C.split_titles(C.explode_cards(_pages(spark, location)))
+
+
+def clean_names(spark: SparkSession, location: str) -> DataFrame:
+    return C.clean_names(_pages(spark, location))
+
+
+def extract_offers(spark: SparkSession, location: str) -> DataFrame:
+    return C.extract_offers(_pages(spark, location))
+
+
+def _site_job(site: str):
+    def run(spark: SparkSession, location: str) -> DataFrame:
+        return C.site_offers(_pages(spark, location), site)
+    run.__name__ = f"offers_{site}"
+    run.__doc__ = f"Offers of the {C.SITE_RESELLER[site]} site from its stored pages."
+    return run
+
+
+offers_banach = _site_job("banach")
+offers_biertaxi = _site_job("biertaxi")
+offers_durstquelle = _site_job("durstquelle")
+offers_edeka = _site_job("edeka24")
+offers_hoffmann = _site_job("hoffmann")
+offers_kaufland = _site_job("kaufland")
+offers_netto = _site_job("netto")
+offers_lidl = _site_job("lidl")
+offers_metro = _site_job("metro")
+offers_rewe = _site_job("rewe")
+offers_flink = _site_job("flink")
+offers_flaschenpost = _site_job("flaschenpost")
+
+
+def crawl_to_catalog(spark: SparkSession, location: str) -> DataFrame:
+    """Stored pages of all sites to offers, validated and loaded into a copy of the catalogue.
+
+    Returns the per-offer ids read back from the written tables.
+    """
+    offers = materialize(C.offers_as_text(C.extract_offers(_pages(spark, location))))
+    out = new_work_dir(spark, "crawl_to_catalog")
+    result = L.load_offers(read_catalog(spark, location), offers, stage=materialize)
+    W.write_catalog({"beers": result.beers, "formats": result.formats, "resellers": result.resellers,
+                     "prices": result.prices}, out)
+    result.rejects.write.mode("overwrite").parquet(f"{out}/rejects")
+    result.ids.write.mode("overwrite").parquet(f"{out}/offer_ids")
+    return spark.read.parquet(f"{out}/offer_ids")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pintscope.operators.quantiles import approx_quantiles, exact_quantiles
+from pintscope.session import ship_package
 
 WIDE_COLUMNS = [
     "price_id", "beer_id", "name", "alcohol_percentage", "price", "currency", "date", "url",
@@ -272,6 +273,7 @@ def _q_sf_udf(q, k, df):
 
 def anova(rows: DataFrame, group: str = "reseller_name", value: str = "ppl", alpha: float = 0.05) -> DataFrame:
     """One-way ANOVA over every group present: F statistic, upper-tail p and verdict."""
+    ship_package(rows.sparkSession)
     pooled = _pooled(group_moments(rows.where(F.col(value).isNotNull()), group, value))
     k, n = F.col("k"), F.col("n")
     ok = (k >= 2) & (n > k) & (F.col("ssw") > 0)
@@ -285,6 +287,7 @@ def anova(rows: DataFrame, group: str = "reseller_name", value: str = "ppl", alp
 
 
 def _tukey_inputs(rows: DataFrame, group: str, value: str, alpha: float):
+    ship_package(rows.sparkSession)
     moments = group_moments(rows.where(F.col(value).isNotNull()), group, value)
     pooled = _pooled(moments)
     k = pooled.select("k").scalar()
@@ -312,7 +315,7 @@ def tukey_hsd(rows: DataFrame, group: str = "reseller_name", value: str = "ppl",
     b = moments.select(F.col(group).alias("group2"), F.col("n_i").alias("n2"), F.col("m_i").alias("m2"))
     pairs = a.join(b, F.col("group1") < F.col("group2"), "inner")
     pairs = pairs.withColumn("msw", msw).withColumn("_k", k).withColumn("_n", n)
-    pairs = _with_qcrit(pairs, F.col("_k"), F.col("_n"), alpha)
+    pairs = _with_qcrit(pairs, k, n, alpha)
     se = F.sqrt(F.col("msw") / 2 * (1.0 / F.col("n1") + 1.0 / F.col("n2")))
     pairs = pairs.withColumn("meandiff", F.col("m2") - F.col("m1")).withColumn("_se", se)
     qstat = F.abs(F.col("meandiff")) / F.col("_se")
@@ -343,7 +346,7 @@ def simultaneous_intervals(rows: DataFrame, group: str = "reseller_name", value:
     kk = F.col("_k").cast("double")
     w = F.when(F.col("_k") == 2, F.col("_sum_i") / 2).otherwise(
         ((kk - 1) * F.col("_sum_i") - total) / ((kk - 1) * (kk - 2)))
-    out = _with_qcrit(out, F.col("_k"), F.col("_n"), alpha)
+    out = _with_qcrit(out, k, n, alpha)
     half = F.when(F.col("_k") >= 2, F.col("q_crit") / F.sqrt(F.lit(2.0)) * w)
     out = out.withColumn("halfwidth", half)
     return out.where(F.col("_k") >= 2).select(
