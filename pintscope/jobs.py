@@ -404,3 +404,51 @@ def crawl_to_catalog(spark: SparkSession, location: str) -> DataFrame:
     result.rejects.write.mode("overwrite").parquet(f"{out}/rejects")
     result.ids.write.mode("overwrite").parquet(f"{out}/offer_ids")
     return spark.read.parquet(f"{out}/offer_ids")
+
+
+def extract_fields(spark: SparkSession, location: str) -> DataFrame:
+    """Every profile field of every stored product page as raw text, one column per field."""
+    return C.page_fields(_pages(spark, location))
+
+
+def lookup_labelled(spark: SparkSession, location: str) -> DataFrame:
+    """Alcohol-content text found by its label on the product pages of the labelled sites."""
+    return C.labelled_values(_pages(spark, location))
+
+
+# ------------------------------------------------------------- alternative and incremental loads
+
+def load_snowflake(spark: SparkSession, location: str) -> DataFrame:
+    """Every offer record loaded into the snowflake tables; returns the price facts read back.
+
+    The load time is taken once on the driver when the job starts and stamped
+    on every fact row. All eight tables are written under a fresh folder in the
+    shared checkpoint location.
+    """
+    import datetime as dt
+
+    from pintscope.plans import snowflake as S
+
+    out = new_work_dir(spark, "load_snowflake")
+    loaded_at = dt.datetime.now(dt.timezone.utc).replace(microsecond=0, tzinfo=None)
+    result = S.load_snowflake(_offer_rows(spark, location), loaded_at, stage=materialize)
+    for name, df in result.tables().items():
+        df.write.mode("overwrite").parquet(f"{out}/{name}")
+    return spark.read.parquet(f"{out}/beer_data")
+
+
+def ingest_incremental(spark: SparkSession, location: str) -> DataFrame:
+    """The offer records read as a file stream and loaded batch by batch into a copy of the catalogue.
+
+    Runs until the files present are loaded, then returns the per-offer ids
+    from the written tables. Rerunning with the same checkpoint folder loads
+    only files that arrived since.
+    """
+    from pintscope.streaming import ingest as I
+    from pintscope.sources.tables import table_pattern
+
+    work = new_work_dir(spark, "ingest_incremental")
+    query = I.start_ingest(spark, table_pattern(location, "offer_rows"), read_catalog(spark, location),
+                           f"{work}/catalog", f"{work}/checkpoint")
+    query.awaitTermination()
+    return I.read_loaded(spark, f"{work}/catalog", "offer_ids")

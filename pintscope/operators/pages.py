@@ -155,3 +155,33 @@ def extract_links(pages: DataFrame, selector: str = "a") -> DataFrame:
     ship_package(pages.sparkSession)
     src = pages.where(F.col("html").isNotNull()).select("page_id", "url", "html")
     return src.mapInPandas(_links_batches(selector), LINK_SCHEMA)
+
+
+def extract_fields(pages: DataFrame, profiles: Mapping[str, Mapping]) -> DataFrame:
+    """One row per page (or item / sub-item), one text column per field named in any profile.
+
+    ``profiles`` maps a site to its field spec (see the module notes); fields a
+    site does not name are NULL on its rows. The HTML is parsed once per page
+    in the Python pass, and the map of raw texts is turned into columns by
+    native expressions.
+    """
+    names: list[str] = []
+    for prof in profiles.values():
+        for part in ("fields", "item_fields", "sub_fields"):
+            for name in prof.get(part, {}):
+                if name not in names:
+                    names.append(name)
+    raw = extract_raw(pages, profiles)
+    sites = pages.select("page_id", "site")
+    return raw.join(sites, "page_id", "inner").select(
+        "page_id", "site", "item_pos", "sub_pos", *[F.col("f").getItem(n).alias(n) for n in names])
+
+
+def text_blocks(pages: DataFrame, selectors: Mapping[str, str]) -> DataFrame:
+    """Rendered text of every element a site's selector matches: (page_id, site, pos, text).
+
+    ``pos`` counts the matches of a page from 0 in document order.
+    """
+    profiles = {site: {"fields": {"blocks": (sel, "texts")}} for site, sel in selectors.items()}
+    raw = extract_raw(pages, profiles).join(pages.select("page_id", "site"), "page_id", "inner")
+    return raw.select("page_id", "site", F.posexplode(F.split(F.col("f").getItem("blocks"), SEP)).alias("pos", "text"))

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pintscope.functions import text as X
-from pintscope.operators.pages import SEP, extract_links, extract_raw
+from pintscope.operators.labels import LabelRule, lookup_labelled
+from pintscope.operators.pages import SEP, extract_fields, extract_links, extract_raw, text_blocks
 from pintscope.schemas import ABV, MONEY
 
 # Reseller name and fixed postcode of each site; None means the postcode comes from the page.
@@ -102,6 +103,15 @@ PROFILES = {
     }},
 }
 
+# Where sites print the alcohol content as labelled text: the blocks to search and how to pick the value.
+LABEL_RULES = {
+    "edeka24": LabelRule("p", "after", ("Alkoholgehalt:",)),
+    "hoffmann": LabelRule("div[class*=product-attribute-logistikdetails]", "after", ("Alkoholgehalt:",)),
+    "rewe": LabelRule(".pdpr-Attribute", "fallback", ("Alkoholgehalt", "Eigenschaften")),
+    "metro": LabelRule(".table.table-responsive.table-striped tr", "last", ("Volumenprozente", "Alkoholfrei"),
+                       skip_first=1),
+}
+
 OFFER_COLUMNS = ["page_id", "pos", "name", "quantity", "unit", "price", "currency", "date", "reseller", "zipcode",
                  "alcohol_content", "url"]
 
@@ -293,8 +303,8 @@ def offers_flaschenpost(pages: DataFrame) -> DataFrame:
     amount_t = F.col("amount_text")
     matched = amount_t.rlike(pat)
     count = F.coalesce(_first(amount_t, pat, 1), F.lit("1"))
-    count_n = F.regexp_extract(count, r"(\d+)", 1).cast("decimal(20,6)")
-    size = F.replace(F.regexp_extract(amount_t, pat, 2), F.lit(","), F.lit(".")).cast("decimal(20,6)")
+    count_n = F.regexp_extract(count, r"(\d+)", 1).try_cast("decimal(20,6)")
+    size = F.replace(F.regexp_extract(amount_t, pat, 2), F.lit(","), F.lit(".")).try_cast("decimal(20,6)")
     qty = F.when(matched, (count_n * size).try_cast(MONEY)).otherwise(F.lit(0).cast(MONEY))
     unit = F.when(matched, F.regexp_extract(amount_t, pat, 3)).otherwise(F.lit(""))
     price, currency = X.split_price_text("price_text")
@@ -313,22 +323,22 @@ def _rules_banach() -> dict[str, Column]:
     lines = F.filter(F.transform(F.split(_f("title"), "\n"), lambda s: X.strip_ws(s)), lambda s: s != "")
     abv = _num(_first(_f("abv"), r"(\d.*)%"), ABV)
     return {
-        "name": X.name_prefix(F.element_at(lines, -1)),
+        "name": X.name_prefix(F.try_element_at(lines, F.lit(-1))),
         "price": _num(_f("price")),
         "currency": F.substring(F.get(F.split(X.strip_ws(_f("price_box")), f"{X.WS}+"), 1), 1, 1),
         "quantity": _first(_f("pack_outer"), r"(\d+)").try_cast(MONEY),
         "unit": _first(_f("pack_text"), r"\d+ (\w+)"),
         "alcohol_content": F.when(abv != 0, abv),
-        "_keep": X.name_prefix(F.element_at(lines, -1)).isNotNull() & abv.isNotNull(),
+        "_keep": X.name_prefix(F.try_element_at(lines, F.lit(-1))).isNotNull() & abv.isNotNull(),
     }
 
 
 def _rules_biertaxi() -> dict[str, Column]:
     token = F.get(F.split(X.strip_ws(_f("price")), f"{X.WS}+"), 0)
     parts = F.split(_f("pack"), "x")
-    last = F.element_at(parts, -1)
-    first_n = _first(F.get(parts, 0), r"(\d+(?:\.\d+)?)").cast("decimal(20,6)")
-    last_n = _first(F.regexp_extract(last, r"^([^l]*)", 1), r"(\d+(?:\.\d+)?)").cast("decimal(20,6)")
+    last = F.try_element_at(parts, F.lit(-1))
+    first_n = _first(F.get(parts, 0), r"(\d+(?:\.\d+)?)").try_cast("decimal(20,6)")
+    last_n = _first(F.regexp_extract(last, r"^([^l]*)", 1), r"(\d+(?:\.\d+)?)").try_cast("decimal(20,6)")
     qty = F.when(F.size(parts) > 1, first_n * last_n).otherwise(last_n)
     abv = _num(_first(_f("abv_table"), r"(\d*\.\d*)%"), ABV)
     name = X.name_prefix(X.strip_ws(_f("title")))
@@ -364,7 +374,7 @@ def _rules_hoffmann() -> dict[str, Column]:
     amount, currency = X.split_price_text(_f("price"))
     pack = _first(_f("pack"), r"(\d+\w\d+\.\d+)")
     parts = F.split(pack, "x")
-    qty = (F.get(parts, 0).cast("decimal(20,6)") * F.element_at(parts, -1).cast("decimal(20,6)")).try_cast(MONEY)
+    qty = (F.get(parts, 0).try_cast("decimal(20,6)") * F.try_element_at(parts, F.lit(-1)).try_cast("decimal(20,6)")).try_cast(MONEY)
     name = X.name_prefix(X.strip_ws(_f("title")))
     return {"name": name, "price": amount, "currency": currency, "quantity": qty,
             "unit": F.when(pack.isNotNull(), F.substring(X.strip_ws(_f("pack")), -1, 1)),
@@ -391,8 +401,8 @@ def _rules_netto() -> dict[str, Column]:
 
 def _rules_lidl() -> dict[str, Column]:
     price = _num(_first(X.strip_ws(_f("price")), r"^(\d+(?:,\d+)?)"))
-    count = F.coalesce(_first(_f("title"), r"(\d+)\s*(?:x|×)\s*"), F.lit("1")).cast("decimal(20,6)")
-    size = _first(_f("size"), r"(\d+)\-([a-zA-Z]+)").cast("decimal(20,6)")
+    count = F.coalesce(_first(_f("title"), r"(\d+)\s*(?:x|×)\s*"), F.lit("1")).try_cast("decimal(20,6)")
+    size = _first(_f("size"), r"(\d+)\-([a-zA-Z]+)").try_cast("decimal(20,6)")
     return {"name": X.name_keg(_f("title")), "price": price, "currency": F.when(price.isNotNull(), F.lit("€")),
             "quantity": (count * size).try_cast(MONEY), "unit": _first(_f("size"), r"(\d+)\-([a-zA-Z]+)", 2),
             "alcohol_content": _num(_first(_f("abv"), r"(\d+(?:,\d+)?)"), ABV), "_keep": F.lit(True)}
@@ -401,11 +411,11 @@ def _rules_lidl() -> dict[str, Column]:
 def _rules_metro() -> dict[str, Column]:
     price_pat = r"(\d+(?:[.,]\d+)?)\s*([€$£])"
     pack_pat = r"(?:(\d+)\s*(?:x|×)\s*)?(\d+(?:[.,]\d+)?)\s*(ml|l)\b"
-    count = F.coalesce(_first(_f("title"), pack_pat, 1), F.lit("1")).cast("decimal(20,6)")
+    count = F.coalesce(_first(_f("title"), pack_pat, 1), F.lit("1")).try_cast("decimal(20,6)")
     size = _num(_first(_f("title"), pack_pat, 2), "decimal(20,6)")
     rows = F.slice(F.split(_f("rows"), SEP), 2, 1000)
     hits = F.filter(rows, lambda r: r.contains("Volumenprozente") | r.contains("Alkoholfrei"))
-    last = F.element_at(hits, -1)
+    last = F.try_element_at(hits, F.lit(-1))
     abv = F.when(last.contains("Volumenprozente"), _num(_first(last, r"Volumenprozente\s*(\d+(?:\.\d+)?)"), ABV)).when(
         last.contains("Alkoholfrei"), F.lit(0).cast(ABV))
     return {"name": X.name_cut(_f("title")), "price": _num(_first(_f("price"), price_pat, 1)),
@@ -417,11 +427,11 @@ def _rules_rewe() -> dict[str, Column]:
     price_pat = r"^(\d+(?:,\d+)?)\s*([€$£])"
     pack_pat = r"(?:(\d+)\s*x\s*)?(\d+(?:,\d+)?)\s*(ml|l)\b"
     price_t = X.strip_ws(_f("price"))
-    count = F.coalesce(_first(_f("pack"), pack_pat, 1), F.lit("1")).cast("decimal(20,6)")
+    count = F.coalesce(_first(_f("pack"), pack_pat, 1), F.lit("1")).try_cast("decimal(20,6)")
     size = _num(_first(_f("pack"), pack_pat, 2), "decimal(20,6)")
     attrs = F.split(_f("attrs"), SEP)
-    attr = F.coalesce(F.element_at(F.filter(attrs, lambda a: a.contains("Alkoholgehalt")), 1),
-                      F.element_at(F.filter(attrs, lambda a: a.contains("Eigenschaften")), 1))
+    attr = F.coalesce(F.try_element_at(F.filter(attrs, lambda a: a.contains("Alkoholgehalt")), F.lit(1)),
+                      F.try_element_at(F.filter(attrs, lambda a: a.contains("Eigenschaften")), F.lit(1)))
     abv = F.when(attr.rlike(r"(?i)alkohol\s*frei"), F.lit(0).cast(ABV)).otherwise(_num(_first(attr, r"(\d+(?:,\d+)?)"), ABV))
     return {"name": X.name_cut(_f("title")), "price": _num(_first(price_t, price_pat, 1)),
             "currency": _first(price_t, price_pat, 2), "quantity": (count * size).try_cast(MONEY),
@@ -442,9 +452,9 @@ def _product_site_offers(pages: DataFrame, raw: DataFrame, site: str) -> DataFra
     rows = rows.where(F.col("_keep")).drop("_keep")
     stamp = stamp_offers(pages.where(F.col("site") == site)) if site == "metro" else _page_stamp(pages, site)
     return rows.join(stamp, "page_id", "inner").select(
-        "page_id", "pos", "name", F.col("quantity").cast(MONEY).alias("quantity"), "unit",
-        F.col("price").cast(MONEY).alias("price"), "currency", "date", "reseller", "zipcode",
-        F.col("alcohol_content").cast(ABV).alias("alcohol_content"), "url")
+        "page_id", "pos", "name", F.col("quantity").try_cast(MONEY).alias("quantity"), "unit",
+        F.col("price").try_cast(MONEY).alias("price"), "currency", "date", "reseller", "zipcode",
+        F.col("alcohol_content").try_cast(ABV).alias("alcohol_content"), "url")
 
 
 def site_offers(pages: DataFrame, site: str) -> DataFrame:
@@ -500,3 +510,17 @@ def clean_names(pages: DataFrame) -> DataFrame:
     return raw.join(prod.select("page_id", "site"), "page_id").select(
         "page_id", "site", t.alias("title"), X.name_prefix(t).alias("prefix_name"),
         X.name_cut(t).alias("cut_name"), X.name_keg(t).alias("keg_name"))
+
+
+# ------------------------------------------------------------------ generic field passes
+
+def page_fields(pages: DataFrame) -> DataFrame:
+    """The raw text of every profile field of every product page, one column per field."""
+    return extract_fields(pages.where(F.col("kind") == "product"), PROFILES)
+
+
+def labelled_values(pages: DataFrame) -> DataFrame:
+    """The alcohol-content text of product pages found by its printed label, per site rule."""
+    prod = pages.where(F.col("kind") == "product")
+    blocks = text_blocks(prod, {site: rule.selector for site, rule in LABEL_RULES.items()})
+    return lookup_labelled(blocks, LABEL_RULES)

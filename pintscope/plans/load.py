@@ -90,14 +90,15 @@ def max_id(existing: DataFrame, id_col: str) -> Column:
     return existing.agg(F.coalesce(F.max(id_col), F.lit(0)).cast("long").alias("m")).select("m").scalar()
 
 
-def assign_ids(new_keys: DataFrame, existing: DataFrame, id_col: str, order: str = "first_seq") -> DataFrame:
+def assign_ids(new_keys: DataFrame, existing: DataFrame | None, id_col: str, order: str = "first_seq") -> DataFrame:
     """New ids above the existing maximum that increase strictly with arrival order.
 
     ``id = max_existing + order - min(order) + 1``: distinct because arrival
     orders are unique, stable across reruns of the same input, and computed
     without a global sort or a single-partition window. Gaps are allowed.
+    With no existing table the ids start at 1.
     """
-    base = max_id(existing, id_col)
+    base = max_id(existing, id_col) if existing is not None else F.lit(0).cast("long")
     low = new_keys.agg(F.min(order).alias("lo")).select("lo").scalar()
     return new_keys.withColumn(id_col, (base + F.col(order) - low + 1).cast("long"))
 

@@ -12,6 +12,15 @@ def table_path(location: str, name: str) -> str:
     return f"{location.rstrip('/')}/{name}.parquet"
 
 
+def table_pattern(location: str, name: str) -> str:
+    """A path pattern matching exactly the stored table, for readers that take folders or patterns.
+
+    The file stream source lists a folder or a glob; a table kept as one file
+    is named through a one-character class so it matches itself only.
+    """
+    return f"{location.rstrip('/')}/{name}.parq[u]et"
+
+
 def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
     """Read one stored table, casting each declared column to its declared type.
 
