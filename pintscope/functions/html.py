@@ -19,6 +19,8 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 CLOSES_P = {"address", "article", "aside", "blockquote", "div", "dl", "fieldset", "footer", "form", "h1", "h2", "h3",
             "h4", "h5", "h6", "header", "hr", "main", "nav", "ol", "p", "pre", "section", "table", "ul"}
 HIDDEN_TEXT = {"script", "style", "template", "noscript"}
+# Table cells: rendered text separates neighbouring cells.
+CELLS = {"td", "th"}
 _WS = re.compile(r"[ \t\n\r\f]+")
 _TRIM = " \t\n\r\f   "
 
@@ -47,6 +49,8 @@ class Element:
             if isinstance(c, str):
                 yield c
             elif not own and c.tag not in HIDDEN_TEXT:
+                if c.tag in CELLS:
+                    yield " "
                 yield from c.text_nodes()
 
     def text(self) -> str:
