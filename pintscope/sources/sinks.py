@@ -13,9 +13,11 @@ from pintscope import schemas
 CSV_COLUMNS = ["name", "quantity", "unit", "price", "currency", "date", "reseller", "zipcode", "alcohol_content"]
 # Plain UTF-8 CSV: '"' quotes fields holding a comma, quote or line break, and doubles inner quotes.
 CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "encoding": "UTF-8", "lineSep": "\n",
-               "quoteAll": "false", "emptyValue": "", "nullValue": ""}
+               "quoteAll": "false", "emptyValue": "", "nullValue": "",
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 CSV_READ_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "encoding": "UTF-8", "multiLine": "true",
-                    "nullValue": "\u0000", "emptyValue": ""}
+                    "nullValue": "\u0000", "emptyValue": "",
+                    "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def write_offers_csv(offers: DataFrame, path: str, columns: list[str] | None = None, mode: str = "overwrite") -> None:
