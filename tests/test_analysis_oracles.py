@@ -39,3 +39,22 @@ def test_job_matches_sql(spark, data_root, folder, name):
     location = os.path.join(data_root, folder)
     job, sql = CASES[name]
     assert_same_rows(spark_rows(job(spark, location)), sql_rows(location, sql), rel=1e-7)
+
+
+def test_approximate_trim_bounds_within_rank_error(spark, data_root):
+    import bisect
+
+    from pyspark.sql import functions as F
+
+    from pintscope.operators.quantiles import approx_quantiles
+
+    rows = jobs.price_per_litre(spark, os.path.join(data_root, "sf0.01"))
+    values = sorted(r[0] for r in rows.where(F.col("ppl").isNotNull()).select("ppl").collect())
+    n = len(values)
+    bounds = approx_quantiles(rows, "ppl", [0.05, 0.95], names=["lo", "hi"]).first()
+    for p, b in ((0.05, bounds["lo"]), (0.95, bounds["hi"])):
+        first, last = bisect.bisect_left(values, b) + 1, bisect.bisect_right(values, b)
+        assert first <= last, "a bound must be one of the input values"
+        assert min(abs(r - p * n) for r in (first, last, max(first, min(last, round(p * n))))) <= 0.001 * n
+    kept = jobs.trim_percentiles_approx(spark, os.path.join(data_root, "sf0.01"))
+    assert kept.count() == sum(1 for v in values if bounds["lo"] <= v <= bounds["hi"])
