@@ -27,7 +27,8 @@ def _ppl_rows(spark: SparkSession, location: str) -> DataFrame:
 
 
 def _deduped(spark: SparkSession, location: str) -> DataFrame:
-    return A.dedup_offers(A.trim_percentiles(_ppl_rows(spark, location)))
+    # Read twice by the snapshot (best-day count, then the day's rows): materialised once.
+    return materialize(A.dedup_offers(A.trim_percentiles(_ppl_rows(spark, location))))
 
 
 def _clean(spark: SparkSession, location: str) -> DataFrame:
@@ -116,13 +117,14 @@ def reseller_price_comparison(spark: SparkSession, location: str) -> DataFrame:
     """Summary, ANOVA verdict and Tukey comparison in one table, one row per reseller pair.
 
     The clean snapshot is checkpointed once into the shared checkpoint folder so
-    the three statistics read it rather than re-running the cleaning plan.
+    the three statistics read it rather than re-running the cleaning plan; the
+    one-row ANOVA verdict is fetched once and attached to every pair.
     """
     from pyspark.sql import functions as F
 
     clean = _clean(spark, location)
     summary = A.reseller_summary(clean)
-    test = A.anova(clean)
+    verdict = A.anova(clean).first()
     pairs = A.tukey_hsd(clean)
     s1 = summary.select(*[F.col(c).alias(f"{c}_1") for c in ("reseller_name", "n", "mean", "median")])
     s2 = summary.select(*[F.col(c).alias(f"{c}_2") for c in ("reseller_name", "n", "mean", "median")])
@@ -133,9 +135,9 @@ def reseller_price_comparison(spark: SparkSession, location: str) -> DataFrame:
         F.col("mean_1").alias("mean1"), F.col("mean_2").alias("mean2"),
         F.col("median_1").alias("median1"), F.col("median_2").alias("median2"),
         "meandiff", "p_adj", "lower", "upper", "reject",
-        test.select("f_stat").scalar().alias("anova_f"),
-        test.select("p_value").scalar().alias("anova_p"),
-        test.select("significant").scalar().alias("anova_significant"),
+        F.lit(verdict["f_stat"]).cast("double").alias("anova_f"),
+        F.lit(verdict["p_value"]).cast("double").alias("anova_p"),
+        F.lit(verdict["significant"]).cast("boolean").alias("anova_significant"),
     ).orderBy("group1", "group2")
 
 

@@ -111,16 +111,30 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], by: Seque
     n_per_group = sketch.select(*by, F.col("_n").alias("n"))
     if by:
         return n_per_group.join(wide, by, "inner").select(*by, "n", *names)
-    result = wide.select(F.struct(*names).alias("_q")).scalar()
-    return n_per_group.select("n", *[result.getField(nm).alias(nm) for nm in names])
+    # One global result: a handful of numbers, computed once and returned as literals so
+    # plans that filter on them do not re-run the ranking inside a subquery.
+    found = wide.first()
+    n = n_per_group.first()
+    values = [found[nm] if found is not None else None for nm in names]
+    return df.sparkSession.range(1).select(
+        F.lit(n["n"] if n is not None else 0).cast("long").alias("n"),
+        *[F.lit(v).cast("double").alias(nm) for v, nm in zip(values, names)])
 
 
 def _attach_targets_global(counts: DataFrame, targets: DataFrame) -> DataFrame:
     """Pair every distinct value with each global target, without a cross join.
 
-    The few target rows travel as one array-valued scalar subquery; the value
-    rows are then fanned out by a narrow ``explode`` over the targets.
+    The few target rows (one per probability) are fetched once and travel as a
+    literal array; the value rows are then fanned out by a narrow ``explode``.
     """
-    arr = targets.agg(F.collect_list(F.struct("j", "lo", "hi", "r0", "r1", "frac")).alias("_t")).scalar()
+    rows = targets.collect()
+    arr = F.array(*[F.struct(F.lit(r["j"]).alias("j"), F.lit(r["lo"]).cast("double").alias("lo"),
+                             F.lit(r["hi"]).cast("double").alias("hi"), F.lit(r["r0"]).cast("long").alias("r0"),
+                             F.lit(r["r1"]).cast("long").alias("r1"), F.lit(r["frac"]).cast("double").alias("frac"))
+                    for r in rows])
+    if not rows:
+        return counts.select("_v", "_c", F.lit(0).alias("j"), F.lit(0.0).alias("lo"), F.lit(0.0).alias("hi"),
+                             F.lit(0).cast("long").alias("r0"), F.lit(0).cast("long").alias("r1"),
+                             F.lit(0.0).alias("frac")).where(F.lit(False))
     fanned = counts.select("_v", "_c", F.explode(arr).alias("t"))
     return fanned.select("_v", "_c", "t.*")

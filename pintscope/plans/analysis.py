@@ -79,9 +79,11 @@ def price_per_litre(rows: DataFrame) -> DataFrame:
 
 
 def _trim_with(rows: DataFrame, bounds: DataFrame) -> DataFrame:
-    band = bounds.select(F.struct("lo", "hi").alias("b")).scalar()
-    lo, hi = band.getField("lo"), band.getField("hi")
-    return rows.where(F.col("ppl").isNotNull() & (F.col("ppl") >= lo) & (F.col("ppl") <= hi))
+    """Keep rows within the band; the two bounds are fetched once and filter as literals."""
+    band = bounds.select("lo", "hi").first()
+    if band is None or band["lo"] is None or band["hi"] is None:
+        return rows.where(F.lit(False))
+    return rows.where(F.col("ppl").isNotNull() & (F.col("ppl") >= F.lit(band["lo"])) & (F.col("ppl") <= F.lit(band["hi"])))
 
 
 def percentile_bounds(rows: DataFrame, lo: float = 0.05, hi: float = 0.95) -> DataFrame:
@@ -125,8 +127,11 @@ def snapshot(rows: DataFrame, date=None) -> DataFrame:
     """Keep one day: the given date, else the day with most rows (earliest on ties)."""
     if date is not None:
         return rows.where(F.col("date") == F.lit(date).cast("date"))
-    best = date_counts(rows).orderBy(F.desc("n"), F.asc("date")).limit(1).select("date").scalar()
-    return rows.where(F.col("date") == best)
+    # The best day is one value: found once (a grouped count and a top-1), then a literal filter.
+    best = date_counts(rows).orderBy(F.desc("n"), F.asc("date")).limit(1).select("date").first()
+    if best is None:
+        return rows.where(F.lit(False))
+    return rows.where(F.col("date") == F.lit(best["date"]))
 
 
 def drop_small_groups(rows: DataFrame, min_count: int = 20, group: str = "reseller_name", value: str = "ppl") -> DataFrame:

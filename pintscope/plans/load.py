@@ -86,8 +86,8 @@ def reaches(stage: str) -> Column:
 
 
 def max_id(existing: DataFrame, id_col: str) -> Column:
-    """Largest existing id (0 for an empty table) as a scalar subquery."""
-    return existing.agg(F.coalesce(F.max(id_col), F.lit(0)).cast("long").alias("m")).select("m").scalar()
+    """Largest existing id (0 for an empty table), fetched once and used as a literal."""
+    return F.lit(existing.agg(F.coalesce(F.max(id_col), F.lit(0)).cast("long").alias("m")).first()["m"]).cast("long")
 
 
 def assign_ids(new_keys: DataFrame, existing: DataFrame | None, id_col: str, order: str = "first_seq") -> DataFrame:
@@ -99,7 +99,7 @@ def assign_ids(new_keys: DataFrame, existing: DataFrame | None, id_col: str, ord
     With no existing table the ids start at 1.
     """
     base = max_id(existing, id_col) if existing is not None else F.lit(0).cast("long")
-    low = new_keys.agg(F.min(order).alias("lo")).select("lo").scalar()
+    low = F.lit(new_keys.agg(F.min(order).alias("lo")).first()["lo"]).cast("long")
     return new_keys.withColumn(id_col, (base + F.col(order) - low + 1).cast("long"))
 
 
