@@ -102,6 +102,20 @@ def _extract_batches(profiles: Mapping[str, Mapping]):
     return run
 
 
+def spread_for_python(df: DataFrame) -> DataFrame:
+    """Give a CPU-bound Python pass at least one task per core.
+
+    Stored page tables usually arrive as many files, and the scan already has
+    enough partitions; a table kept in a few large row groups would otherwise
+    parse on a few cores. Only then are the pages hash-partitioned on
+    ``page_id`` (deterministic, so a retried task sees the same rows).
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores, "page_id")
+    return df
+
+
 def extract_raw(pages: DataFrame, profiles: Mapping[str, Mapping]) -> DataFrame:
     """Raw field text per page (or per item / sub-item) for the sites that have a profile.
 
@@ -112,7 +126,7 @@ def extract_raw(pages: DataFrame, profiles: Mapping[str, Mapping]) -> DataFrame:
     ship_package(pages.sparkSession)
     sites = list(profiles)
     src = pages.where(F.col("site").isin(*sites) & F.col("html").isNotNull()).select("page_id", "site", "html")
-    return src.mapInPandas(_extract_batches(dict(profiles)), RAW_SCHEMA)
+    return spread_for_python(src).mapInPandas(_extract_batches(dict(profiles)), RAW_SCHEMA)
 
 
 LINK_SCHEMA = T.StructType([
@@ -154,7 +168,7 @@ def extract_links(pages: DataFrame, selector: str = "a") -> DataFrame:
 
     ship_package(pages.sparkSession)
     src = pages.where(F.col("html").isNotNull()).select("page_id", "url", "html")
-    return src.mapInPandas(_links_batches(selector), LINK_SCHEMA)
+    return spread_for_python(src).mapInPandas(_links_batches(selector), LINK_SCHEMA)
 
 
 def extract_fields(pages: DataFrame, profiles: Mapping[str, Mapping]) -> DataFrame:

@@ -18,6 +18,7 @@ from pintscope.functions import text as X
 from pintscope.operators.labels import LabelRule, lookup_labelled
 from pintscope.operators.pages import SEP, extract_fields, extract_links, extract_raw, text_blocks
 from pintscope.schemas import ABV, MONEY
+from pintscope.session import materialize
 
 # Reseller name and fixed postcode of each site; None means the postcode comes from the page.
 SITE_RESELLER = {
@@ -478,8 +479,9 @@ def extract_offers(pages: DataFrame, sites: list[str] | None = None) -> DataFram
     parts = []
     product_sites = [s for s in sites if s in SITE_RULES]
     prod = pages.where(F.col("site").isin(*product_sites) & (F.col("kind") == "product"))
-    raw = extract_raw(prod, {s: PROFILES[s] for s in product_sites}).join(
-        prod.select("page_id", "site"), "page_id", "inner")
+    # One parse of every product page; the per-site rules below all read this checkpoint.
+    raw = materialize(extract_raw(prod, {s: PROFILES[s] for s in product_sites}).join(
+        prod.select("page_id", "site"), "page_id", "inner"))
     for s in product_sites:
         one = _product_site_offers(prod.where(F.col("site") == s), raw.where(F.col("site") == s).drop("site"), s)
         parts.append(one.withColumn("site", F.lit(s)))
