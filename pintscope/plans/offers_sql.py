@@ -22,3 +22,32 @@ SELECT DISTINCT z AS zipcode FROM (
   SELECT regexp_replace(zipcode, '^{_WS}+|{_WS}+$', '', 'g') AS z FROM postcode_rows) p
 WHERE z IS NOT NULL AND z <> ''
 """
+
+NORMALIZE_ABV_SQL = f"""
+SELECT seq,
+       CASE WHEN regexp_matches(alcohol_content, 'alkohol{_WS}*frei', 'i') THEN CAST(0 AS DECIMAL(5,2))
+            WHEN TRY_CAST(replace(nullif(regexp_extract(alcohol_content, '([0-9]+([.,][0-9]+)?)', 1), ''), ',', '.')
+                          AS DECIMAL(38,10)) < 999.995
+            THEN CAST(replace(regexp_extract(alcohol_content, '([0-9]+([.,][0-9]+)?)', 1), ',', '.') AS DECIMAL(5,2))
+       END AS abv
+FROM offer_rows
+"""
+
+NORMALIZE_PRICES_SQL = f"""
+WITH squeezed AS (
+  SELECT seq, currency AS currency_column, regexp_replace(price, '{_WS}+', '', 'g') AS t FROM offer_rows),
+split AS (
+  SELECT seq, currency_column,
+         coalesce(nullif(regexp_extract(t, '^([€$£])', 1), ''), nullif(regexp_extract(t, '([€$£])$', 1), '')) AS sign,
+         regexp_replace(regexp_replace(t, '^[€$£]', ''), '[€$£]$', '') AS rest
+  FROM squeezed),
+parsed AS (
+  SELECT seq, coalesce(sign, nullif(currency_column, '')) AS currency,
+         CASE WHEN regexp_full_match(rest, '[0-9]+([.,][0-9]{{1,2}})?')
+              THEN TRY_CAST(replace(rest, ',', '.') AS DECIMAL(10,2))
+              WHEN regexp_full_match(rest, '[0-9]{{1,3}}(\\.[0-9]{{3}})+(,[0-9]{{1,2}})?')
+              THEN TRY_CAST(replace(replace(rest, '.', ''), ',', '.') AS DECIMAL(10,2))
+         END AS amount
+  FROM split)
+SELECT seq, amount, currency, amount IS NOT NULL AS parsed FROM parsed
+"""

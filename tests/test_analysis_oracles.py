@@ -1,4 +1,4 @@
-"""The analysis chain and audits against plain SQL over the same stored tables."""
+"""The analysis chain, the load chain, audits and offer normalisers against plain SQL over the same stored tables."""
 
 from __future__ import annotations
 
@@ -28,8 +28,18 @@ CASES = {
     "box_stats": (jobs.box_stats, analysis_sql.BOX_STATS_SQL),
     "density": (jobs.density, analysis_sql.DENSITY_SQL),
     "check_integrity": (jobs.check_integrity, load_sql.CHECK_INTEGRITY_SQL),
+    "validate_offers": (jobs.validate_offers, load_sql.VALIDATE_OFFERS_SQL),
+    "upsert_beers": (jobs.upsert_beers, load_sql.UPSERT_BEERS_SQL),
+    "upsert_formats": (jobs.upsert_formats, load_sql.UPSERT_FORMATS_SQL),
+    "upsert_resellers": (jobs.upsert_resellers, load_sql.UPSERT_RESELLERS_SQL),
+    "append_prices": (jobs.append_prices, load_sql.APPEND_PRICES_SQL),
+    "load_offers": (jobs.load_offers, load_sql.LOAD_OFFERS_SQL),
+    "assign_ids": (jobs.assign_ids, load_sql.ASSIGN_IDS_SQL),
+    "upsert_latest": (jobs.upsert_latest, load_sql.UPSERT_LATEST_SQL),
     "flag_stock": (jobs.flag_stock, offers_sql.FLAG_STOCK_SQL),
     "read_zipcodes": (jobs.read_zipcodes, offers_sql.READ_ZIPCODES_SQL),
+    "normalize_abv": (jobs.normalize_abv, offers_sql.NORMALIZE_ABV_SQL),
+    "normalize_prices": (jobs.normalize_prices, offers_sql.NORMALIZE_PRICES_SQL),
 }
 
 
