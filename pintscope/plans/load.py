@@ -85,9 +85,18 @@ def reaches(stage: str) -> Column:
     return F.col("reject_stage").isNull() | F.col("reject_stage").isin(*later) if later else F.col("reject_stage").isNull()
 
 
-def max_id(existing: DataFrame, id_col: str) -> Column:
-    """Largest existing id (0 for an empty table), fetched once and used as a literal."""
-    return F.lit(existing.agg(F.coalesce(F.max(id_col), F.lit(0)).cast("long").alias("m")).first()["m"]).cast("long")
+def id_bounds(existing: DataFrame | None, id_col: str, rows: DataFrame, order: str) -> tuple[int, int | None]:
+    """(largest existing id or 0, smallest ``order`` value of ``rows``), fetched in one job.
+
+    The two one-row aggregates are unioned and collected together, so a load
+    pays one round trip per id column rather than two.
+    """
+    both = rows.agg(F.lit("low").alias("k"), F.min(order).cast("long").alias("v"))
+    if existing is not None:
+        both = both.unionByName(
+            existing.agg(F.lit("base").alias("k"), F.coalesce(F.max(id_col), F.lit(0)).cast("long").alias("v")))
+    got = {r["k"]: r["v"] for r in both.collect()}
+    return got.get("base") or 0, got.get("low")
 
 
 def assign_ids(new_keys: DataFrame, existing: DataFrame | None, id_col: str, order: str = "first_seq") -> DataFrame:
@@ -98,9 +107,8 @@ def assign_ids(new_keys: DataFrame, existing: DataFrame | None, id_col: str, ord
     without a global sort or a single-partition window. Gaps are allowed.
     With no existing table the ids start at 1.
     """
-    base = max_id(existing, id_col) if existing is not None else F.lit(0).cast("long")
-    low = F.lit(new_keys.agg(F.min(order).alias("lo")).first()["lo"]).cast("long")
-    return new_keys.withColumn(id_col, (base + F.col(order) - low + 1).cast("long"))
+    base, low = id_bounds(existing, id_col, new_keys, order)
+    return new_keys.withColumn(id_col, (F.lit(base).cast("long") + F.col(order) - F.lit(low).cast("long") + 1).cast("long"))
 
 
 def _and(cols: list[Column]) -> Column:
@@ -169,11 +177,16 @@ def _with_dimension_ids(typed: DataFrame, beers: DataFrame, formats: DataFrame,
     return rows
 
 
-def new_prices(existing: DataFrame, rows_with_ids: DataFrame) -> DataFrame:
-    """One price row per valid offer, repeats included, ids increasing with seq."""
-    valid = rows_with_ids.where(F.col("reject_stage").isNull())
-    valid = assign_ids(valid, existing, "price_id", order="seq")
-    return valid.select("price_id", "beer_id", "format_id", "reseller_id", "price", "currency", "date", "url", "seq")
+def with_price_ids(existing: DataFrame, rows_with_ids: DataFrame) -> DataFrame:
+    """Every offer row, with a new ``price_id`` on each valid one (repeats included), increasing with seq.
+
+    The id is a row-local formula over two fetched scalars, so the per-offer ids
+    and the appended prices come from one pass with no join back on ``seq``.
+    """
+    valid = F.col("reject_stage").isNull()
+    base, low = id_bounds(existing, "price_id", rows_with_ids.where(valid), "seq")
+    price_id = F.lit(base).cast("long") + F.col("seq") - F.lit(low).cast("long") + 1
+    return rows_with_ids.withColumn("price_id", F.when(valid, price_id.cast("long")))
 
 
 @dataclass
@@ -197,11 +210,12 @@ def load_offers(catalog: Mapping[str, DataFrame], offers: DataFrame, stage=None)
     beers = stage(upsert_beers(catalog["beers"], typed))
     formats = stage(upsert_formats(catalog["formats"], with_beer_ids(typed, beers)))
     resellers = stage(upsert_resellers(catalog["resellers"], typed))
-    rows = _with_dimension_ids(typed, beers, formats, resellers)
-    added = new_prices(catalog["prices"], rows)
-    prices = catalog["prices"].select(*[f.name for f in schemas.PRICES.fields]).unionByName(added.drop("seq"))
+    # Read by the appended prices and by the per-offer ids: staged once.
+    rows = stage(with_price_ids(catalog["prices"], _with_dimension_ids(typed, beers, formats, resellers)))
     stage_at = F.col("reject_stage")
-    ids = rows.join(added.select("seq", "price_id"), "seq", "left").select(
+    added = rows.where(stage_at.isNull()).select(*[f.name for f in schemas.PRICES.fields])
+    prices = catalog["prices"].select(*[f.name for f in schemas.PRICES.fields]).unionByName(added)
+    ids = rows.select(
         "seq",
         F.when(reaches("beer"), F.col("beer_id")).cast("long").alias("beer_id"),
         F.when(reaches("format"), F.col("format_id")).cast("long").alias("format_id"),
