@@ -51,3 +51,59 @@ parsed AS (
   FROM split)
 SELECT seq, amount, currency, amount IS NOT NULL AS parsed FROM parsed
 """
+
+# CSV snapshot lines split by a field pattern: a quoted field (doubled quotes inside) or a run
+# without commas; the header line is skipped and the file name gives site, postcode, category, day.
+_FIELD_NAMES = ["name", "quantity", "unit", "price", "currency", "date", "reseller", "zipcode"]
+_UNQUOTED = ", ".join(
+    f"CASE WHEN fields[{i + 1}] LIKE '\"%' THEN replace(substr(fields[{i + 1}], 2, length(fields[{i + 1}]) - 2), "
+    f"'\"\"', '\"') ELSE fields[{i + 1}] END AS {c}" for i, c in enumerate(_FIELD_NAMES))
+
+_EXPORTS = f"""
+lines AS (
+  SELECT file_name, line_no, regexp_replace(line, '\\r$', '') AS body,
+         string_split(regexp_replace(regexp_replace(file_name, '^.*/', ''), '\\.csv$', ''), '_') AS parts
+  FROM export_lines),
+split AS (
+  SELECT file_name, line_no, parts, regexp_extract_all(body, '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1) AS fields
+  FROM lines WHERE body <> 'name,quantity,unit,price,currency,date,reseller,zipcode'),
+exports AS (
+  SELECT file_name, line_no, {_UNQUOTED},
+         parts[1] AS file_site,
+         CASE WHEN len(parts) = 4 THEN parts[2] END AS file_zipcode,
+         CASE WHEN len(parts) = 4 THEN parts[3] WHEN len(parts) = 3 THEN parts[2] END AS file_category,
+         CAST(try_strptime(parts[len(parts)], '%Y%m%d') AS DATE) AS file_date
+  FROM split)"""
+
+READ_OFFER_EXPORTS_SQL = f"WITH {_EXPORTS}\nSELECT * FROM exports"
+
+REPAIR_ENCODING_SQL = f"WITH {_EXPORTS}\nSELECT file_name, line_no, translate(name, 'ˆﬂ‰¸', 'ößäü') AS name FROM exports"
+
+NORMALIZE_PACKS_SQL = f"""WITH {_EXPORTS},
+trimmed AS (
+  SELECT file_name, line_no, regexp_replace(quantity, '^{_WS}+|{_WS}+$', '', 'g') AS q,
+         nullif(regexp_replace(unit, '^{_WS}+|{_WS}+$', '', 'g'), '') AS unit
+  FROM exports),
+numbers AS (
+  SELECT *, list_transform(regexp_extract_all(q, '([0-9]+(?:[.,][0-9]+)?)', 1),
+                           lambda x: CAST(replace(x, ',', '.') AS DECIMAL(20,6))) AS nums,
+         regexp_matches(q, '^[0-9]+([.,][0-9]+)?({_WS}*[xX×]{_WS}*[0-9]+([.,][0-9]+)?)*$') AS shaped
+  FROM trimmed),
+products AS (
+  SELECT file_name, line_no, unit, nums,
+         CASE WHEN shaped THEN TRY_CAST(list_reduce(nums, lambda a, b: CAST(a * b AS DECIMAL(38,12)),
+                                                     CAST(1 AS DECIMAL(38,12))) AS DECIMAL(10,2)) END AS quantity
+  FROM numbers)
+SELECT file_name, line_no, quantity, unit,
+       CASE WHEN quantity IS NOT NULL
+            THEN CAST(list_reduce(nums[1:len(nums) - 1], lambda a, b: CAST(a * b AS DECIMAL(38,12)),
+                                  CAST(1 AS DECIMAL(38,12))) AS INTEGER) END AS pack_count
+FROM products"""
+
+UNION_OFFERS_SQL = f"""WITH {_EXPORTS}
+SELECT 'feed' AS source, seq, site, name, quantity, unit, price, currency, date, reseller, zipcode,
+       alcohol_content, url
+FROM offer_rows
+UNION ALL
+SELECT 'export', NULL, file_site, name, quantity, unit, price, currency, date, reseller, zipcode, NULL, NULL
+FROM exports"""

@@ -40,6 +40,10 @@ CASES = {
     "read_zipcodes": (jobs.read_zipcodes, offers_sql.READ_ZIPCODES_SQL),
     "normalize_abv": (jobs.normalize_abv, offers_sql.NORMALIZE_ABV_SQL),
     "normalize_prices": (jobs.normalize_prices, offers_sql.NORMALIZE_PRICES_SQL),
+    "read_offer_exports": (jobs.read_offer_exports, offers_sql.READ_OFFER_EXPORTS_SQL),
+    "repair_encoding": (jobs.repair_encoding, offers_sql.REPAIR_ENCODING_SQL),
+    "normalize_packs": (jobs.normalize_packs, offers_sql.NORMALIZE_PACKS_SQL),
+    "union_offers": (jobs.union_offers, offers_sql.UNION_OFFERS_SQL),
 }
 
 
