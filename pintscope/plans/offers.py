@@ -69,7 +69,7 @@ def exports_to_offers(exports: DataFrame) -> DataFrame:
     """
     name = text.strip_ws(text.repair_encoding("name"))
     qty, _ = text.number_product("quantity")
-    unit = text.blank_to_null(text.strip_ws("unit"))
+    unit = text.strip_ws("unit")
     price_txt = text.strip_ws("price")
     out_of_stock = (F.lower(price_txt) == "out of stock") | (price_txt == "") | F.col("price").isNull()
     amount, _ = text.generic_price("price", "currency")
@@ -80,7 +80,7 @@ def exports_to_offers(exports: DataFrame) -> DataFrame:
     zipcode = F.coalesce(text.blank_to_null(F.col("file_zipcode")), text.blank_to_null(F.col("zipcode")))
     reason = F.concat_ws("; ",
                          F.when(qty.isNull(), F.lit("quantity unparsed")),
-                         F.when(unit.isNull(), F.lit("unit missing")),
+                         F.when(F.coalesce(unit, F.lit("")) == "", F.lit("unit missing")),
                          F.when(date.isNull(), F.lit("date unparsed")),
                          F.when(~out_of_stock & amount.isNull(), F.lit("price unparsed")))
     return exports.select(

@@ -107,3 +107,49 @@ FROM offer_rows
 UNION ALL
 SELECT 'export', NULL, file_site, name, quantity, unit, price, currency, date, reseller, zipcode, NULL, NULL
 FROM exports"""
+
+EXPORTS_TO_OFFERS_SQL = f"""WITH {_EXPORTS},
+cleaned AS (
+  SELECT file_name, line_no,
+         regexp_replace(translate(name, 'ˆﬂ‰¸', 'ößäü'), '^{_WS}+|{_WS}+$', '', 'g') AS name,
+         regexp_replace(quantity, '^{_WS}+|{_WS}+$', '', 'g') AS q,
+         regexp_replace(unit, '^{_WS}+|{_WS}+$', '', 'g') AS unit,
+         regexp_replace(price, '{_WS}+', '', 'g') AS p,
+         regexp_replace(price, '^{_WS}+|{_WS}+$', '', 'g') AS price_text,
+         nullif(currency, '') AS currency,
+         regexp_replace(date, '^{_WS}+|{_WS}+$', '', 'g') AS d,
+         reseller,
+         coalesce(nullif(file_zipcode, ''), nullif(zipcode, '')) AS zipcode
+  FROM exports),
+parsed AS (
+  SELECT *,
+         TRY_CAST(list_reduce(list_transform(regexp_extract_all(q, '([0-9]+(?:[.,][0-9]+)?)', 1),
+                                             lambda x: CAST(replace(x, ',', '.') AS DECIMAL(20,6))),
+                              lambda a, b: CAST(a * b AS DECIMAL(38,12)), CAST(1 AS DECIMAL(38,12))) AS DECIMAL(10,2))
+           AS qty_all,
+         len(regexp_extract_all(q, '([0-9]+(?:[.,][0-9]+)?)', 1)) AS n_numbers,
+         coalesce(lower(price_text) = 'out of stock' OR price_text = '', true) AS out_of_stock,
+         regexp_replace(regexp_replace(p, '^[€$£]', ''), '[€$£]$', '') AS amount_text,
+         coalesce(
+           CASE WHEN regexp_full_match(d, '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}') THEN CAST(try_strptime(d, '%d/%m/%Y') AS DATE) END,
+           CAST(try_strptime(nullif(regexp_extract(d, '^([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})', 1), ''), '%Y-%m-%d') AS DATE))
+           AS day
+  FROM cleaned),
+amounts AS (
+  SELECT *,
+         CASE WHEN n_numbers > 0 THEN qty_all END AS quantity,
+         CASE WHEN regexp_full_match(amount_text, '[0-9]+([.,][0-9]{{1,2}})?')
+              THEN TRY_CAST(replace(amount_text, ',', '.') AS DECIMAL(10,2))
+              WHEN regexp_full_match(amount_text, '[0-9]{{1,3}}(\\.[0-9]{{3}})+(,[0-9]{{1,2}})?')
+              THEN TRY_CAST(replace(replace(amount_text, '.', ''), ',', '.') AS DECIMAL(10,2))
+         END AS amount
+  FROM parsed)
+SELECT file_name, line_no, name, quantity, unit,
+       CASE WHEN NOT out_of_stock THEN amount END AS price, NOT out_of_stock AS in_stock, currency,
+       day AS date, reseller, zipcode,
+       nullif(concat_ws('; ',
+                        CASE WHEN quantity IS NULL THEN 'quantity unparsed' END,
+                        CASE WHEN coalesce(unit, '') = '' THEN 'unit missing' END,
+                        CASE WHEN day IS NULL THEN 'date unparsed' END,
+                        CASE WHEN NOT out_of_stock AND amount IS NULL THEN 'price unparsed' END), '') AS reject_reason
+FROM amounts"""

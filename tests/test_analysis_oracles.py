@@ -44,6 +44,7 @@ CASES = {
     "repair_encoding": (jobs.repair_encoding, offers_sql.REPAIR_ENCODING_SQL),
     "normalize_packs": (jobs.normalize_packs, offers_sql.NORMALIZE_PACKS_SQL),
     "union_offers": (jobs.union_offers, offers_sql.UNION_OFFERS_SQL),
+    "exports_to_offers": (jobs.exports_to_offers, offers_sql.EXPORTS_TO_OFFERS_SQL),
 }
 
 
