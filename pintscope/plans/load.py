@@ -133,38 +133,50 @@ def lookup(table: DataFrame, keys: list[str], id_col: str, as_keys: list[str] |
         *[F.col(k).alias(a) for k, a in zip(keys, as_keys)], id_col)
 
 
-def upsert_beers(existing: DataFrame, typed: DataFrame) -> DataFrame:
-    """Existing beers plus one row per new exact name; the name's earliest offer gives the ABV, even NULL."""
+def new_beers(existing: DataFrame, typed: DataFrame) -> DataFrame:
+    """One row per offer name that no existing beer has; the name's earliest offer gives the ABV, even NULL."""
     offers = typed.where(reaches("beer") & F.col("name").isNotNull())
     firsts = offers.groupBy("name").agg(
         F.min("seq").alias("first_seq"),
         F.min_by(F.col("alcohol_content"), F.col("seq")).alias("alcohol_percentage"))
     new = firsts.join(existing.select("name").distinct(), "name", "left_anti")
     new = assign_ids(new, existing, "beer_id")
-    return existing.select("beer_id", "name", "alcohol_percentage").unionByName(
-        new.select("beer_id", "name", F.col("alcohol_percentage").cast(schemas.ABV)))
+    return new.select("beer_id", "name", F.col("alcohol_percentage").cast(schemas.ABV))
+
+
+def upsert_beers(existing: DataFrame, typed: DataFrame) -> DataFrame:
+    """Existing beers plus one row per new exact name."""
+    return existing.select("beer_id", "name", "alcohol_percentage").unionByName(new_beers(existing, typed))
 
 
 def with_beer_ids(typed: DataFrame, beers: DataFrame) -> DataFrame:
     return typed.join(lookup(beers, ["name"], "beer_id"), "name", "left")
 
 
-def upsert_formats(existing: DataFrame, typed_with_beer: DataFrame) -> DataFrame:
-    """Existing formats plus one row per new (beer_id, quantity, unit), matched NULL-safely."""
+def new_formats(existing: DataFrame, typed_with_beer: DataFrame) -> DataFrame:
+    """One row per offer (beer_id, quantity, unit) that matches no existing format, NULL-safely."""
     offers = typed_with_beer.where(reaches("format"))
     new = _new_keys(offers, existing, ["beer_id", "quantity", "unit"], ["beer_id", "quantity", "unit"])
-    new = assign_ids(new, existing, "format_id")
+    return assign_ids(new, existing, "format_id").select("format_id", "beer_id", "quantity", "unit")
+
+
+def upsert_formats(existing: DataFrame, typed_with_beer: DataFrame) -> DataFrame:
+    """Existing formats plus one row per new (beer_id, quantity, unit)."""
     return existing.select("format_id", "beer_id", "quantity", "unit").unionByName(
-        new.select("format_id", "beer_id", "quantity", "unit"))
+        new_formats(existing, typed_with_beer))
 
 
-def upsert_resellers(existing: DataFrame, typed: DataFrame) -> DataFrame:
-    """Existing resellers plus one row per new (reseller, zipcode); '' differs from NULL."""
+def new_resellers(existing: DataFrame, typed: DataFrame) -> DataFrame:
+    """One row per offer (reseller, zipcode) that matches no existing reseller; '' differs from NULL."""
     offers = typed.where(reaches("reseller"))
     new = _new_keys(offers, existing, ["reseller", "zipcode"], ["reseller_name", "zipcode"])
-    new = assign_ids(new, existing, "reseller_id")
-    return existing.select("reseller_id", "reseller_name", "zipcode").unionByName(
-        new.select("reseller_id", F.col("reseller").alias("reseller_name"), "zipcode"))
+    return assign_ids(new, existing, "reseller_id").select(
+        "reseller_id", F.col("reseller").alias("reseller_name"), "zipcode")
+
+
+def upsert_resellers(existing: DataFrame, typed: DataFrame) -> DataFrame:
+    """Existing resellers plus one row per new (reseller, zipcode)."""
+    return existing.select("reseller_id", "reseller_name", "zipcode").unionByName(new_resellers(existing, typed))
 
 
 def _with_dimension_ids(typed: DataFrame, beers: DataFrame, formats: DataFrame, resellers: DataFrame) -> DataFrame:
@@ -191,25 +203,35 @@ def with_price_ids(existing: DataFrame, rows_with_ids: DataFrame) -> DataFrame:
 
 @dataclass
 class LoadResult:
+    """The four resulting tables, the rows this load added to each, per-offer ids and rejected offers."""
     beers: DataFrame
     formats: DataFrame
     resellers: DataFrame
     prices: DataFrame
     ids: DataFrame
     rejects: DataFrame
+    added: dict[str, DataFrame]
 
 
 def load_offers(catalog: Mapping[str, DataFrame], offers: DataFrame, stage=None) -> LoadResult:
     """Load a batch of text offers; returns the four resulting tables, per-offer ids and rejects.
 
     ``stage`` (for example a checkpoint) is applied to the validated batch and to
-    each upserted dimension, since each is read by several later steps.
+    the rows added to each dimension, since each is read by several later steps.
+    Only added rows are staged: the existing tables are never rewritten.
     """
     stage = stage or (lambda df: df)
     typed = stage(validate_offers(offers))
-    beers = stage(upsert_beers(catalog["beers"], typed))
-    formats = stage(upsert_formats(catalog["formats"], with_beer_ids(typed, beers)))
-    resellers = stage(upsert_resellers(catalog["resellers"], typed))
+
+    def merged(name: str, added: DataFrame) -> DataFrame:
+        return catalog[name].select(*[f.name for f in schemas.CATALOG[name].fields]).unionByName(added)
+
+    added_beers = stage(new_beers(catalog["beers"], typed))
+    beers = merged("beers", added_beers)
+    added_formats = stage(new_formats(catalog["formats"], with_beer_ids(typed, beers)))
+    formats = merged("formats", added_formats)
+    added_resellers = stage(new_resellers(catalog["resellers"], typed))
+    resellers = merged("resellers", added_resellers)
     # Read by the appended prices and by the per-offer ids: staged once.
     rows = stage(with_price_ids(catalog["prices"], _with_dimension_ids(typed, beers, formats, resellers)))
     stage_at = F.col("reject_stage")
@@ -223,7 +245,8 @@ def load_offers(catalog: Mapping[str, DataFrame], offers: DataFrame, stage=None)
         F.when(stage_at.isNull(), F.col("price_id")).cast("long").alias("price_id"),
     )
     rejects = typed.where(stage_at.isNotNull())
-    return LoadResult(beers, formats, resellers, prices, ids, rejects)
+    return LoadResult(beers, formats, resellers, prices, ids, rejects,
+                      {"beers": added_beers, "formats": added_formats, "resellers": added_resellers, "prices": added})
 
 
 def check_integrity(catalog: Mapping[str, DataFrame]) -> DataFrame:

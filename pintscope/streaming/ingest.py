@@ -57,11 +57,10 @@ def load_batch(spark: SparkSession, base: Mapping[str, DataFrame], offers: DataF
         cols = [f.name for f in schema.fields]
         current[name] = base[name].select(*cols).unionByName(_written(spark, out, name, schema, batch_id))
     result = L.load_offers(current, offers, stage=materialize)
-    tables = {"beers": result.beers, "formats": result.formats, "resellers": result.resellers,
-              "prices": result.prices}
-    for name, id_col in DIMENSIONS.items():
-        added = tables[name].join(current[name].select(id_col), id_col, "left_anti")
-        _write(added, f"{out}/{name}", batch_id, ("date",) if name == "prices" else ())
+    # Only this batch's own rows are written: the load returns them, so the existing
+    # tables (prices above all) are never compared against or rewritten.
+    for name in DIMENSIONS:
+        _write(result.added[name], f"{out}/{name}", batch_id, ("date",) if name == "prices" else ())
     _write(result.ids, f"{out}/offer_ids", batch_id)
     _write(result.rejects, f"{out}/rejects", batch_id)
 
