@@ -2,10 +2,12 @@
 
 Spark's exact ``percentile`` merges every distinct value of a group into one
 buffer in one task. Here a bounded-size sketch (``percentile_approx``, rank
-error at most n/accuracy) first brackets each target rank between two values;
-only the distinct values inside that narrow band are then ranked exactly. Every
-step is a partially aggregated ``groupBy`` or a window over the band, so a hot
-group, or one value repeated in a third of all rows, costs no more than others.
+error at most n/accuracy) first brackets each target rank between two values.
+The rows below the bracket are only counted (a partially aggregated
+``count_if``), and only the distinct values inside the narrow bracket are
+shuffled and ranked exactly. Every step is a partial aggregate or a window over
+the band, so a hot group, or one value repeated in a third of all rows, costs no
+more than others, and the full set of distinct values is never shuffled.
 
 Definition (pandas ``linear``, DuckDB ``quantile_cont``): sort the n values,
 position p*(n-1) counted from 0, result lo + (hi - lo) * frac between the two
@@ -48,8 +50,6 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], by: Seque
         brackets += [max(0.0, p - margin), min(1.0, p + margin)]
 
     vals = df.select(*by, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    # Distinct values with their multiplicity; the partial aggregate collapses repeats map-side.
-    counts = vals.groupBy(*by, "_v").agg(F.count(F.lit(1)).alias("_c"))
 
     sketch = vals.groupBy(*by).agg(
         F.count(F.lit(1)).alias("_n"),
@@ -76,20 +76,23 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], by: Seque
     )
     pos = (F.col("_n") - 1).cast("double") * F.element_at(F.array(*[F.lit(p) for p in probs]), F.col("j") + 1)
     targets = targets.select(
-        *by, "j", "lo", "hi",
+        *by, "_n", "j", "lo", "hi",
         F.floor(pos).cast("long").alias("r0"),
         F.least(F.floor(pos).cast("long") + 1, F.col("_n") - 1).alias("r1"),
         (pos - F.floor(pos)).alias("frac"),
     )
 
-    # Rows strictly below each band, and the distinct values inside it.
+    # Each row paired with its group's few targets (one per probability): rows strictly
+    # below a band are counted map-side; only rows inside it are grouped by value.
     key = by + ["j"]
     if by:
-        tagged = counts.join(targets, by, "inner")
+        tagged = vals.join(targets.drop("_n"), by, "inner")
     else:
-        tagged = _attach_targets_global(counts, targets)
-    below = tagged.groupBy(*key).agg(F.sum(F.when(F.col("_v") < F.col("lo"), F.col("_c")).otherwise(0)).alias("below"))
-    band = tagged.where((F.col("_v") >= F.col("lo")) & (F.col("_v") <= F.col("hi")))
+        target_rows = targets.collect()
+        tagged = _attach_targets_global(vals, target_rows)
+    below = tagged.groupBy(*key).agg(F.count_if(F.col("_v") < F.col("lo")).cast("long").alias("below"))
+    band = (tagged.where((F.col("_v") >= F.col("lo")) & (F.col("_v") <= F.col("hi")))
+            .groupBy(*key, "_v", "r0", "r1", "frac").agg(F.count(F.lit(1)).alias("_c")))
     w = Window.partitionBy(*key).orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     band = band.withColumn("_upto", F.sum("_c").over(w))
     band = band.join(below, key, "inner").select(
@@ -114,27 +117,25 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], by: Seque
     # One global result: a handful of numbers, computed once and returned as literals so
     # plans that filter on them do not re-run the ranking inside a subquery.
     found = wide.first()
-    n = n_per_group.first()
     values = [found[nm] if found is not None else None for nm in names]
     return df.sparkSession.range(1).select(
-        F.lit(n["n"] if n is not None else 0).cast("long").alias("n"),
+        F.lit(target_rows[0]["_n"] if target_rows else 0).cast("long").alias("n"),
         *[F.lit(v).cast("double").alias(nm) for v, nm in zip(values, names)])
 
 
-def _attach_targets_global(counts: DataFrame, targets: DataFrame) -> DataFrame:
-    """Pair every distinct value with each global target, without a cross join.
+def _attach_targets_global(vals: DataFrame, rows: list) -> DataFrame:
+    """Pair every value with each global target, without a cross join.
 
-    The few target rows (one per probability) are fetched once and travel as a
-    literal array; the value rows are then fanned out by a narrow ``explode``.
+    The few target rows (one per probability), fetched once, travel as a literal
+    array; the value rows are then fanned out by a narrow ``explode``.
     """
-    rows = targets.collect()
     arr = F.array(*[F.struct(F.lit(r["j"]).alias("j"), F.lit(r["lo"]).cast("double").alias("lo"),
                              F.lit(r["hi"]).cast("double").alias("hi"), F.lit(r["r0"]).cast("long").alias("r0"),
                              F.lit(r["r1"]).cast("long").alias("r1"), F.lit(r["frac"]).cast("double").alias("frac"))
                     for r in rows])
     if not rows:
-        return counts.select("_v", "_c", F.lit(0).alias("j"), F.lit(0.0).alias("lo"), F.lit(0.0).alias("hi"),
-                             F.lit(0).cast("long").alias("r0"), F.lit(0).cast("long").alias("r1"),
-                             F.lit(0.0).alias("frac")).where(F.lit(False))
-    fanned = counts.select("_v", "_c", F.explode(arr).alias("t"))
-    return fanned.select("_v", "_c", "t.*")
+        return vals.select("_v", F.lit(0).alias("j"), F.lit(0.0).alias("lo"), F.lit(0.0).alias("hi"),
+                           F.lit(0).cast("long").alias("r0"), F.lit(0).cast("long").alias("r1"),
+                           F.lit(0.0).alias("frac")).where(F.lit(False))
+    fanned = vals.select("_v", F.explode(arr).alias("t"))
+    return fanned.select("_v", "t.*")
