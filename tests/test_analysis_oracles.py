@@ -7,7 +7,7 @@ import os
 import pytest
 
 from pintscope import jobs
-from pintscope.plans import analysis_sql, load_sql, offers_sql
+from pintscope.plans import analysis_sql, crawl_sql, load_sql, offers_sql
 
 from conftest import assert_same_rows, spark_rows, sql_rows
 
@@ -45,6 +45,7 @@ CASES = {
     "normalize_packs": (jobs.normalize_packs, offers_sql.NORMALIZE_PACKS_SQL),
     "union_offers": (jobs.union_offers, offers_sql.UNION_OFFERS_SQL),
     "exports_to_offers": (jobs.exports_to_offers, offers_sql.EXPORTS_TO_OFFERS_SQL),
+    "scan_pages": (jobs.scan_pages, crawl_sql.SCAN_PAGES_SQL),
 }
 
 
