@@ -77,3 +77,33 @@ def test_title_rule(spark):
     assert got == [("Talbräu Gold", Decimal("1.98"), "l"), ("Talbräu", Decimal("10.00"), "l"),
                    ("Talbräu", Decimal("6.00"), "x"), ("Kellerbier", Decimal("0.50"), "l"),
                    ("Ohne Angabe", Decimal("0.00"), "k.A."), (None, None, None)]
+
+
+def test_name_rules_match_plain_regex(spark):
+    import re
+
+    from pintscope.functions import text as X
+
+    prefix = r"^[^\d\s]+(?:\s[^\d\s]+)*"
+    cut = r"\d+(?:[.,]\d+)?\s*(ml|l)|(\d+\s*x\s*\d+(?:[.,]\d+)?\s*(ml|l)).*$"
+    keg = [r"^\d+.*?(Bierfass|Bierfässer)\s*", r"\s+\d+\s*L.*$", r", Bierfass.*$", r" mit Zapfhahn.*$"]
+
+    def want(title):
+        if title is None:
+            return None, None, None
+        p = re.match(prefix, title)
+        m = re.search(cut, title, re.I)
+        k = title
+        for step in keg:
+            k = re.sub(step, "", k, flags=re.I)
+        return (p.group(0) if p and p.group(0) else None,
+                (title[:m.start()] if m else title).strip("- "),
+                k.strip())
+
+    titles = ["Talbräu Pils 0,5l", "Talbräu Pils 0,0% alkoholfrei", "Kronen Export - 20 x 0,5 L", "1664 Lager 0,33l",
+              "5 Liter Bierfass Talbräu Hell mit Zapfhahn", "Partyfass 30 L Frischebier", "Talbräu Hell, Bierfass 5l",
+              "2 Bierfässer Dunkel", "-Hopfenblüte 330 ml-", " leading space", "", None, "Nur Text"]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(titles)], "i int, t string")
+    got = [(r[0], r[1], r[2]) for r in df.select(X.name_prefix("t"), X.name_cut("t"), X.name_keg("t"), "i")
+           .orderBy("i").collect()]
+    assert got == [want(t) for t in titles]
