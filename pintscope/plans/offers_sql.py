@@ -153,3 +153,15 @@ SELECT file_name, line_no, name, quantity, unit,
                         CASE WHEN day IS NULL THEN 'date unparsed' END,
                         CASE WHEN NOT out_of_stock AND amount IS NULL THEN 'price unparsed' END), '') AS reject_reason
 FROM amounts"""
+
+ATTRIBUTE_MAP_SQL = f"""
+WITH cleaned AS (
+  SELECT seq, attrs,
+         list_filter(list_transform(attrs, lambda p: {{'label': regexp_replace(p.label, '^{_WS}+|{_WS}+$', '', 'g'),
+                                                      'value': regexp_replace(p.value, '^{_WS}+|{_WS}+$', '', 'g')}}),
+                     lambda p: p.label IS NOT NULL AND p.label <> '' AND p.value IS NOT NULL AND p.value <> '') AS kept
+  FROM offer_rows)
+SELECT seq,
+       CASE WHEN attrs IS NOT NULL THEN map_from_entries(list_filter(kept, lambda p, i: NOT coalesce(
+         list_contains(list_transform(kept[i + 1:], lambda q: q.label), p.label), false))) END AS attributes
+FROM cleaned"""

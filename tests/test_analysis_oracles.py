@@ -46,6 +46,7 @@ CASES = {
     "union_offers": (jobs.union_offers, offers_sql.UNION_OFFERS_SQL),
     "exports_to_offers": (jobs.exports_to_offers, offers_sql.EXPORTS_TO_OFFERS_SQL),
     "scan_pages": (jobs.scan_pages, crawl_sql.SCAN_PAGES_SQL),
+    "attribute_map": (jobs.attribute_map, offers_sql.ATTRIBUTE_MAP_SQL),
 }
 
 
