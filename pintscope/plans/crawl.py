@@ -473,7 +473,9 @@ def extract_offers(pages: DataFrame, sites: list[str] | None = None) -> DataFram
     """All sites' offers from one parse per page, with a unique arrival order ``seq``.
 
     ``seq = page_id * 1,000,000 + pos`` keeps offers of one page together in
-    page order and is unique as long as a page yields under a million offers.
+    page order with no global sort. It is unique while a page yields under a
+    million offers; a page with more fails the job instead of colliding, and a
+    page id too large for the product fails on overflow (ANSI arithmetic).
     """
     sites = sites or list(SITE_RESELLER)
     parts = []
@@ -491,7 +493,9 @@ def extract_offers(pages: DataFrame, sites: list[str] | None = None) -> DataFram
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.withColumn("seq", (F.col("page_id") * 1_000_000 + F.col("pos")).cast("long"))
+    seq = F.when(F.col("pos") < 1_000_000, F.col("page_id") * 1_000_000 + F.col("pos")).otherwise(
+        F.raise_error(F.lit("a stored page yields a million offers or more; seq would collide")))
+    return out.withColumn("seq", seq.cast("long"))
 
 
 def offers_as_text(offers: DataFrame) -> DataFrame:
