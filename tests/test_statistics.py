@@ -112,3 +112,30 @@ def test_density_integrates_to_one(rows):
         want = np.exp(-0.5 * ((xs[:, None] - v[None, :]) / h) ** 2).sum(axis=1) / (len(v) * h * math.sqrt(2 * math.pi))
         assert np.allclose(ys, want, rtol=1e-9)
         assert abs(np.trapezoid(ys, xs) - 1) < 0.02
+
+
+def test_comparison_agrees_with_its_parts(spark, data_root):
+    import os
+
+    from pintscope import jobs
+
+    location = os.path.join(data_root, "sf0.01")
+    rows = jobs.reseller_price_comparison(spark, location).collect()
+    summary = {r["reseller_name"]: r for r in jobs.reseller_summary(spark, location).collect()}
+    pairs = {(r["group1"], r["group2"]): r for r in jobs.tukey_hsd(spark, location).collect()}
+    verdict = jobs.anova(spark, location).first()
+    k = len(summary)
+    assert k >= 2
+    assert len(rows) == len(pairs) == k * (k - 1) // 2
+    for r in rows:
+        a, b = summary[r["group1"]], summary[r["group2"]]
+        assert (r["n1"], r["n2"]) == (a["n"], b["n"])
+        assert (r["mean1"], r["mean2"], r["median1"], r["median2"]) == pytest.approx(
+            (a["mean"], b["mean"], a["median"], b["median"]), rel=1e-12)
+        p = pairs[(r["group1"], r["group2"])]
+        assert (r["meandiff"], r["p_adj"], r["lower"], r["upper"]) == pytest.approx(
+            (p["meandiff"], p["p_adj"], p["lower"], p["upper"]), rel=1e-9)
+        assert r["reject"] == p["reject"]
+        assert r["anova_f"] == pytest.approx(verdict["f_stat"], rel=1e-12)
+        assert r["anova_p"] == pytest.approx(verdict["p_value"], rel=1e-9)
+        assert r["anova_significant"] == verdict["significant"]
