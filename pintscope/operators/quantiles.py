@@ -88,7 +88,7 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], by: Seque
     if by:
         tagged = vals.join(targets.drop("_n"), by, "inner")
     else:
-        target_rows = targets.collect()
+        target_rows = _narrow_global(vals, [r.asDict() for r in targets.collect()], accuracy)
         tagged = _attach_targets_global(vals, target_rows)
     below = tagged.groupBy(*key).agg(F.count_if(F.col("_v") < F.col("lo")).cast("long").alias("below"))
     band = (tagged.where((F.col("_v") >= F.col("lo")) & (F.col("_v") <= F.col("hi")))
@@ -123,6 +123,41 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], by: Seque
         *[F.lit(v).cast("double").alias(nm) for v, nm in zip(values, names)])
 
 
+def _narrow_global(vals: DataFrame, rows: list[dict], accuracy: int) -> list[dict]:
+    """Shrink each global bracket with another sketch over the rows inside it.
+
+    A bracket from a sketch over n rows spans about 6n/accuracy ranks; ranking
+    its distinct values happens in one window partition. While a bracket holds
+    more than 4 x accuracy rows, a sketch over just those rows (at the target's
+    rank inside the bracket) narrows it by the same factor again. A bracket that
+    stops shrinking (one value repeated many times) is kept as it is: its rows
+    collapse into one counted value anyway.
+    """
+    margin = 3.0 / accuracy
+    limit = 4 * accuracy
+    # A first bracket spans about 2 x margin x n ranks: narrow only where that exceeds the limit.
+    open_ = [i for i, r in enumerate(rows) if r["_n"] * 2 * margin > limit]
+    while open_:
+        inside = {i: (F.col("_v") >= F.lit(rows[i]["lo"])) & (F.col("_v") <= F.lit(rows[i]["hi"])) for i in open_}
+        got = vals.agg(*[F.count_if(F.col("_v") < F.lit(rows[i]["lo"])).alias(f"b{i}") for i in open_],
+                       *[F.count_if(inside[i]).alias(f"m{i}") for i in open_]).first()
+        still = []
+        for i in open_:
+            below, m = got[f"b{i}"], got[f"m{i}"]
+            if m <= limit:
+                continue
+            r = rows[i]
+            p0 = max(0.0, (r["r0"] - below) / (m - 1) - margin)
+            p1 = min(1.0, (r["r1"] - below) / (m - 1) + margin)
+            lo, hi = vals.where(inside[i]).agg(F.percentile_approx("_v", [p0, p1], accuracy).alias("q")).first()["q"]
+            if (lo, hi) == (r["lo"], r["hi"]):
+                continue
+            rows[i] = {**r, "lo": lo, "hi": hi}
+            still.append(i)
+        open_ = still
+    return rows
+
+
 def _attach_targets_global(vals: DataFrame, rows: list) -> DataFrame:
     """Pair every value with each global target, without a cross join.
 
