@@ -8,6 +8,7 @@ import pytest
 
 from pintscope import jobs
 from pintscope.plans import analysis_sql, crawl_sql, load_sql, offers_sql
+from pintscope.sources import sinks_sql
 
 from conftest import assert_same_rows, spark_rows, sql_rows
 
@@ -47,6 +48,9 @@ CASES = {
     "exports_to_offers": (jobs.exports_to_offers, offers_sql.EXPORTS_TO_OFFERS_SQL),
     "scan_pages": (jobs.scan_pages, crawl_sql.SCAN_PAGES_SQL),
     "attribute_map": (jobs.attribute_map, offers_sql.ATTRIBUTE_MAP_SQL),
+    "write_catalog": (jobs.write_catalog, sinks_sql.WRITE_CATALOG_SQL),
+    "write_offers_csv": (jobs.write_offers_csv, sinks_sql.WRITE_OFFERS_CSV_SQL),
+    "write_snapshots": (jobs.write_snapshots, sinks_sql.WRITE_SNAPSHOTS_SQL),
 }
 
 
