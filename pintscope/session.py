@@ -59,8 +59,6 @@ def new_work_dir(spark: SparkSession, job: str) -> str:
     """A folder of its own for one run of one job, under the shared checkpoint folder."""
     root = checkpoint_root(spark)
     path = f"{root.rstrip('/')}/runs/{job}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
     return path
 
 
