@@ -19,8 +19,10 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 CLOSES_P = {"address", "article", "aside", "blockquote", "div", "dl", "fieldset", "footer", "form", "h1", "h2", "h3",
             "h4", "h5", "h6", "header", "hr", "main", "nav", "ol", "p", "pre", "section", "table", "ul"}
 HIDDEN_TEXT = {"script", "style", "template", "noscript"}
-# Table cells: rendered text separates neighbouring cells.
-CELLS = {"td", "th"}
+# Elements that rendered text sets apart from what stands before and after them.
+APART = CLOSES_P | {"br", "li", "dt", "dd", "tr", "td", "th", "option"}
+# An open element that a start tag closes, and the elements that shield it: a list in an item, a table in a cell.
+CLOSES = {"li": ({"li"}, {"ul", "ol"}), "td": ({"td", "th"}, {"table"}), "th": ({"td", "th"}, {"table"}), "tr": ({"tr"}, {"table"})}
 _WS = re.compile(r"[ \t\n\r\f]+")
 _TRIM = " \t\n\r\f   "
 
@@ -45,13 +47,14 @@ class Element:
             stack.extend(reversed([c for c in node.children if isinstance(c, Element)]))
 
     def text_nodes(self, own: bool = False):
-        for c in self.children:
+        stack = self.children[::-1]
+        while stack:
+            c = stack.pop()
             if isinstance(c, str):
                 yield c
             elif not own and c.tag not in HIDDEN_TEXT:
-                if c.tag in CELLS:
-                    yield " "
-                yield from c.text_nodes()
+                apart = [" "] if c.tag in APART else []
+                stack += apart + c.children[::-1] + apart
 
     def text(self) -> str:
         """Rendered-style text: descendant text, runs of white space collapsed, trimmed (NBSP too)."""
@@ -74,19 +77,23 @@ class _TreeBuilder(HTMLParser):
                 del self.stack[i:]
                 return
 
+    def _close_open(self, tags: set[str], shields: set[str]) -> None:
+        """Closes the innermost open element of ``tags`` unless a shield was opened inside it."""
+        for i in range(len(self.stack) - 1, 0, -1):
+            if self.stack[i].tag in shields:
+                return
+            if self.stack[i].tag in tags:
+                del self.stack[i:]
+                return
+
     def _open_tags(self):
         return [e.tag for e in self.stack]
 
     def handle_starttag(self, tag, attrs):
-        open_tags = self._open_tags()
-        if tag in CLOSES_P and "p" in open_tags:
-            self._close_to("p")
-        elif tag == "li" and "li" in open_tags:
-            self._close_to("li")
-        elif tag in ("td", "th") and ({"td", "th"} & set(open_tags)):
-            self._close_to("td" if "td" in open_tags else "th")
-        elif tag == "tr" and "tr" in open_tags:
-            self._close_to("tr")
+        if tag in CLOSES_P:
+            self._close_open({"p"}, {"td", "th", "caption", "button"})
+        elif tag in CLOSES:
+            self._close_open(*CLOSES[tag])
         parent = self.stack[-1]
         el = Element(tag, {}, parent, self.getpos()[0])
         for k, v in attrs:
@@ -255,11 +262,16 @@ def select_one(scope: Element, selector) -> Element | None:
 
 def outer_html(el: Element) -> str:
     """Markup of an element rebuilt from the tree (attributes in source order)."""
-    attrs = "".join(f' {k}="{v}"' for k, v in el.attrs.items())
-    if el.tag in VOID:
-        return f"<{el.tag}{attrs}>"
-    inner = "".join(c if isinstance(c, str) else outer_html(c) for c in el.children)
-    return f"<{el.tag}{attrs}>{inner}</{el.tag}>"
+    parts, stack = [], [el]
+    while stack:
+        c = stack.pop()
+        if isinstance(c, str):
+            parts.append(c)
+            continue
+        parts.append(f"<{c.tag}" + "".join(f' {k}="{v}"' for k, v in c.attrs.items()) + ">")
+        if c.tag not in VOID:
+            stack += [f"</{c.tag}>", *reversed(c.children)]
+    return "".join(parts)
 
 
 def following_text(el: Element) -> str:

@@ -16,13 +16,31 @@ from pintscope.schemas import ABV, MONEY
 WS = r"[\s   ]"
 
 # A plain number in the catalogue's numeric syntax: optional sign, digits, optional '.' decimals.
-PLAIN_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+PLAIN_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 # Mis-decoded characters seen on quick-commerce pages and the letters they stand for.
 MISDECODED = "ˆﬂ‰¸"
 REPAIRED = "ößäü"
 
 
+# Host, path and one query parameter of a URL, also where it holds characters that URLs may not have.
+URL_HOST = r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)"
+URL_PATH = r"^(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?(?://[^/?#]*)?([^?#]*)"
+
+
+def url_host(url) -> Column:
+    return F.nullif(F.lower(F.regexp_extract(col(url), URL_HOST, 1)), F.lit(""))
+
+
+def url_path(url) -> Column:
+    return F.regexp_extract(col(url), URL_PATH, 1)
+
+
+def url_parameter(url, name: str) -> Column:
+    """The first value of a query parameter; NULL without one."""
+    return F.nullif(F.regexp_extract(col(url), rf"\?(?:[^#&]*&)*?{name}=([^&#]*)", 1), F.lit(""))
+
+
 def col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -78,15 +96,15 @@ def number_product(text, only_if_shape: bool = False) -> tuple[Column, Column]:
 
     Numbers take ',' or '.' as decimal point. With ``only_if_shape`` the text
     must consist of numbers joined by 'x' or '×'; otherwise any numbers count.
-    The product is exact in decimals, then rounded half up to decimal(10,2).
+    The product is exact in decimals, then rounded half up to decimal(10,2); NULL if a number is too long.
     """
     t = strip_ws(text)
     nums = F.regexp_extract_all(t, F.lit(r"([0-9]+(?:[.,][0-9]+)?)"), 1)
-    values = F.transform(nums, lambda x: F.replace(x, F.lit(","), F.lit(".")).cast("decimal(20,6)"))
+    values = F.transform(nums, lambda x: F.replace(x, F.lit(","), F.lit(".")).try_cast("decimal(20,6)"))
     prod = F.aggregate(values, F.lit(1).cast("decimal(38,12)"),
-                       lambda acc, x: (acc * x).cast("decimal(38,12)"))
+                       lambda acc, x: F.try_multiply(acc, x).try_cast("decimal(38,12)"))
     lead = F.aggregate(F.slice(values, 1, F.greatest(F.size(values) - 1, F.lit(0))), F.lit(1).cast("decimal(38,12)"),
-                       lambda acc, x: (acc * x).cast("decimal(38,12)"))
+                       lambda acc, x: F.try_multiply(acc, x).try_cast("decimal(38,12)"))
     ok = F.size(nums) > 0
     if only_if_shape:
         ok = ok & t.rlike(rf"(?i)^[0-9]+([.,][0-9]+)?({WS}*[x×]{WS}*[0-9]+([.,][0-9]+)?)*$")
@@ -111,14 +129,14 @@ def title_split(title) -> tuple[Column, Column, Column]:
     ``^(.*?)(\\d+x)?(\\d+(?:,\\d+)?)([a-zA-Z]+)`` gives name, count, size and unit.
     Without a match the whole title is the name, quantity 0 and unit 'k.A.'.
     """
-    fixed = F.regexp_replace(col(title), r"(\d+(?:,\d+)?)(\s*MW|\s*$)", "$1l$2")
-    pat = r"^(.*?)(\d+x)?(\d+(?:,\d+)?)([a-zA-Z]+)"
+    fixed = F.regexp_replace(col(title), r"(?U)(\d+(?:,\d+)?)(\s*MW|\s*$)", "$1l$2")
+    pat = r"(?U)^(.*?)(\d+x)?(\d+(?:,\d+)?)([a-zA-Z]+)"
     matched = fixed.rlike(pat)
     name = strip_ws(F.regexp_extract(fixed, pat, 1))
     count = F.coalesce(F.nullif(F.regexp_extract(fixed, pat, 2), F.lit("")), F.lit("1x"))
-    count_n = F.regexp_replace(count, "x", "").cast("decimal(20,6)")
-    size = F.replace(F.regexp_extract(fixed, pat, 3), F.lit(","), F.lit(".")).cast("decimal(20,6)")
-    qty = (count_n * size).try_cast(MONEY)
+    count_n = F.regexp_replace(count, "x", "").try_cast("decimal(20,6)")
+    size = F.replace(F.regexp_extract(fixed, pat, 3), F.lit(","), F.lit(".")).try_cast("decimal(20,6)")
+    qty = F.try_multiply(count_n, size).try_cast(MONEY)
     unit = F.regexp_extract(fixed, pat, 4)
     t = col(title)
     return (
@@ -136,10 +154,10 @@ def split_price_text(text) -> tuple[Column, Column]:
     return amount, F.get(toks, 1)
 
 
-# Site name rules for cleaning product titles into beer names.
-PREFIX = r"^[^\d\s]+(?:\s[^\d\s]+)*"
-CUT = r"(?i)\d+(?:[.,]\d+)?\s*(ml|l)|(\d+\s*x\s*\d+(?:[.,]\d+)?\s*(ml|l)).*$"
-KEG_STEPS = [r"(?i)^\d+.*?(Bierfass|Bierfässer)\s*", r"(?i)\s+\d+\s*L.*$", r"(?i), Bierfass.*$", r"(?i) mit Zapfhahn.*$"]
+# Site name rules for cleaning product titles into beer names. White space includes no-break spaces.
+PREFIX = r"(?U)^[^\d\s]+(?:\s[^\d\s]+)*"
+CUT = r"(?iU)\d+(?:[.,]\d+)?\s*(ml|l)|(\d+\s*x\s*\d+(?:[.,]\d+)?\s*(ml|l)).*$"
+KEG_STEPS = [r"(?iU)^\d+.*?(Bierfass|Bierfässer)\s*", r"(?iU)\s+\d+\s*L.*$", r"(?iU),\sBierfass.*$", r"(?iU)\smit\sZapfhahn.*$"]
 
 
 def name_prefix(text) -> Column:
@@ -152,7 +170,7 @@ def name_cut(text) -> Column:
     t = col(text)
     pos = F.regexp_instr(t, F.lit(CUT))
     before = F.when(pos > 0, F.substring(t, F.lit(1), pos - 1)).otherwise(t)
-    return F.regexp_replace(before, r"^[- ]+|[- ]+$", "")
+    return F.regexp_replace(before, r"(?U)^[-\s]+|[-\s]+$", "")
 
 
 def name_keg(text) -> Column:

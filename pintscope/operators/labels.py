@@ -52,7 +52,7 @@ def _matched(labels: tuple[str, ...]) -> Column:
 
 def _after(label: Column) -> Column:
     """Text after the first occurrence of the label, surrounding white space (NBSP too) removed."""
-    rest = F.substring(F.col("text"), F.instr(F.col("text"), label) + F.length(label), 1 << 30)
+    rest = F.substring(F.col("text"), F.instr(F.col("text"), label) + F.length(label), F.length("text"))
     return F.nullif(F.regexp_replace(rest, f"^{WS}+|{WS}+$", ""), F.lit(""))
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -40,7 +40,7 @@ PROFILES = {
         "price_box": ("span.price--content.content--default", "text"),
         "pack_outer": ("div.product--price.price--unit", "outer"),
         "pack_text": ("div.product--price.price--unit", "text"),
-        "abv": ("div.product--description > p > strong", "own"),
+        "abv": ("div.product--description > p > strong", "texts"),
     }},
     "biertaxi": {"fields": {
         "title": ("div[class*=article-wrapper] > h1", "own"),
@@ -128,7 +128,8 @@ def _num(c: Column, dtype=MONEY) -> Column:
 
 
 def _first(c: Column, pattern: str, group: int = 1) -> Column:
-    return F.nullif(F.regexp_extract(c, pattern, group), F.lit(""))
+    """The first match's group, white space and letters in the Unicode sense; NULL if there is none."""
+    return F.nullif(F.regexp_extract(c, f"(?U){pattern}", group), F.lit(""))
 
 
 # ------------------------------------------------------------------ scans
@@ -137,7 +138,7 @@ def scan_pages(pages: DataFrame) -> DataFrame:
     """Pages tagged with host, fetch day and size; the per-page facts site jobs filter on."""
     return pages.select(
         "page_id", "site", "kind", "url", "zipcode",
-        F.lower(F.try_parse_url(F.col("url"), F.lit("HOST"))).alias("host"),
+        X.url_host("url").alias("host"),
         F.to_date("fetched_at").alias("fetch_date"),
         F.char_length("html").cast("int").alias("html_chars"),
         (F.col("html").isNotNull() & (F.col("html") != "")).alias("has_html"))
@@ -181,10 +182,10 @@ def listing_links(pages: DataFrame) -> DataFrame:
 def product_links(pages: DataFrame, marker: str = "/p/") -> DataFrame:
     """Distinct product links per site: path contains ``marker``, host on the listing's own domain."""
     links = listing_links(pages)
-    meta = pages.select("page_id", "site", F.lower(F.try_parse_url(F.col("url"), F.lit("HOST"))).alias("page_host"))
+    meta = pages.select("page_id", "site", X.url_host("url").alias("page_host"))
     rows = links.join(meta, "page_id", "inner")
-    host = F.lower(F.try_parse_url(F.col("url"), F.lit("HOST")))
-    path = F.try_parse_url(F.col("url"), F.lit("PATH"))
+    host = X.url_host("url")
+    path = X.url_path("url")
     same_domain = (host == F.col("page_host")) | host.endswith(F.concat(F.lit("."), F.col("page_host")))
     keep = F.coalesce(path.contains(marker) & same_domain, F.lit(False))
     return rows.where(keep).select("site", "url").distinct()
@@ -204,8 +205,8 @@ def next_pages(pages: DataFrame, caps: dict[str, int] | None = None) -> DataFram
     rows = raw.join(src.select("page_id", "site", "url"), "page_id").where(
         (_f("empty") == "false") & _f("next").isNotNull())
     rows = rows.select("page_id", "site", "url", _f("next").alias("href"))
-    resolved = _resolve(rows, "url", "href")
-    page_no = F.try_parse_url(F.col("next_url"), F.lit("QUERY"), F.lit("p")).try_cast("int")
+    resolved = _resolve(rows, "url", "href").where(F.col("next_url").isNotNull())
+    page_no = X.url_parameter("next_url", "p").try_cast("int")
     out = resolved.select("page_id", "site", "next_url", page_no.alias("page_no"))
     cap = F.create_map(*[F.lit(x) for kv in caps.items() for x in kv])[F.col("site")] if caps else F.lit(None)
     return out.where(cap.isNull() | F.col("page_no").isNull() | (F.col("page_no") <= cap))
@@ -216,7 +217,13 @@ def _urljoin(base, ref):
     import pandas as pd
     from urllib.parse import urljoin
 
-    return pd.Series([None if (b is None or r is None) else urljoin(b, r) for b, r in zip(base, ref)], dtype=object)
+    def join(b, r):
+        try:
+            return None if b is None or r is None else urljoin(b, r)
+        except ValueError:  # a host that can't be read, such as an open bracket
+            return None
+
+    return pd.Series(list(map(join, base, ref)), dtype=object)
 
 
 def _resolve(df: DataFrame, base: str, ref: str) -> DataFrame:
@@ -300,7 +307,7 @@ def offers_flink(pages: DataFrame) -> DataFrame:
 def offers_flaschenpost(pages: DataFrame) -> DataFrame:
     """One offer per variant; a variant without a visible price is out of stock."""
     v = explode_variants(pages)
-    pat = r"(\d+\s*x\s*)?(\d+(?:,\d+)?)(\s*[a-zA-Z]+)"
+    pat = r"(?U)(\d+\s*x\s*)?(\d+(?:,\d+)?)(\s*[a-zA-Z]+)"
     amount_t = F.col("amount_text")
     matched = amount_t.rlike(pat)
     count = F.coalesce(_first(amount_t, pat, 1), F.lit("1"))
@@ -310,7 +317,9 @@ def offers_flaschenpost(pages: DataFrame) -> DataFrame:
     unit = F.when(matched, F.regexp_extract(amount_t, pat, 3)).otherwise(F.lit(""))
     price, currency = X.split_price_text("price_text")
     in_stock = F.col("price_text").isNotNull()
-    rows = v.select("page_id", (F.col("card_pos") * 1000 + F.col("variant_pos")).cast("int").alias("pos"),
+    # Counts the offers of a page in page order, however many variants a card has.
+    pos = F.row_number().over(Window.partitionBy("page_id").orderBy("card_pos", "variant_pos")) - 1
+    rows = v.select("page_id", pos.alias("pos"),
                     "name", qty.alias("quantity"), unit.alias("unit"),
                     F.when(in_stock, price).alias("price"),
                     F.when(in_stock, currency).otherwise(F.lit("")).alias("currency"))
@@ -322,7 +331,9 @@ def offers_flaschenpost(pages: DataFrame) -> DataFrame:
 
 def _rules_banach() -> dict[str, Column]:
     lines = F.filter(F.transform(F.split(_f("title"), "\n"), lambda s: X.strip_ws(s)), lambda s: s != "")
-    abv = _num(_first(_f("abv"), r"(\d.*)%"), ABV)
+    shares = F.filter(F.split(_f("abv"), SEP), lambda s: s.rlike(r"\d.*%"))
+    abv = _num(_first(F.get(shares, 0), r"(\d.*)%"), ABV)
+    # The last line of the title is the name; badges such as "Neu" stand on lines before it.
     return {
         "name": X.name_prefix(F.try_element_at(lines, F.lit(-1))),
         "price": _num(_f("price")),
@@ -392,11 +403,11 @@ def _rules_kaufland() -> dict[str, Column]:
 
 def _rules_netto() -> dict[str, Column]:
     title = X.strip_ws(_f("title"))
-    joined = F.concat(X.strip_ws(_f("price_int")), X.strip_ws(_f("price_dec")))
-    price = _num(_first(joined, r"^(\d+\.\d+)$"))
+    joined = F.concat(*(F.coalesce(X.strip_ws(_f(part)), F.lit("")) for part in ("price_int", "price_dec")))
+    price = _num(_first(joined, r"(\d+\.\d+)"))
     return {"name": F.coalesce(X.name_prefix(title), title), "price": price, "currency": F.lit("€"),
             "quantity": F.lit(1).cast(MONEY), "unit": F.lit("L"),
-            "alcohol_content": _num(_first(_f("abv"), r"Alkoholgehalt: (\d+,\d+) %"), ABV),
+            "alcohol_content": _num(_first(_f("abv"), r"Alkoholgehalt:\s(\d+,\d+)\s%"), ABV),
             "_keep": price.isNotNull()}
 
 
@@ -411,32 +422,33 @@ def _rules_lidl() -> dict[str, Column]:
 
 def _rules_metro() -> dict[str, Column]:
     price_pat = r"(\d+(?:[.,]\d+)?)\s*([€$£])"
-    pack_pat = r"(?:(\d+)\s*(?:x|×)\s*)?(\d+(?:[.,]\d+)?)\s*(ml|l)\b"
-    count = F.coalesce(_first(_f("title"), pack_pat, 1), F.lit("1")).try_cast("decimal(20,6)")
-    size = _num(_first(_f("title"), pack_pat, 2), "decimal(20,6)")
-    rows = F.slice(F.split(_f("rows"), SEP), 2, 1000)
+    # Count and size are looked for on their own: of "4x6x0,33l" the site counts 4 times 0.33.
+    size_pat = r"(\d+(?:[.,]\d+)?)\s*(ml|l)\b"
+    count = F.coalesce(_first(_f("title"), r"(\d+)\s*(?:x|×)\s*"), F.lit("1")).try_cast("decimal(20,6)")
+    size = _num(_first(_f("title"), size_pat, 1), "decimal(20,6)")
+    rows = F.filter(F.split(_f("rows"), SEP), lambda row, place: place > 0)
     hits = F.filter(rows, lambda r: r.contains("Volumenprozente") | r.contains("Alkoholfrei"))
     last = F.try_element_at(hits, F.lit(-1))
-    abv = F.when(last.contains("Volumenprozente"), _num(_first(last, r"Volumenprozente\s*(\d+(?:\.\d+)?)"), ABV)).when(
+    abv = F.when(last.contains("Volumenprozente"), _num(_first(last, r"Volumenprozente\s*(\d+(?:\.\d+)?)(?![\d,.])"), ABV)).when(
         last.contains("Alkoholfrei"), F.lit(0).cast(ABV))
     return {"name": X.name_cut(_f("title")), "price": _num(_first(_f("price"), price_pat, 1)),
             "currency": _first(_f("price"), price_pat, 2), "quantity": (count * size).try_cast(MONEY),
-            "unit": _first(_f("title"), pack_pat, 3), "alcohol_content": abv, "_keep": F.lit(True)}
+            "unit": _first(_f("title"), size_pat, 2), "alcohol_content": abv, "_keep": F.lit(True)}
 
 
 def _rules_rewe() -> dict[str, Column]:
     price_pat = r"^(\d+(?:,\d+)?)\s*([€$£])"
-    pack_pat = r"(?:(\d+)\s*x\s*)?(\d+(?:,\d+)?)\s*(ml|l)\b"
+    size_pat = r"(\d+(?:,\d+)?)\s*(ml|l)\b"
     price_t = X.strip_ws(_f("price"))
-    count = F.coalesce(_first(_f("pack"), pack_pat, 1), F.lit("1")).try_cast("decimal(20,6)")
-    size = _num(_first(_f("pack"), pack_pat, 2), "decimal(20,6)")
+    count = F.coalesce(_first(_f("pack"), r"(\d+)\s*x\s*"), F.lit("1")).try_cast("decimal(20,6)")
+    size = _num(_first(_f("pack"), size_pat, 1), "decimal(20,6)")
     attrs = F.split(_f("attrs"), SEP)
     attr = F.coalesce(F.try_element_at(F.filter(attrs, lambda a: a.contains("Alkoholgehalt")), F.lit(1)),
                       F.try_element_at(F.filter(attrs, lambda a: a.contains("Eigenschaften")), F.lit(1)))
-    abv = F.when(attr.rlike(r"(?i)alkohol\s*frei"), F.lit(0).cast(ABV)).otherwise(_num(_first(attr, r"(\d+(?:,\d+)?)"), ABV))
+    abv = F.when(attr.rlike(r"(?iU)alkohol\s*frei"), F.lit(0).cast(ABV)).otherwise(_num(_first(attr, r"(\d+(?:,\d+)?)"), ABV))
     return {"name": X.name_cut(_f("title")), "price": _num(_first(price_t, price_pat, 1)),
             "currency": _first(price_t, price_pat, 2), "quantity": (count * size).try_cast(MONEY),
-            "unit": _first(_f("pack"), pack_pat, 3), "alcohol_content": abv,
+            "unit": _first(_f("pack"), size_pat, 2), "alcohol_content": abv,
             "_keep": F.coalesce(_f("breadcrumb").contains("Bier"), F.lit(False))}
 
 
@@ -509,7 +521,8 @@ def clean_names(pages: DataFrame) -> DataFrame:
     """Titles of product pages with the three name rules side by side: prefix, cut and keg."""
     sites = {"hoffmann": ("span.base", "own"), "kaufland": ("div.above-the-fold__title-container h1", "attr:title"),
              "rewe": ("h1.pdpr-Title", "text"), "metro": ("h2", "text"), "lidl": ("h1.keyfacts__title", "text"),
-             "banach": ("h1.product--title", "text"), "edeka24": ("h1", "own"), "netto": ("h1", "own")}
+             "banach": ("h1.product--title", "text"), "edeka24": ("h1", "own"), "netto": ("h1", "own"),
+             "biertaxi": ("div[class*=article-wrapper] > h1", "own")}
     prod = pages.where(F.col("kind") == "product")
     raw = extract_raw(prod, {s: {"fields": {"title": sel}} for s, sel in sites.items()})
     t = X.strip_ws(_f("title"))
