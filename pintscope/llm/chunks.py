@@ -23,7 +23,7 @@ def windows(data: bytes) -> Iterator[list[bytes]]:
 class ChunkMemo:
     """Results by chunk. Keeps those used last: up to twice ``limit`` bytes of chunks."""
 
-    def __init__(self, compute: Callable[[list[bytes]], Iterable], limit: int = 5_000_000):
+    def __init__(self, compute: Callable[[list[bytes]], Iterable], limit: int = 3_500_000):
         self.compute, self.limit, self.size = compute, limit, 0
         self.known: dict[bytes, object] = {}
         self.older: dict[bytes, object] = {}

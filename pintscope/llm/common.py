@@ -33,6 +33,17 @@ def staged(df: DataFrame, job: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def hash_sample(df: DataFrame, about: int, *key: str) -> DataFrame:
+    """About ``about`` rows of ``df``, twice as many at most: those whose hash falls into the first part of its range.
+
+    Unlike the rows with the smallest hashes, they don't have to meet in one place to be found.
+    """
+    count = df.count()
+    if count <= about:
+        return df
+    return df.where(F.xxhash64(*key) < int(about / count * 2**64) - 2**63).limit(2 * about)
+
+
 def ascii_lower(text: Column) -> Column:
     """A-Z lower-cased, every other character as it is."""
     upper, lower = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"

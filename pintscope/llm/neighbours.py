@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pintscope.llm.common import map_batches, staged
+from pintscope.llm.common import hash_sample, map_batches, staged
 from pintscope.llm.vectors import matrix, segments, usable, usual_length
 from pintscope.session import ship_package
 
@@ -58,10 +58,10 @@ class StableTables:
 def usual_radius(queries: DataFrame, rows: DataFrame, length: int, k: int, some: int = 64, others: int = 2048) -> float:
     """The distance within which nine in ten queries have ``k`` neighbours, from ``some`` queries and ``others`` rows.
 
-    Both are those with the smallest hashes. Among fewer rows neighbours lie further away, so the estimate
-    errs towards visiting more buckets.
+    Both are picked by hash. Among fewer rows neighbours lie further away, so the estimate errs towards
+    visiting more buckets.
     """
-    picked = [df.orderBy(F.xxhash64("id"), "id").limit(n).select("embedding").toArrow().column(0) for df, n in ((queries, some), (rows, others))]
+    picked = [hash_sample(df, n, "id").select("embedding").toArrow().column(0) for df, n in ((queries, some), (rows, others))]
     if not all(map(len, picked)):
         return 1.0
     asked, given = (matrix(column.combine_chunks(), length) for column in picked)

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pintscope.llm.common import map_batches, slices, staged
+from pintscope.llm.common import hash_sample, map_batches, slices, staged
 
 #: The rules, in the order in which findings at the same place are listed: pattern, group, least length.
 RULES = {
@@ -169,13 +169,15 @@ def train_network(
 
 
 def labelled_candidates(found: DataFrame, most: int = 4000) -> tuple[list[tuple[str, int, int]], list[int]]:
-    """Candidates labelled by the rules: ``most`` that they find and ``most`` that they don't, by smallest hash.
+    """Candidates labelled by the rules: about ``most`` that they find and ``most`` that they don't, picked by hash.
 
     Only candidates of up to 512 characters serve for training; all are classified.
     """
     rows = found.select(F.explode("candidates").alias("c")).select("c.*").where("stop - start <= 512")
     rows = rows.select("window", "lead", (F.col("stop") - F.col("start")).alias("length"), "known").distinct()
-    picked = [row for known in (True, False) for row in rows.where(F.col("known") == known).orderBy(F.xxhash64("window", "lead"), "window").limit(most).collect()]
+    rows = staged(rows, "secret-labels")
+    picked = [row for known in (True, False) for row in hash_sample(rows.where(F.col("known") == known), most, "window", "lead").collect()]
+    picked.sort()
     return [(row["window"], row["lead"], row["length"]) for row in picked], [int(row["known"]) for row in picked]
 
 

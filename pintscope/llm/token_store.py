@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pintscope.llm.chunks import shared_memo
-from pintscope.llm.common import map_batches, slices, text_hash
+from pintscope.llm.common import hash_sample, map_batches, slices, text_hash
 from pintscope.session import ship_package
 
 BLOCK_BYTES = 1 << 20
@@ -47,16 +47,16 @@ def chunk_encoder(tokenizer: bytes) -> Callable[[list[bytes]], Iterable[bytes]]:
 
 
 def train_dictionary(docs: DataFrame, tokenizer: bytes, width: int, samples: int = 512, piece: int = 2048, size: int = 16_384) -> bytes:
-    """A dictionary for serialized ids, trained on ``samples`` pieces of ``piece`` characters.
+    """A dictionary for serialized ids, trained on about ``samples`` pieces of ``piece`` characters.
 
-    The pieces come from the documents with the smallest hashes, at a place that the hash gives. It only
-    affects how small frames get. Too few samples to train on serve as the dictionary themselves.
+    The pieces come from documents picked by hash, at a place that the hash gives. It only affects how
+    small frames get. Too few samples to train on serve as the dictionary themselves.
     """
-    mark = F.xxhash64("doc_id", "text")
+    mark = F.xxhash64("text")
     place = F.pmod(mark, F.greatest(F.lit(1), F.char_length("text") - piece)).cast("int") + 1
-    rows = docs.where(F.char_length("text") > 0).select(mark.alias("mark"), F.substring("text", place, F.lit(piece)).alias("piece"))
+    rows = hash_sample(docs, samples, "doc_id").select(F.substring("text", place, F.lit(piece)).alias("piece")).where("piece != ''")
     encode = chunk_encoder(tokenizer)
-    picked = [row["piece"].encode("utf-8") for row in rows.orderBy("mark").limit(samples).collect()]
+    picked = [row["piece"].encode("utf-8") for row in rows.collect()]
     pieces = [np.frombuffer(b"".join(encode(text.split())), "<u4").astype(f"<u{width}").tobytes() for text in picked]
     try:
         return zstandard.train_dictionary(size, pieces).as_bytes()

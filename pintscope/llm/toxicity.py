@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pintscope.llm.chunks import shared_memo, windows
-from pintscope.llm.common import map_batches, slices
+from pintscope.llm.common import hash_sample, map_batches, slices
 
 LETTERS = re.compile(r"[^\W\d_]+")
 STEMS = (4, 5, 6)
@@ -127,14 +127,14 @@ def severity_grades(texts: list[str | None], toxic: list[int]) -> list[int]:
 def train_on_labels(docs: DataFrame, labels: DataFrame, most: int = 2000) -> SeverityModel:
     """A model from ``labels`` (``doc_id, toxic``) and the texts of ``docs``.
 
-    It learns from ``most`` documents of either label at most, those with the smallest hashes. Labels that
+    It learns from about ``most`` documents of either label, picked by hash. Labels that
     are NULL, contradict each other or belong to no document are left out.
     """
     known = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").groupBy("doc_id").agg(F.min("toxic").alias("toxic"), F.max("toxic").alias("other"))
     known = known.where("toxic = other")
     counts, flags = {row["toxic"]: row["count"] for row in known.groupBy("toxic").count().collect()}, {}
     for flag in (0, 1):
-        rows = known.where(F.col("toxic") == flag).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most).collect()
+        rows = hash_sample(known.where(F.col("toxic") == flag), most, "doc_id").collect()
         flags.update({row["doc_id"]: flag for row in rows})
     if not flags:
         return SeverityModel()
