@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -33,8 +33,15 @@ def word_features(chunk: bytes) -> list[str]:
     return found
 
 
-def text_features(text: str | None) -> set[str]:
-    return {f for chunks in windows((text or "").encode("utf-8")) for chunk in set(chunks) for f in word_features(chunk)}
+def text_features(texts: Iterable[str | None]) -> tuple[list[str], list[np.ndarray]]:
+    """All features by number, and the numbers of the different ones in each text."""
+    place: dict[str, int] = {}
+    rows = []
+    for text in texts:
+        chunks = chain.from_iterable(map(dict.fromkeys, windows((text or "").encode("utf-8"))))
+        found = {place.setdefault(f, len(place)) for chunk in chunks for f in word_features(chunk)}
+        rows.append(np.sort(np.fromiter(found, np.int32, len(found))))
+    return list(place), rows
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -54,39 +61,35 @@ class SeverityModel:
 
 
 def fit_severity(
-    texts: Iterable[str | None], grades: Iterable[int], graded_share: float = 0.5, features: int = 4000, penalty: float = 1e-4, steps: int = 400
+    names: list[str], rows: list[np.ndarray], grades: Iterable[int], graded_share: float = 0.5, features: int = 4000, penalty: float = 1e-4, steps: int = 400
 ) -> SeverityModel:
-    """Fits weights and ordered thresholds to texts with grades from 0 up.
+    """Fits weights and ordered thresholds to texts (see :func:`text_features`) with grades from 0 up.
 
     ``graded_share`` is the share of texts above grade 0 where the model will be used; the sample's own
-    share may be another.
-    Keeps the ``features`` that tell clean from graded texts best, then takes ``steps`` of accelerated
-    proximal gradient descent with an L1 ``penalty``, so that words without a bearing weigh nothing. No
-    weight is negative: harmless words can't outweigh an insult, and a text without words is the mildest.
-    With texts of a single grade, or none, everything gets severity zero.
+    share may be another. Keeps the ``features`` that tell clean from graded texts best, then takes
+    ``steps`` of accelerated proximal gradient descent with an L1 ``penalty``, so that words without a
+    bearing weigh nothing. No weight is negative: harmless words can't outweigh an insult, and a text
+    without words is the mildest. With texts of a single grade, or none, everything gets severity zero.
     """
     grades = np.fromiter(grades, np.int64)
-    rows = [text_features(text) for text in texts]
-    if len(np.unique(grades)) < 2:
+    if len(np.unique(grades)) < 2 or not names:
         return SeverityModel()
-    clean, other = Counter(), Counter()
-    for row, grade in zip(rows, grades):
-        (other if grade else clean).update(row)
-    n_clean, n_other = max(1, int((grades == 0).sum())), max(1, int((grades > 0).sum()))
-    gain = {}
-    for name in other.keys() | clean.keys():
-        a, b = other[name] / n_other, clean[name] / n_clean
-        if other[name] + clean[name] >= 5:
-            gain[name] = abs(a - b) / np.sqrt((a + b) / min(n_clean, n_other))
-    names = sorted(gain, key=lambda name: (-gain[name], name))[:features]
-    place = {name: i for i, name in enumerate(names)}
-    pairs = [(i, place[f]) for i, row in enumerate(rows) for f in row if f in place]
-    at, column = np.array(pairs or [(0, 0)], np.int64).T
-    unit = np.full(len(at), float(bool(pairs)))
+    n_clean, n_other = int((grades == 0).sum()), int((grades > 0).sum())
+    at, column = np.repeat(np.arange(len(rows)), [len(row) for row in rows]), np.concatenate(rows)
+    clean, other = (np.bincount(column[(grades[at] > 0) == graded], minlength=len(names)) for graded in (False, True))
+    a, b = other / max(1, n_other), clean / max(1, n_clean)
+    gain = np.where(clean + other >= 5, np.abs(a - b) / np.sqrt((a + b) / max(1, min(n_clean, n_other))), -1)
+    kept = np.argsort(-gain, kind="stable")[:features]
+    kept = kept[gain[kept] >= 0]
+    place = np.full(len(names), -1)
+    place[kept] = np.arange(len(kept))
+    names = [names[i] for i in kept]
+    at, column = at[place[column] >= 0], place[column[place[column] >= 0]]
+    unit = np.ones(len(at))
 
     top = int(grades.max())
     above = grades[:, None] > np.arange(top)
-    share = np.where(grades > 0, graded_share / n_other, (1 - graded_share) / n_clean)
+    share = np.where(grades > 0, graded_share / max(1, n_other), (1 - graded_share) / max(1, n_clean))
     weights, cuts = np.zeros(max(1, len(names))), np.linspace(0.5, 1.5, top)
     # The squared norm of the features bounds the curvature; a few power steps find it.
     probe = np.ones(len(weights))
@@ -108,18 +111,15 @@ def fit_severity(
     return SeverityModel({name: float(w) for name, w in zip(names, weights) if w}, cuts)
 
 
-def severity_grades(texts: list[str | None], toxic: list[int]) -> list[int]:
+def severity_grades(names: list[str], rows: list[np.ndarray], toxic: list[int]) -> list[int]:
     """Grades for yes-or-no labels: 0 clean, 1 toxic, 2 toxic with many typical words.
 
     Typical words stand in toxic texts at least ten times as often as in clean ones.
     """
-    rows = [text_features(text) for text in texts]
-    counts = (Counter(), Counter())
-    for row, flag in zip(rows, toxic):
-        counts[flag].update(f for f in row if not f.endswith("*"))
-    size = [max(1, toxic.count(flag)) for flag in (0, 1)]
-    typical = {w for w, n in counts[1].items() if n >= 5 and n / size[1] > 10 * (counts[0][w] + 1) / size[0]}
-    hits = [len(row & typical) for row in rows]
+    counts = [np.bincount(np.concatenate([row for row, own in zip(rows, toxic) if own == flag] or [[]]).astype(int), minlength=len(names)) for flag in (0, 1)]
+    clean, rude = (max(1, toxic.count(flag)) for flag in (0, 1))
+    typical = (counts[1] >= 5) & (counts[1] / rude > 10 * (counts[0] + 1) / clean) & np.array([not n.endswith("*") for n in names], bool)
+    hits = [int(typical[row].sum()) for row in rows]
     middle = np.median([h for h, flag in zip(hits, toxic) if flag] or [0])
     return [int(flag) + int(bool(flag) and hit > middle) for hit, flag in zip(hits, toxic)]
 
@@ -141,8 +141,9 @@ def train_on_labels(docs: DataFrame, labels: DataFrame, most: int = 2000) -> Sev
     # A filter on the ids leaves the texts where they are; a join would shuffle them all.
     rows = docs.where(F.col("doc_id").isin(list(flags))).select("doc_id", "text").collect()
     rows.sort(key=lambda row: (row["doc_id"], row["text"] or ""))
-    texts, toxic = [row["text"] for row in rows], [flags[row["doc_id"]] for row in rows]
-    return fit_severity(texts, severity_grades(texts, toxic), counts.get(1, 0) / sum(counts.values()))
+    names, found = text_features(row["text"] for row in rows)
+    toxic = [flags[row["doc_id"]] for row in rows]
+    return fit_severity(names, found, severity_grades(names, found, toxic), counts.get(1, 0) / sum(counts.values()))
 
 
 def score_severity(docs: DataFrame, model: SeverityModel) -> DataFrame:

@@ -10,7 +10,7 @@ import numpy as np
 
 from pintscope.llm.mixture import allocate, mix, source_targets, split_quotas
 from pintscope.llm.secret_scan import LEARNED, find_secrets, rule_spans, train_network
-from pintscope.llm.toxicity import SeverityModel, fit_severity, score_severity, train_on_labels
+from pintscope.llm.toxicity import SeverityModel, fit_severity, score_severity, text_features, train_on_labels
 
 
 def plain_rules(text):
@@ -53,7 +53,7 @@ def test_toxicity_tells_grades_apart(spark, make_docs, odd_texts):
     plain, rude = [f"{a}{b}" for a in ("ma", "ro", "ti", "ne") for b in ("lor", "pen", "sk", "dal", "xo")], ["grobian", "lumpen", "schuft"]
     make = lambda bad: " ".join([rng.choice(plain) for _ in range(60)] + [f"{w}{rng.choice(['', 'en', 'ig'])}" for w in rude[:bad]]).title()
     texts, grades = zip(*((make(g), g) for _ in range(120) for g in (0, 0, 1, 3)))
-    model = fit_severity(texts, [min(g, 2) for g in grades])
+    model = fit_severity(*text_features(texts), [min(g, 2) for g in grades])
     assert len(model.cuts) == 2 and model.cuts[0] <= model.cuts[1]
     rows = [(i, make(g)) for i, g in enumerate((0, 1, 3) * 60)]
     scores = {r["doc_id"]: (r["severity"], r["toxic_probability"]) for r in score_severity(make_docs(rows), model).collect()}
