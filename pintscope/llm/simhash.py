@@ -122,7 +122,8 @@ def near_duplicates(docs: DataFrame, words: int = 3, distance: int = 3) -> DataF
         F.coalesce("smallest_id", "first_id").alias("component_id"),
         F.coalesce("component", "fingerprint").alias("group_fingerprint"),
     )
-    return marks.join(groups, "fingerprint").select(
+    # Written first, so that the join below has two plain shuffles and Spark splits a fingerprint with very many copies.
+    return marks.join(staged(groups, "simhash-groups"), "fingerprint").select(
         "doc_id", "fingerprint", "component_id", "group_fingerprint", "text_hash"
     )
 
