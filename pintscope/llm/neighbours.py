@@ -69,7 +69,7 @@ def usual_radius(queries: DataFrame, rows: DataFrame, length: int, k: int, some:
     return max(0.05, float(np.quantile(np.sqrt(np.maximum(0, 2 + 2 * nearest)), 0.9)))
 
 
-def nearest_neighbours(queries: DataFrame, rows: DataFrame, k: int = 5, share: float = 0.8, block: int = 2048, **tables) -> DataFrame:
+def nearest_neighbours(queries: DataFrame, rows: DataFrame, k: int = 5, share: float = 0.8, block: int = 512, **tables) -> DataFrame:
     """The ``k`` rows with the largest cosine found for each query: ``query_id, rank, vec_id, score``.
 
     Both inputs have ``vec_id`` and ``embedding``. A row with the query's own ``vec_id`` is no candidate;
