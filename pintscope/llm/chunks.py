@@ -23,7 +23,7 @@ def windows(data: bytes) -> Iterator[list[bytes]]:
 class ChunkMemo:
     """Results by chunk. Keeps those used last: up to twice ``limit`` bytes of chunks."""
 
-    def __init__(self, compute: Callable[[list[bytes]], Iterable], limit: int = 3_500_000):
+    def __init__(self, compute: Callable[[list[bytes]], Iterable], limit: int = 5_000_000):
         self.compute, self.limit, self.size = compute, limit, 0
         self.known: dict[bytes, object] = {}
         self.older: dict[bytes, object] = {}
@@ -49,9 +49,9 @@ class ChunkMemo:
 _MEMOS: dict[tuple, ChunkMemo] = {}
 
 
-def shared_memo(key: tuple, build: Callable[[], Callable[[list[bytes]], Iterable]]) -> ChunkMemo:
+def shared_memo(key: tuple, build: Callable[[], Callable[[list[bytes]], Iterable]], limit: int = 5_000_000) -> ChunkMemo:
     """The memo of ``key`` in this Python worker, kept from task to task; one of another key goes."""
     if key not in _MEMOS:
         _MEMOS.clear()
-        _MEMOS[key] = ChunkMemo(build())
+        _MEMOS[key] = ChunkMemo(build(), limit)
     return _MEMOS[key]
