@@ -57,13 +57,18 @@ def text_hash(text: Column) -> Column:
 
 
 def map_batches(df: DataFrame, function: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]], schema: str) -> DataFrame:
-    """``function`` over every Arrow batch of ``df``, its output batches as rows of ``schema``."""
+    """``function`` over every Arrow batch of ``df``, its output batches as rows of ``schema``.
+
+    Python workers outlive their tasks, so each task gives the memory of its batches back to the system.
+    """
     ship_package(df.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
                 yield from function(batch)
+        batch = None
+        pa.default_memory_pool().release_unused()
 
     return df.mapInArrow(run, schema)
 

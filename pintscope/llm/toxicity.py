@@ -155,7 +155,8 @@ def score_severity(docs: DataFrame, model: SeverityModel) -> DataFrame:
 
     def scored(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         weights = shared.value.weights
-        memo = shared_memo(("toxicity", shared.value.mark), lambda: lambda chunks: (tuple(f for f in word_features(c) if f in weights) for c in chunks))
+        weighed = lambda chunks: (tuple(f for f in word_features(c) if f in weights) for c in chunks)
+        memo = shared_memo(("toxicity", shared.value.mark), lambda: weighed, limit=1_500_000)
         for part in slices(batch, "text"):
             scores = np.zeros(part.num_rows)
             for row, text in enumerate(part.column("text")):
