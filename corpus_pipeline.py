@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pintscope.llm.bpe import decode_documents, encode_documents
+from pintscope.llm.bpe import encode_and_decode_documents
 from pintscope.llm.common import staged, table
 from pintscope.llm.jobs import word_tokenizer
 from pintscope.llm.line_dedup import drop_repeated_lines
@@ -42,8 +42,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The ids of every document, and the text that they decode to."""
-    tokenizer = word_tokenizer()
-    return decode_documents(encode_documents(docs, tokenizer), tokenizer)
+    return encode_and_decode_documents(docs, word_tokenizer())
 
 
 STAGES = [

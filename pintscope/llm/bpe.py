@@ -7,7 +7,7 @@ import hashlib
 import json
 import unicodedata
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from itertools import chain
 
@@ -163,12 +163,13 @@ class Decoder:
         return self.state.decode(lead + self.between.join(known), final)
 
 
-def encode_documents(docs: DataFrame, tokenizer: bytes) -> DataFrame:
-    """``doc_id`` and ``ids`` (array of int) of every row of ``docs``.
+Batches = Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]]
+ENCODED = "doc_id bigint, ids array<int>"
+DECODED = f"{ENCODED}, text string"
 
-    ``tokenizer`` is the content of a tokenizer file. NULL and empty texts have no ids. Repeated rows and
-    rows without ``doc_id`` are encoded like any other; further columns are ignored.
-    """
+
+def _encoding(docs: DataFrame, tokenizer: bytes) -> Batches:
+    """Turns batches of ``doc_id, text`` (binary) into ``doc_id, ids``."""
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
     mark = hashlib.sha256(tokenizer).hexdigest()
 
@@ -181,23 +182,59 @@ def encode_documents(docs: DataFrame, tokenizer: bytes) -> DataFrame:
             lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), lists], ["doc_id", "ids"])
 
-    rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("binary").alias("text"))
-    return map_batches(rows, encoded, "doc_id bigint, ids array<int>")
+    return encoded
 
 
-def decode_documents(encoded: DataFrame, tokenizer: bytes, surface: bool = False, step: int = 1 << 16) -> DataFrame:
-    """``encoded`` (``doc_id, ids``) with the decoded ``text``; NULL ids give an empty text."""
-    shared = encoded.sparkSession.sparkContext.broadcast(tokenizer)
-    memo: dict[str, Decoder] = {}
+def _decoding(docs: DataFrame, tokenizer: bytes, surface: bool, step: int = 1 << 16, most: int = 1 << 22) -> Batches:
+    """Adds ``text`` to batches of ``doc_id, ids``: ``step`` ids at a time, in batches of about ``most`` characters."""
+    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
+    built: list[Decoder] = []
 
     def decoded(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        decoder = memo.setdefault("decoder", None) or memo.update(decoder=Decoder(shared.value, surface)) or memo["decoder"]
-        for row in range(batch.num_rows):
-            ids = batch.column("ids")[row].values
+        decoder = built[0] if built else Decoder(shared.value, surface)
+        built[:] = [decoder]
+        texts, start, held = [], 0, 0
+        for row, found in enumerate(batch.column("ids")):
+            ids = found.values
             decoder.reset()
             parts = [decoder.feed(ids[at : at + step].to_pylist()) for at in range(0, len(ids or ()), step)]
-            text = "".join(parts) + decoder.feed([], final=True)
-            one = batch.slice(row, 1)
-            yield pa.RecordBatch.from_arrays([one.column("doc_id"), one.column("ids"), pa.array([text])], ["doc_id", "ids", "text"])
+            texts.append("".join(parts) + decoder.feed([], final=True))
+            held += len(texts[-1])
+            if held >= most or row + 1 == batch.num_rows:
+                own = batch.slice(start, len(texts))
+                yield pa.RecordBatch.from_arrays([own.column("doc_id"), own.column("ids"), pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
+                texts, start, held = [], row + 1, 0
+
+    return decoded
+
+
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("binary").alias("text"))
+
+
+def encode_documents(docs: DataFrame, tokenizer: bytes) -> DataFrame:
+    """``doc_id`` and ``ids`` (array of int) of every row of ``docs``.
+
+    ``tokenizer`` is the content of a tokenizer file. NULL and empty texts have no ids. Repeated rows and
+    rows without ``doc_id`` are encoded like any other; further columns are ignored.
+    """
+    return map_batches(_texts(docs), _encoding(docs, tokenizer), ENCODED)
+
+
+def decode_documents(encoded: DataFrame, tokenizer: bytes, surface: bool = False) -> DataFrame:
+    """``encoded`` (``doc_id, ids``) with the decoded ``text``; NULL ids give an empty text."""
+    return map_batches(encoded.select("doc_id", "ids"), _decoding(encoded, tokenizer, surface), DECODED)
+
+
+def encode_and_decode_documents(docs: DataFrame, tokenizer: bytes, surface: bool = False) -> DataFrame:
+    """What :func:`decode_documents` gives for the ids of :func:`encode_documents`.
+
+    Both steps run in one Python worker for each task, where chaining the two would hold two at a time.
+    """
+    encode, decode = _encoding(docs, tokenizer), _decoding(docs, tokenizer, surface)
+
+    def both(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        for part in encode(batch):
+            yield from decode(part)
 
-    return map_batches(encoded.select("doc_id", "ids"), decoded, "doc_id bigint, ids array<int>, text string")
+    return map_batches(_texts(docs), both, DECODED)

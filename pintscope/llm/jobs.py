@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pintscope.llm.bpe import decode_documents, encode_documents
+from pintscope.llm.bpe import encode_and_decode_documents
 from pintscope.llm.common import table
 from pintscope.llm.embedding_dedup import link_embeddings
 from pintscope.llm.line_dedup import drop_repeated_lines
@@ -42,14 +42,9 @@ def scan_secrets(spark: SparkSession, location: str) -> DataFrame:
     return found.select("doc_id", *counts, F.sha2(joined(ruled), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))
 
 
-def _round_trip(docs: DataFrame) -> DataFrame:
-    tokenizer = word_tokenizer()
-    return decode_documents(encode_documents(docs, tokenizer), tokenizer)
-
-
 def encode_and_decode(spark: SparkSession, location: str) -> DataFrame:
     """Digests of every document's ids and of the text they decode to."""
-    decoded = _round_trip(table(spark, location, "documents"))
+    decoded = encode_and_decode_documents(table(spark, location, "documents"), word_tokenizer())
     ids = F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256)
     return decoded.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"), ids.alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
 

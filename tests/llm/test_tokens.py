@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from pintscope.llm.bpe import Decoder, Encoder, decode_documents, encode_documents
+from pintscope.llm.bpe import Decoder, Encoder, decode_documents, encode_and_decode_documents, encode_documents
 from pintscope.llm.chunks import ChunkMemo
 from pintscope.llm.token_rollup import TokenRollup
 from pintscope.llm.token_store import read_token_store, write_token_store
@@ -52,9 +52,12 @@ def test_decoder_holds_back_incomplete_characters(tokenizer, library):
 
 
 def test_round_trip_of_odd_rows(make_docs, odd_texts, tokenizer, library):
-    rows = decode_documents(encode_documents(make_docs(odd_texts), tokenizer), tokenizer).collect()
+    docs = make_docs(odd_texts)
+    rows = decode_documents(encode_documents(docs, tokenizer), tokenizer).collect()
     want = sorted(str((i, ids_of(library, t), library.decode(ids_of(library, t), skip_special_tokens=False))) for i, t in odd_texts)
     assert sorted(str((r["doc_id"], r["ids"], r["text"])) for r in rows) == want
+    rows = encode_and_decode_documents(docs, tokenizer).collect()
+    assert sorted(str((r["doc_id"], r["ids"], r["text"])) for r in rows) == want
     assert encode_documents(make_docs([]), tokenizer).count() == 0
 
 
