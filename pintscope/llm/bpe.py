@@ -174,7 +174,7 @@ def _encoding(docs: DataFrame, tokenizer: bytes) -> Batches:
     mark = hashlib.sha256(tokenizer).hexdigest()
 
     def encoded(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        memo = shared_memo(("bpe", mark), lambda: partial(map, Encoder(shared.value).chunk), limit=4_250_000)
+        memo = shared_memo(("bpe", mark), lambda: partial(map, Encoder(shared.value).chunk), limit=3_500_000)
         for part in slices(batch, "text"):
             rows = [b"".join(memo.whole(t.as_py())) for t in part.column("text")]
             ends = np.cumsum([0, *map(len, rows)], dtype=np.int64) // 4

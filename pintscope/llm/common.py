@@ -73,7 +73,7 @@ def map_batches(df: DataFrame, function: Callable[[pa.RecordBatch], Iterable[pa.
     return df.mapInArrow(run, schema)
 
 
-def slices(batch: pa.RecordBatch, column: str, limit: int = 16 << 20) -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch, column: str, limit: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """``batch`` in consecutive slices whose ``column`` holds about ``limit`` bytes at most (one row at least)."""
     start, held = 0, 0
     sizes = pc.binary_length(batch.column(column)).fill_null(0).to_pylist()
