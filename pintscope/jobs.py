@@ -23,12 +23,12 @@ from pintscope.sources.tables import read_catalog, read_table
 
 def _ppl_rows(spark: SparkSession, location: str) -> DataFrame:
     # Read three times by the trim (value counts, sketch, filter): materialised once.
-    return materialize(A.price_per_litre(A.drop_invalid(A.wide_offers(read_catalog(spark, location)))))
+    return materialize(price_per_litre(spark, location))
 
 
 def _deduped(spark: SparkSession, location: str) -> DataFrame:
     # Read twice by the snapshot (best-day count, then the day's rows): materialised once.
-    return materialize(A.dedup_offers(A.trim_percentiles(_ppl_rows(spark, location))))
+    return materialize(dedup_offers(spark, location))
 
 
 def _clean(spark: SparkSession, location: str) -> DataFrame:
@@ -45,7 +45,7 @@ def drop_invalid(spark: SparkSession, location: str) -> DataFrame:
 
 
 def price_per_litre(spark: SparkSession, location: str) -> DataFrame:
-    return _ppl_rows(spark, location)
+    return A.price_per_litre(drop_invalid(spark, location))
 
 
 def trim_percentiles(spark: SparkSession, location: str) -> DataFrame:
@@ -57,11 +57,11 @@ def trim_percentiles_approx(spark: SparkSession, location: str) -> DataFrame:
 
 
 def dedup_offers(spark: SparkSession, location: str) -> DataFrame:
-    return _deduped(spark, location)
+    return A.dedup_offers(trim_percentiles(spark, location))
 
 
 def count_per_date(spark: SparkSession, location: str) -> DataFrame:
-    return A.count_per_date(_deduped(spark, location))
+    return A.count_per_date(dedup_offers(spark, location))
 
 
 def snapshot(spark: SparkSession, location: str, date=None) -> DataFrame:
@@ -212,16 +212,16 @@ def append_prices(spark: SparkSession, location: str) -> DataFrame:
 
 
 def load_offers(spark: SparkSession, location: str) -> DataFrame:
-    """Load every offer record into a copy of the catalogue; returns the per-offer ids.
+    """Load every offer record on top of the catalogue; returns the per-offer ids.
 
-    The four resulting tables and the rejected offers are written under a
-    fresh folder in the shared checkpoint location, and the ids are read back
-    from what was written.
+    The rows that the load adds to each of the four tables and the rejected
+    offers are written under a fresh folder in the shared checkpoint location,
+    and the ids are read back from what was written. Existing rows stay where
+    they are.
     """
     out = new_work_dir(spark, "load_offers")
     result = _load(spark, location)
-    W.write_catalog({"beers": result.beers, "formats": result.formats, "resellers": result.resellers,
-                   "prices": result.prices}, out)
+    W.write_catalog(result.added, out)
     result.rejects.write.mode("overwrite").parquet(f"{out}/rejects")
     result.ids.write.mode("overwrite").parquet(f"{out}/offer_ids")
     return spark.read.parquet(f"{out}/offer_ids")
@@ -394,15 +394,14 @@ offers_flaschenpost = _site_job("flaschenpost")
 
 
 def crawl_to_catalog(spark: SparkSession, location: str) -> DataFrame:
-    """Stored pages of all sites to offers, validated and loaded into a copy of the catalogue.
+    """Stored pages of all sites to offers, validated and loaded on top of the catalogue.
 
-    Returns the per-offer ids read back from the written tables.
+    Writes the rows that this adds to each table; returns the per-offer ids read back.
     """
     offers = materialize(C.offers_as_text(C.extract_offers(_pages(spark, location))))
     out = new_work_dir(spark, "crawl_to_catalog")
     result = L.load_offers(read_catalog(spark, location), offers, stage=materialize)
-    W.write_catalog({"beers": result.beers, "formats": result.formats, "resellers": result.resellers,
-                     "prices": result.prices}, out)
+    W.write_catalog(result.added, out)
     result.rejects.write.mode("overwrite").parquet(f"{out}/rejects")
     result.ids.write.mode("overwrite").parquet(f"{out}/offer_ids")
     return spark.read.parquet(f"{out}/offer_ids")

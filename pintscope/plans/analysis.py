@@ -7,7 +7,7 @@ deduplication, one-day snapshot and the small-group filter.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -134,9 +134,10 @@ def snapshot(rows: DataFrame, date=None) -> DataFrame:
     return rows.where(F.col("date") == F.lit(best["date"]))
 
 
-def drop_small_groups(rows: DataFrame, min_count: int = 20, group: str = "reseller_name", value: str = "ppl") -> DataFrame:
-    """Project (group, value) and keep groups with at least ``min_count`` rows."""
-    pairs = rows.select(group, value).where(F.col(group).isNotNull())
+def drop_small_groups(rows: DataFrame, min_count: int = 20, group: str = "reseller_name", value: str = "ppl",
+                      exclude: Sequence[str] = ()) -> DataFrame:
+    """Project (group, value) and keep groups with at least ``min_count`` rows that ``exclude`` doesn't name."""
+    pairs = rows.select(group, value).where(F.col(group).isNotNull() & ~F.col(group).isin(*exclude))
     big = pairs.groupBy(group).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= min_count).select(group)
     return pairs.join(big, group, "left_semi")
 
@@ -158,7 +159,11 @@ def describe_ppl(before: DataFrame, after: DataFrame, value: str = "ppl") -> Dat
     moments = staged.groupBy("stage").agg(
         F.count("v").alias("n"), F.avg("v").alias("mean"), F.stddev_samp("v").alias("std"),
         F.min("v").alias("min"), F.max("v").alias("max"))
-    quart = exact_quantiles(staged, "v", [0.25, 0.5, 0.75], by=["stage"], names=["q25", "q50", "q75"]).drop("n")
+    # One global ranking per stage: a join on the stage would shuffle all rows on two values.
+    quart = None
+    for stage, rows in (("before_trim", before), ("after_trim", after)):
+        own = exact_quantiles(rows, value, [0.25, 0.5, 0.75], names=["q25", "q50", "q75"]).withColumn("stage", F.lit(stage)).drop("n")
+        quart = own if quart is None else quart.unionByName(own)
     out = stages.join(moments, "stage", "left").join(quart, "stage", "left")
     return out.select(
         "stage", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"), "mean", "std", "min", "q25", "q50", "q75", "max")
@@ -210,9 +215,9 @@ def box_stats(rows: DataFrame, group: str = "reseller_name", value: str = "ppl")
 def density(rows: DataFrame, group: str = "reseller_name", value: str = "ppl", grid: int = 100) -> DataFrame:
     """Gaussian kernel density (Scott bandwidth) of each group on a ``grid``-point grid.
 
-    Each row contributes to every grid point of its group through a narrow
-    ``explode``; the sum is partially aggregated, so the shuffle carries at most
-    groups x grid x partitions rows whatever the input size.
+    Equal values are counted first. Each different one contributes to every grid
+    point of its group through a narrow ``explode``; the sum is partially aggregated,
+    so the shuffle carries at most groups x grid x partitions rows whatever the input size.
     """
     v = F.col(value)
     stats = rows.where(v.isNotNull()).groupBy(group).agg(
@@ -221,14 +226,15 @@ def density(rows: DataFrame, group: str = "reseller_name", value: str = "ppl", g
     stats = stats.withColumn("_h", F.col("_s") * F.pow(F.col("_n").cast("double"), -0.2))
     stats = stats.withColumn("_g0", F.col("_lo") - 2 * F.col("_h")).withColumn(
         "_step", (F.col("_hi") + 2 * F.col("_h") - F.col("_g0")) / (grid - 1))
-    joined = rows.where(v.isNotNull()).select(group, value).join(stats, group, "inner")
-    joined = joined.select(group, v.alias("_x"), "_n", "_h", "_g0", "_step",
+    counted = rows.where(v.isNotNull()).groupBy(group, value).agg(F.count(F.lit(1)).alias("_c"))
+    joined = counted.join(stats, group, "inner")
+    joined = joined.select(group, v.alias("_x"), "_c", "_n", "_h", "_g0", "_step",
                            F.explode(F.sequence(F.lit(0), F.lit(grid - 1))).alias("grid_index"))
     gval = F.col("_g0") + F.col("grid_index") * F.col("_step")
     z = (gval - F.col("_x")) / F.col("_h")
     kern = F.exp(-0.5 * z * z)
     dens = joined.groupBy(group, "grid_index").agg(
-        F.sum(kern).alias("_k"), F.first("_n").alias("_n"), F.first("_h").alias("_h"),
+        F.sum(kern * F.col("_c")).alias("_k"), F.first("_n").alias("_n"), F.first("_h").alias("_h"),
         F.first("_g0").alias("_g0"), F.first("_step").alias("_step"))
     norm = 1.0 / (2.5066282746310002)  # 1 / sqrt(2 pi)
     return dens.select(
