@@ -139,3 +139,9 @@ def test_comparison_agrees_with_its_parts(spark, data_root):
         assert r["anova_f"] == pytest.approx(verdict["f_stat"], rel=1e-12)
         assert r["anova_p"] == pytest.approx(verdict["p_value"], rel=1e-9)
         assert r["anova_significant"] == verdict["significant"]
+
+
+def test_drop_small_groups_leaves_out_excluded_groups(spark):
+    rows = spark.createDataFrame([("a", 1.0)] * 30 + [("b", 2.0)] * 25 + [("c", 3.0)] * 5, "reseller_name string, ppl double")
+    assert A.drop_small_groups(rows).count() == 55
+    assert {r[0] for r in A.drop_small_groups(rows, exclude=["b"]).collect()} == {"a"}
