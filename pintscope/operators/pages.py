@@ -11,7 +11,8 @@ A profile names what to take from a page, per field, as ``(selector, how)``:
 * ``attr:NAME``: an attribute of the first match; ``outer``: markup of the first match
 * ``nth:K``: text of the K-th match (0-based); ``texts``: texts of all matches, joined by ``\\x1f``
 * ``after:LABEL``: text following the first match whose text contains LABEL
-* ``exists``: 'true' or 'false'; ``page``: the raw page markup (selector ignored)
+* ``written``: like ``texts`` but untrimmed, without the matches that hold no text at all
+* ``exists``: 'true' or 'false'; ``find:PATTERN``: group 1 of the first match in the raw markup (selector ignored)
 
 A profile may also name ``items`` (one output row per matching element, fields
 taken inside it) and ``subitems`` inside each item.
@@ -19,7 +20,8 @@ taken inside it) and ``subitems`` inside each item.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+import re
+from collections.abc import Iterator, Mapping, Sequence
 from urllib.parse import urljoin
 
 import pandas as pd
@@ -31,6 +33,7 @@ SEP = "\x1f"
 
 RAW_SCHEMA = T.StructType([
     T.StructField("page_id", T.LongType()),
+    T.StructField("pos", T.IntegerType()),
     T.StructField("item_pos", T.IntegerType()),
     T.StructField("sub_pos", T.IntegerType()),
     T.StructField("f", T.MapType(T.StringType(), T.StringType())),
@@ -40,13 +43,17 @@ RAW_SCHEMA = T.StructType([
 def _take(scope, selector: str, how: str, page_html: str):
     from pintscope.functions import html as H
 
-    if how == "page":
-        return page_html
+    if how.startswith("find:"):
+        hit = re.search(how[5:], page_html)
+        return hit and hit[1]
     found = H.select(scope, selector)
     if how == "exists":
         return "true" if found else "false"
     if how == "texts":
         return SEP.join(e.text() for e in found) if found else None
+    if how == "written":
+        holds_text = lambda e: any(isinstance(c, str) for node in e.iter() for c in node.children)
+        return SEP.join("".join(e.text_nodes()) for e in found if holds_text(e)) if found else None
     if how.startswith("nth:"):
         k = int(how[4:])
         return found[k].text() if len(found) > k else None
@@ -72,47 +79,53 @@ def _fields(scope, spec: Mapping[str, tuple[str, str]], page_html: str) -> dict:
     return {name: _take(scope, sel, how, page_html) for name, (sel, how) in spec.items()}
 
 
-def _extract_batches(profiles: Mapping[str, Mapping]):
+def _page_rows(root, prof: Mapping, page_html: str) -> Iterator[tuple]:
+    """``item_pos, sub_pos, f`` of every row that a page gives, in page order."""
+    from pintscope.functions import html as H
+
+    base = _fields(root, prof.get("fields", {}), page_html)
+    if "items" not in prof:
+        yield None, None, base
+        return
+    for i, item in enumerate(H.select(root, prof["items"])):
+        row = base | _fields(item, prof.get("item_fields", {}), page_html)
+        if "subitems" not in prof:
+            yield i, None, row
+            continue
+        for j, sub in enumerate(H.select(item, prof["subitems"])):
+            yield i, j, row | _fields(sub, prof.get("sub_fields", {}), page_html)
+
+
+def _extract_batches(profiles: Mapping[str, Mapping], keep: Sequence[str]):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pintscope.functions import html as H
 
         for pdf in batches:
             out = []
-            for page_id, site, page_html in zip(pdf["page_id"], pdf["site"], pdf["html"]):
-                prof = profiles.get(site)
-                if prof is None or page_html is None:
-                    continue
-                root = H.parse(page_html)
-                base = _fields(root, prof.get("fields", {}), page_html)
-                if "items" not in prof:
-                    out.append((page_id, None, None, base))
-                    continue
-                for i, item in enumerate(H.select(root, prof["items"])):
-                    row = dict(base)
-                    row.update(_fields(item, prof.get("item_fields", {}), page_html))
-                    if "subitems" not in prof:
-                        out.append((page_id, i, None, row))
-                        continue
-                    for j, sub in enumerate(H.select(item, prof["subitems"])):
-                        leaf = dict(row)
-                        leaf.update(_fields(sub, prof.get("sub_fields", {}), page_html))
-                        out.append((page_id, i, j, leaf))
-            yield pd.DataFrame(out, columns=["page_id", "item_pos", "sub_pos", "f"]).astype(
-                {"page_id": "int64", "item_pos": "Int32", "sub_pos": "Int32"})
+            kept = zip(*(pdf[c] for c in keep)) if keep else [()] * len(pdf)
+            for page_id, site, page_html, own in zip(pdf["page_id"], pdf["site"], pdf["html"], kept):
+                if site in profiles:
+                    found = _page_rows(H.parse(page_html), profiles[site], page_html)
+                    out += [(page_id, pos, *row, *own) for pos, row in enumerate(found)]
+            yield pd.DataFrame(out, columns=[*RAW_SCHEMA.names, *keep]).astype(
+                {"page_id": "int64", "pos": "int32", "item_pos": "Int32", "sub_pos": "Int32"})
     return run
 
 
-def extract_raw(pages: DataFrame, profiles: Mapping[str, Mapping]) -> DataFrame:
+def extract_raw(pages: DataFrame, profiles: Mapping[str, Mapping], keep: Sequence[str] = ()) -> DataFrame:
     """Raw field text per page (or per item / sub-item) for the sites that have a profile.
 
-    Returns (page_id, item_pos, sub_pos, f) where ``f`` maps field names to text.
+    Returns (page_id, pos, item_pos, sub_pos, f) where ``pos`` counts the rows of a page from 0 and ``f``
+    maps field names to text, then the columns of ``pages`` named in ``keep``, so that no caller has to
+    join back to the pages.
     """
     from pintscope.session import ship_package
 
     ship_package(pages.sparkSession)
-    sites = list(profiles)
-    src = pages.where(F.col("site").isin(*sites) & F.col("html").isNotNull()).select("page_id", "site", "html")
-    return src.mapInPandas(_extract_batches(dict(profiles)), RAW_SCHEMA)
+    src = pages.where(F.col("site").isin(*profiles) & F.col("html").isNotNull()).select(
+        "page_id", "site", "html", *[c for c in keep if c != "site"])
+    schema = T.StructType(RAW_SCHEMA.fields + [src.schema[c] for c in keep])
+    return src.mapInPandas(_extract_batches(dict(profiles), list(keep)), schema)
 
 
 LINK_SCHEMA = T.StructType([
@@ -171,9 +184,7 @@ def extract_fields(pages: DataFrame, profiles: Mapping[str, Mapping]) -> DataFra
             for name in prof.get(part, {}):
                 if name not in names:
                     names.append(name)
-    raw = extract_raw(pages, profiles)
-    sites = pages.select("page_id", "site")
-    return raw.join(sites, "page_id", "inner").select(
+    return extract_raw(pages, profiles, keep=["site"]).select(
         "page_id", "site", "item_pos", "sub_pos", *[F.col("f").getItem(n).alias(n) for n in names])
 
 
@@ -183,5 +194,5 @@ def text_blocks(pages: DataFrame, selectors: Mapping[str, str]) -> DataFrame:
     ``pos`` counts the matches of a page from 0 in document order.
     """
     profiles = {site: {"fields": {"blocks": (sel, "texts")}} for site, sel in selectors.items()}
-    raw = extract_raw(pages, profiles).join(pages.select("page_id", "site"), "page_id", "inner")
+    raw = extract_raw(pages, profiles, keep=["site"])
     return raw.select("page_id", "site", F.posexplode(F.split(F.col("f").getItem("blocks"), SEP)).alias("pos", "text"))

@@ -86,13 +86,15 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], by: Seque
     # below a band are counted map-side; only rows inside it are grouped by value.
     key = by + ["j"]
     if by:
-        tagged = vals.join(targets.drop("_n"), by, "inner")
+        # Equal values are counted before the join, so a hot group moves its different values only.
+        counted = vals.groupBy(*by, "_v").agg(F.count(F.lit(1)).alias("_c"))
+        tagged = counted.join(targets.drop("_n"), by, "inner")
     else:
         target_rows = _narrow_global(vals, [r.asDict() for r in targets.collect()], accuracy)
-        tagged = _attach_targets_global(vals, target_rows)
-    below = tagged.groupBy(*key).agg(F.count_if(F.col("_v") < F.col("lo")).cast("long").alias("below"))
+        tagged = _attach_targets_global(vals, target_rows).withColumn("_c", F.lit(1).cast("long"))
+    below = tagged.groupBy(*key).agg(F.sum(F.when(F.col("_v") < F.col("lo"), F.col("_c")).otherwise(0)).alias("below"))
     band = (tagged.where((F.col("_v") >= F.col("lo")) & (F.col("_v") <= F.col("hi")))
-            .groupBy(*key, "_v", "r0", "r1", "frac").agg(F.count(F.lit(1)).alias("_c")))
+            .groupBy(*key, "_v", "r0", "r1", "frac").agg(F.sum("_c").alias("_c")))
     w = Window.partitionBy(*key).orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     band = band.withColumn("_upto", F.sum("_c").over(w))
     band = band.join(below, key, "inner").select(

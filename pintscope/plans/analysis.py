@@ -203,11 +203,12 @@ def box_stats(rows: DataFrame, group: str = "reseller_name", value: str = "ppl")
     fence_lo = F.col("q1") - 1.5 * F.col("iqr")
     fence_hi = F.col("q3") + 1.5 * F.col("iqr")
     v = F.col(value)
-    joined = rows.where(v.isNotNull()).join(q, group, "inner")
+    counted = rows.where(v.isNotNull()).groupBy(group, value).agg(F.count(F.lit(1)).alias("_c"))
+    joined = counted.join(q, group, "inner")
     agg = joined.groupBy(group).agg(
         F.min(F.when(v >= fence_lo, v)).alias("whisker_low"),
         F.max(F.when(v <= fence_hi, v)).alias("whisker_high"),
-        F.count_if((v < fence_lo) | (v > fence_hi)).cast("long").alias("n_outliers"))
+        F.sum(F.when((v < fence_lo) | (v > fence_hi), F.col("_c")).otherwise(0)).alias("n_outliers"))
     return (q.join(agg, group, "inner")
             .select(group, "q1", "median", "q3", "iqr", "whisker_low", "whisker_high", "n_outliers").orderBy(group))
 

@@ -10,15 +10,15 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pintscope.functions import text as X
 from pintscope.operators.labels import LabelRule, lookup_labelled
 from pintscope.operators.pages import SEP, extract_fields, extract_links, extract_raw, text_blocks
+from pintscope.plans.offers import attribute_map_expr
 from pintscope.schemas import ABV, MONEY
-from pintscope.session import materialize
 
 # Reseller name and fixed postcode of each site; None means the postcode comes from the page.
 SITE_RESELLER = {
@@ -54,7 +54,7 @@ PROFILES = {
     }},
     "edeka24": {"fields": {
         "title": ("h1", "own"),
-        "page": ("", "page"),
+        "price": ("", r"find:(\d+,\d+)"),
         "abv": ("strong", "after:Alkoholgehalt:"),
     }},
     "hoffmann": {"fields": {
@@ -201,9 +201,8 @@ def next_pages(pages: DataFrame, caps: dict[str, int] | None = None) -> DataFram
     profile = {"fields": {"empty": (".message.empty", "exists"),
                           "next": (f'a[title="{NEXT_LABEL}"]', "attr:href")}}
     sites = [r for r in SITE_RESELLER]
-    raw = extract_raw(src, {s: profile for s in sites})
-    rows = raw.join(src.select("page_id", "site", "url"), "page_id").where(
-        (_f("empty") == "false") & _f("next").isNotNull())
+    raw = extract_raw(src, {s: profile for s in sites}, keep=["site", "url"])
+    rows = raw.where((_f("empty") == "false") & _f("next").isNotNull())
     rows = rows.select("page_id", "site", "url", _f("next").alias("href"))
     resolved = _resolve(rows, "url", "href").where(F.col("next_url").isNotNull())
     page_no = X.url_parameter("next_url", "p").try_cast("int")
@@ -274,9 +273,7 @@ def explode_cards(pages: DataFrame) -> DataFrame:
 
 def explode_variants(pages: DataFrame) -> DataFrame:
     src = pages.where(F.col("site") == "flaschenpost")
-    raw = extract_raw(src, {"flaschenpost": PROFILES["flaschenpost"]})
-    zips = src.select("page_id", "zipcode")
-    return raw.join(zips, "page_id", "left").select(
+    return extract_raw(src, {"flaschenpost": PROFILES["flaschenpost"]}, keep=["zipcode"]).select(
         "page_id", F.col("item_pos").alias("card_pos"), F.col("sub_pos").alias("variant_pos"), "zipcode",
         _f("name").alias("name"), _f("amount_text").alias("amount_text"), _f("price_text").alias("price_text"))
 
@@ -286,45 +283,28 @@ def split_titles(cards: DataFrame) -> DataFrame:
     return cards.select("page_id", "pos", name.alias("name"), qty.alias("quantity"), unit.alias("unit"))
 
 
-def _page_stamp(pages: DataFrame, site: str) -> DataFrame:
-    """Date, reseller, postcode and url of one site's pages (any kind)."""
-    p = pages.where(F.col("site") == site)
-    zipcode = F.col("zipcode") if SITE_ZIPCODE[site] is None else F.lit(SITE_ZIPCODE[site])
-    return p.select("page_id", F.to_date("fetched_at").alias("date"), F.lit(SITE_RESELLER[site]).alias("reseller"),
-                    zipcode.alias("zipcode"), "url")
-
-
-def offers_flink(pages: DataFrame) -> DataFrame:
-    cards = explode_cards(pages)
-    name, qty, unit = X.title_split(X.repair_encoding("title"))
-    amount, currency = X.split_price_text("price_text")
-    rows = cards.select("page_id", "pos", name.alias("name"), qty.alias("quantity"), unit.alias("unit"),
-                        amount.alias("price"), currency.alias("currency"))
-    return rows.join(_page_stamp(pages, "flink"), "page_id", "left").select(
-        *OFFER_COLUMNS[:7], "date", "reseller", "zipcode", F.lit(None).cast(ABV).alias("alcohol_content"), "url")
+def _rules_flink() -> dict[str, Column]:
+    name, qty, unit = X.title_split(X.repair_encoding(_f("title")))
+    amount, currency = X.split_price_text(_f("price_text"))
+    return {"name": name, "price": amount, "currency": currency, "quantity": qty, "unit": unit,
+            "alcohol_content": F.lit(None).cast(ABV), "_keep": F.lit(True)}
 
 
-def offers_flaschenpost(pages: DataFrame) -> DataFrame:
-    """One offer per variant; a variant without a visible price is out of stock."""
-    v = explode_variants(pages)
+def _rules_flaschenpost() -> dict[str, Column]:
+    """A variant without a visible price is out of stock."""
     pat = r"(?U)(\d+\s*x\s*)?(\d+(?:,\d+)?)(\s*[a-zA-Z]+)"
-    amount_t = F.col("amount_text")
+    amount_t = _f("amount_text")
     matched = amount_t.rlike(pat)
     count = F.coalesce(_first(amount_t, pat, 1), F.lit("1"))
     count_n = F.regexp_extract(count, r"(\d+)", 1).try_cast("decimal(20,6)")
     size = F.replace(F.regexp_extract(amount_t, pat, 2), F.lit(","), F.lit(".")).try_cast("decimal(20,6)")
-    qty = F.when(matched, (count_n * size).try_cast(MONEY)).otherwise(F.lit(0).cast(MONEY))
-    unit = F.when(matched, F.regexp_extract(amount_t, pat, 3)).otherwise(F.lit(""))
-    price, currency = X.split_price_text("price_text")
-    in_stock = F.col("price_text").isNotNull()
-    # Counts the offers of a page in page order, however many variants a card has.
-    pos = F.row_number().over(Window.partitionBy("page_id").orderBy("card_pos", "variant_pos")) - 1
-    rows = v.select("page_id", pos.alias("pos"),
-                    "name", qty.alias("quantity"), unit.alias("unit"),
-                    F.when(in_stock, price).alias("price"),
-                    F.when(in_stock, currency).otherwise(F.lit("")).alias("currency"))
-    return rows.join(_page_stamp(pages, "flaschenpost"), "page_id", "left").select(
-        *OFFER_COLUMNS[:7], "date", "reseller", "zipcode", F.lit(None).cast(ABV).alias("alcohol_content"), "url")
+    price, currency = X.split_price_text(_f("price_text"))
+    in_stock = _f("price_text").isNotNull()
+    return {"name": _f("name"), "price": F.when(in_stock, price),
+            "currency": F.when(in_stock, currency).otherwise(F.lit("")),
+            "quantity": F.when(matched, (count_n * size).try_cast(MONEY)).otherwise(F.lit(0).cast(MONEY)),
+            "unit": F.when(matched, F.regexp_extract(amount_t, pat, 3)).otherwise(F.lit("")),
+            "alcohol_content": F.lit(None).cast(ABV), "_keep": F.lit(True)}
 
 
 # ------------------------------------------------------------------ product-page sites
@@ -376,7 +356,7 @@ def _rules_durstquelle() -> dict[str, Column]:
 
 def _rules_edeka() -> dict[str, Column]:
     title = X.strip_ws(_f("title"))
-    price = _num(_first(_f("page"), r"(\d+,\d+)"))
+    price = _num(_f("price"))
     return {"name": F.coalesce(X.name_prefix(title), title), "price": price, "currency": F.lit("€"),
             "quantity": F.lit(1).cast(MONEY), "unit": F.lit("L"),
             "alcohol_content": _num(_first(_f("abv"), r"\b(\d+\.\d+)%"), ABV), "_keep": price.isNotNull()}
@@ -456,29 +436,35 @@ SITE_RULES: dict[str, Callable[[], dict[str, Column]]] = {
     "banach": _rules_banach, "biertaxi": _rules_biertaxi, "durstquelle": _rules_durstquelle,
     "edeka24": _rules_edeka, "hoffmann": _rules_hoffmann, "kaufland": _rules_kaufland, "netto": _rules_netto,
     "lidl": _rules_lidl, "metro": _rules_metro, "rewe": _rules_rewe,
+    "flink": _rules_flink, "flaschenpost": _rules_flaschenpost,
 }
 
 
-def _product_site_offers(pages: DataFrame, raw: DataFrame, site: str) -> DataFrame:
+def _offer(site: str) -> Column:
     rules = SITE_RULES[site]()
-    rows = raw.select("page_id", F.lit(0).alias("pos"), *[v.alias(k) for k, v in rules.items()])
-    rows = rows.where(F.col("_keep")).drop("_keep")
-    stamp = stamp_offers(pages.where(F.col("site") == site)) if site == "metro" else _page_stamp(pages, site)
-    return rows.join(stamp, "page_id", "inner").select(
-        "page_id", "pos", "name", F.col("quantity").try_cast(MONEY).alias("quantity"), "unit",
-        F.col("price").try_cast(MONEY).alias("price"), "currency", "date", "reseller", "zipcode",
-        F.col("alcohol_content").try_cast(ABV).alias("alcohol_content"), "url")
-
-
-def site_offers(pages: DataFrame, site: str) -> DataFrame:
-    """Offers of one site's stored product pages."""
-    if site == "flink":
-        return offers_flink(pages)
-    if site == "flaschenpost":
-        return offers_flaschenpost(pages)
-    prod = pages.where((F.col("site") == site) & (F.col("kind") == "product"))
-    raw = extract_raw(prod, {site: PROFILES[site]})
-    return _product_site_offers(prod, raw, site)
+    types = {"name": "string", "quantity": MONEY, "unit": "string", "price": MONEY, "currency": "string",
+             "alcohol_content": ABV, "_keep": "boolean"}
+    return F.struct(*[rules[k].try_cast(t).alias(k) for k, t in types.items()])
+
+
+def site_offers(pages: DataFrame, *sites: str) -> DataFrame:
+    """Offers of the stored pages of ``sites``: one scan, one parse per page and no join.
+
+    Listing sites give an offer per card or variant of any page, the others one per product page.
+    """
+    site = F.col("site")
+    cards = [s for s in sites if "items" in PROFILES[s]]
+    src = pages.where(site.isin(*sites) & (site.isin(*cards) | (F.col("kind") == "product"))).withColumn(
+        "date", F.to_date("fetched_at"))
+    raw = extract_raw(src, {s: PROFILES[s] for s in sites}, keep=["site", "date", "zipcode", "url"])
+    fixed = F.coalesce(*[F.when(site == s, F.lit(z)) for s, z in SITE_ZIPCODE.items() if z is not None])
+    zipcode = F.when(site == "metro", _first(_f("store"), r"([0-9]{5})")).when(
+        site.isin(*[s for s, z in SITE_ZIPCODE.items() if z is None]), F.col("zipcode")).otherwise(fixed)
+    reseller = F.coalesce(*[F.when(site == s, F.lit(name)) for s, name in SITE_RESELLER.items()])
+    # Unpacked from an array, an offer's rules run once and not once per column.
+    offer = F.inline(F.array(F.coalesce(*[F.when(site == s, _offer(s)) for s in sites])))
+    rows = raw.select("page_id", "pos", "site", "date", reseller.alias("reseller"), zipcode.alias("zipcode"), "url", offer)
+    return rows.where(F.col("_keep")).select(*OFFER_COLUMNS, "site")
 
 
 def extract_offers(pages: DataFrame, sites: list[str] | None = None) -> DataFrame:
@@ -489,22 +475,7 @@ def extract_offers(pages: DataFrame, sites: list[str] | None = None) -> DataFram
     million offers; a page with more fails the job instead of colliding, and a
     page id too large for the product fails on overflow (ANSI arithmetic).
     """
-    sites = sites or list(SITE_RESELLER)
-    parts = []
-    product_sites = [s for s in sites if s in SITE_RULES]
-    prod = pages.where(F.col("site").isin(*product_sites) & (F.col("kind") == "product"))
-    # One parse of every product page; the per-site rules below all read this checkpoint.
-    raw = materialize(extract_raw(prod, {s: PROFILES[s] for s in product_sites}).join(
-        prod.select("page_id", "site"), "page_id", "inner"))
-    for s in product_sites:
-        one = _product_site_offers(prod.where(F.col("site") == s), raw.where(F.col("site") == s).drop("site"), s)
-        parts.append(one.withColumn("site", F.lit(s)))
-    for s in ("flink", "flaschenpost"):
-        if s in sites:
-            parts.append(site_offers(pages, s).withColumn("site", F.lit(s)))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    out = site_offers(pages, *(sites or SITE_RESELLER))
     seq = F.when(F.col("pos") < 1_000_000, F.col("page_id") * 1_000_000 + F.col("pos")).otherwise(
         F.raise_error(F.lit("a stored page yields a million offers or more; seq would collide")))
     return out.withColumn("seq", seq.cast("long"))
@@ -524,9 +495,9 @@ def clean_names(pages: DataFrame) -> DataFrame:
              "banach": ("h1.product--title", "text"), "edeka24": ("h1", "own"), "netto": ("h1", "own"),
              "biertaxi": ("div[class*=article-wrapper] > h1", "own")}
     prod = pages.where(F.col("kind") == "product")
-    raw = extract_raw(prod, {s: {"fields": {"title": sel}} for s, sel in sites.items()})
+    raw = extract_raw(prod, {s: {"fields": {"title": sel}} for s, sel in sites.items()}, keep=["site"])
     t = X.strip_ws(_f("title"))
-    return raw.join(prod.select("page_id", "site"), "page_id").select(
+    return raw.select(
         "page_id", "site", t.alias("title"), X.name_prefix(t).alias("prefix_name"),
         X.name_cut(t).alias("cut_name"), X.name_keg(t).alias("keg_name"))
 
@@ -543,3 +514,21 @@ def labelled_values(pages: DataFrame) -> DataFrame:
     prod = pages.where(F.col("kind") == "product")
     blocks = text_blocks(prod, {site: rule.selector for site, rule in LABEL_RULES.items()})
     return lookup_labelled(blocks, LABEL_RULES)
+
+
+def page_attributes(pages: DataFrame) -> DataFrame:
+    """The attribute list of the product pages of the two shops that show one, as a label-to-value map.
+
+    The first label belongs to the first value, and so on; what is left over on either side is dropped.
+    Of a repeated label the last pair wins. The map is NULL for pages without markup.
+    """
+    box = "div.product-info-attribute-container"
+    profile = {"fields": {"labels": (f"{box} div.type", "written"),
+                          "values": (f"{box} div.product-attribute-value span", "written")}}
+    prod = pages.where(F.col("site").isin("banach", "hoffmann") & (F.col("kind") == "product")).select("page_id", "site", "html")
+    has_html = F.coalesce(F.col("html") != "", F.lit(False))
+    raw = extract_raw(prod.where(has_html), {"banach": profile, "hoffmann": profile})
+    labels, values = (F.coalesce(F.split(F.nullif(_f(k), F.lit("")), SEP), F.array().cast("array<string>")) for k in ("labels", "values"))
+    pairs = F.arrays_zip(labels.alias("label"), values.alias("value"))
+    found = raw.select("page_id", pairs.alias("attrs")).select("page_id", attribute_map_expr("attrs").alias("attributes"))
+    return found.unionByName(prod.where(~has_html).select("page_id", F.lit(None).cast("map<string,string>").alias("attributes")))

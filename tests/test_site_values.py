@@ -81,3 +81,17 @@ def test_url_parts_and_long_numbers(spark):
     assert text.select(*X.title_split("t")).count() == 3
     lines = spark.createDataFrame([("12\n",), ("12",)], "t string")
     assert [r[0] is None for r in lines.select(X.plain_decimal("t")).collect()] == [True, False]
+
+
+def test_attribute_lists(spark):
+    pair = lambda label, value: f'<div class="type">{label}</div><div class="product-attribute-value"><span>{value}</span></div>'
+    box = lambda inner: f'<div class="type">Marke</div><div class="product-info-attribute-container">{inner}</div>'
+    html = [box(pair("Marke", "Tal&amp;Bräu") + pair("Pfand&nbsp;", " 3,10 € ") + pair("Marke", "Neu")),
+            box(pair("", "Glas") + pair("Gebinde", "Dose")), box(pair(" ", "Glas") + pair("Gebinde", "Dose")), box(""), "", None]
+    got = [r["attributes"] for r in C.page_attributes(pages(spark, "hoffmann", *html)).orderBy("page_id").collect()]
+    assert got == [{"Marke": "Neu", "Pfand": "3,10 €"}, {"Gebinde": "Glas"}, {"Gebinde": "Dose"}, {}, None, None]
+
+
+def test_offers_of_all_sites_come_from_one_scan_without_joins(spark):
+    plan = C.extract_offers(pages(spark, "netto", NETTO))._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and "Exchange" not in plan and plan.count("MapInPandas") == 1
