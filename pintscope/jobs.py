@@ -373,7 +373,7 @@ def extract_offers(spark: SparkSession, location: str) -> DataFrame:
 
 def _site_job(site: str):
     def run(spark: SparkSession, location: str) -> DataFrame:
-        return C.site_offers(_pages(spark, location), site)
+        return C.site_offers(_pages(spark, location), site).drop("site")
     run.__name__ = f"offers_{site}"
     run.__doc__ = f"Offers of the {C.SITE_RESELLER[site]} site from its stored pages."
     return run
@@ -412,6 +412,11 @@ def extract_fields(spark: SparkSession, location: str) -> DataFrame:
     return C.page_fields(_pages(spark, location))
 
 
+def page_attributes(spark: SparkSession, location: str) -> DataFrame:
+    """Brand, container, deposit and the like from the attribute lists of stored product pages."""
+    return C.page_attributes(_pages(spark, location))
+
+
 def lookup_labelled(spark: SparkSession, location: str) -> DataFrame:
     """Alcohol-content text found by its label on the product pages of the labelled sites."""
     return C.labelled_values(_pages(spark, location))
@@ -419,12 +424,13 @@ def lookup_labelled(spark: SparkSession, location: str) -> DataFrame:
 
 # ------------------------------------------------------------- alternative and incremental loads
 
-def load_snowflake(spark: SparkSession, location: str) -> DataFrame:
+def load_snowflake(spark: SparkSession, location: str, previous: str | None = None) -> DataFrame:
     """Every offer record loaded into the snowflake tables; returns the price facts read back.
 
     The load time is taken once on the driver when the job starts and stamped
     on every fact row. All eight tables are written under a fresh folder in the
-    shared checkpoint location.
+    shared checkpoint location. ``previous`` is the folder of an earlier load
+    whose dimensions this one updates and adds to.
     """
     import datetime as dt
 
@@ -432,23 +438,25 @@ def load_snowflake(spark: SparkSession, location: str) -> DataFrame:
 
     out = new_work_dir(spark, "load_snowflake")
     loaded_at = dt.datetime.now(dt.timezone.utc).replace(microsecond=0, tzinfo=None)
-    result = S.load_snowflake(_offer_rows(spark, location), loaded_at, stage=materialize)
+    existing = {name: spark.read.parquet(f"{previous}/{name}") for name in S.DIMENSIONS} if previous else None
+    result = S.load_snowflake(_offer_rows(spark, location), loaded_at, stage=materialize, existing=existing)
     for name, df in result.tables().items():
         df.write.mode("overwrite").parquet(f"{out}/{name}")
     return spark.read.parquet(f"{out}/beer_data")
 
 
-def ingest_incremental(spark: SparkSession, location: str) -> DataFrame:
+def ingest_incremental(spark: SparkSession, location: str, work: str | None = None) -> DataFrame:
     """The offer records read as a file stream and loaded batch by batch into a copy of the catalogue.
 
     Runs until the files present are loaded, then returns the per-offer ids
-    from the written tables. Rerunning with the same checkpoint folder loads
-    only files that arrived since.
+    from the written tables. ``work`` is the folder of the load, in shared storage:
+    a run with the folder of an earlier one goes on where that stopped and loads
+    only files that arrived since. Without it the load starts in a fresh folder.
     """
     from pintscope.streaming import ingest as I
     from pintscope.sources.tables import table_pattern
 
-    work = new_work_dir(spark, "ingest_incremental")
+    work = work or new_work_dir(spark, "ingest_incremental")
     query = I.start_ingest(spark, table_pattern(location, "offer_rows"), read_catalog(spark, location),
                            f"{work}/catalog", f"{work}/checkpoint")
     query.awaitTermination()

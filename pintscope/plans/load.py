@@ -11,7 +11,7 @@ leaves its beer, format and reseller behind.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -36,11 +36,12 @@ def _date_value(c: Column) -> Column:
     return F.try_to_date(F.nullif(head, F.lit("")), "yyyy-MM-dd")
 
 
-def validate_offers(offers: DataFrame) -> DataFrame:
+def validate_offers(offers: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Coerce text offers to the catalogue types; mark the first failing table and why.
 
     Input: ``seq`` and the ten text fields. Output: typed fields (NULL where
-    coercion failed), ``reject_stage`` and ``reject_reason``.
+    coercion failed), ``reject_stage`` and ``reject_reason``, then the columns
+    named in ``keep`` as they are.
     """
     typed: dict[str, Column] = {}
     problems: dict[str, Column] = {}
@@ -75,7 +76,7 @@ def validate_offers(offers: DataFrame) -> DataFrame:
     return offers.select(
         F.col("seq").cast("long").alias("seq"),
         *[typed[f].alias(f) for f in schemas.OFFER_FIELDS],
-        reject_stage.alias("reject_stage"), reject_reason.alias("reject_reason"),
+        reject_stage.alias("reject_stage"), reject_reason.alias("reject_reason"), *keep,
     )
 
 
@@ -133,14 +134,18 @@ def lookup(table: DataFrame, keys: list[str], id_col: str, as_keys: list[str] |
         *[F.col(k).alias(a) for k, a in zip(keys, as_keys)], id_col)
 
 
-def new_beers(existing: DataFrame, typed: DataFrame) -> DataFrame:
-    """One row per offer name that no existing beer has; the name's earliest offer gives the ABV, even NULL."""
+def first_offers(existing: DataFrame, typed: DataFrame) -> DataFrame:
+    """One row per offer name that no existing beer has, with the number and the ABV (even NULL) of its earliest offer."""
     offers = typed.where(reaches("beer") & F.col("name").isNotNull())
     firsts = offers.groupBy("name").agg(
         F.min("seq").alias("first_seq"),
-        F.min_by(F.col("alcohol_content"), F.col("seq")).alias("alcohol_percentage"))
-    new = firsts.join(existing.select("name").distinct(), "name", "left_anti")
-    new = assign_ids(new, existing, "beer_id")
+        F.min_by(F.col("alcohol_content"), F.col("seq")).cast(schemas.ABV).alias("alcohol_percentage"))
+    return firsts.join(existing.select("name").distinct(), "name", "left_anti")
+
+
+def new_beers(existing: DataFrame, typed: DataFrame) -> DataFrame:
+    """One row per offer name that no existing beer has; the name's earliest offer gives the ABV, even NULL."""
+    new = assign_ids(first_offers(existing, typed), existing, "beer_id")
     return new.select("beer_id", "name", F.col("alcohol_percentage").cast(schemas.ABV))
 
 

@@ -7,13 +7,14 @@ the key's first offer, and the attributes of its latest offer win, NULL
 included. Offers with a NULL key add no dimension row and carry a NULL id.
 
 Every valid offer then appends one fact row with the ids of its dimensions and
-the load time the caller supplies (never the clock inside a task), so a rerun
+the load time that the caller supplies (never the clock inside a task), so a rerun
 of the same batch writes the same rows.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -32,10 +33,15 @@ BRAND_LABEL = "Marke"
 MATERIAL_LABEL = "Gebinde"
 DEPOSIT_LABEL = "Pfand"
 
+DIMENSIONS = ["currencies", "units", "suppliers", "brands", "materials", "deposit_types", "beers"]
 
-def upsert_dimension(rows: DataFrame, key: str, id_col: str, attrs: dict[str, Column] | None = None) -> DataFrame:
+
+def upsert_dimension(rows: DataFrame, key: str, id_col: str, attrs: dict[str, Column] | None = None,
+                     existing: DataFrame | None = None) -> DataFrame:
     """One row per non-NULL key: id in order of the key's first offer, the latest offer's attributes.
 
+    Keys of ``existing`` keep their ids, and their attributes too if no offer has the key; new ids follow.
+
     ``max_by`` over ``seq`` is an ordinary partial aggregate, so each key's
     winner is found map-side before the shuffle on the key.
     """
@@ -44,8 +50,15 @@ def upsert_dimension(rows: DataFrame, key: str, id_col: str, attrs: dict[str, Co
     if attrs:
         aggs.append(F.max_by(F.struct(*[c.alias(n) for n, c in attrs.items()]), F.col("seq")).alias("_w"))
     keyed = rows.where(F.col(key).isNotNull()).groupBy(key).agg(*aggs)
-    keyed = L.assign_ids(keyed, None, id_col)
-    return keyed.select(id_col, key, *[F.col(f"_w.{n}").alias(n) for n in attrs])
+    latest = [F.col(f"_w.{n}").alias(n) for n in attrs]
+    if existing is None:
+        return L.assign_ids(keyed, None, id_col).select(id_col, key, *latest)
+    merged = existing.select(id_col, key, *attrs).join(keyed, key, "full_outer")
+    seen = F.col("first_seq").isNotNull()
+    kept = merged.where(F.col(id_col).isNotNull()).select(
+        id_col, key, *[F.when(seen, F.col(f"_w.{n}")).otherwise(F.col(n)).alias(n) for n in attrs])
+    added = L.assign_ids(merged.where(F.col(id_col).isNull()).drop(id_col, *attrs), existing, id_col)
+    return kept.unionByName(added.select(id_col, key, *latest))
 
 
 @dataclass
@@ -67,16 +80,17 @@ def _lookup(facts: DataFrame, dim: DataFrame, key: str, id_col: str) -> DataFram
     return facts.join(dim.select(key, id_col), key, "left")
 
 
-def load_snowflake(offers: DataFrame, loaded_at: dt.datetime, stage=None) -> SnowflakeResult:
+def load_snowflake(offers: DataFrame, loaded_at: dt.datetime, stage=None,
+                   existing: Mapping[str, DataFrame] | None = None) -> SnowflakeResult:
     """Load text offer records (with their page attributes) into the snowflake tables.
 
     ``stage`` (for example a checkpoint) is applied to the prepared offers,
-    which all seven dimensions and the fact read.
+    which all seven dimensions and the fact read. ``existing`` holds the seven
+    dimensions of an earlier load; the result then has their rows too, updated.
     """
+    existing = existing or {}
     stage = stage or (lambda df: df)
-    attributes = attribute_map_expr("attrs")
-    typed = L.validate_offers(offers).join(
-        offers.select("seq", attributes.alias("_attrs")), "seq", "left")
+    typed = L.validate_offers(offers.withColumn("_attrs", attribute_map_expr("attrs")), keep=["_attrs"])
     rows = stage(typed.select(
         "seq", "name", "quantity", "price", "alcohol_content", "reject_stage",
         text.blank_to_null(F.col("currency")).alias("currency_code"),
@@ -88,15 +102,18 @@ def load_snowflake(offers: DataFrame, loaded_at: dt.datetime, stage=None) -> Sno
 
     names = F.create_map(*[F.lit(x) for kv in CURRENCY_NAMES.items() for x in kv])
     currencies = upsert_dimension(rows, "currency_code", "currency_id",
-                                  {"currency_name": F.try_element_at(names, F.col("currency_code"))})
-    units = upsert_dimension(rows, "unit_name", "unit_id")
-    suppliers = upsert_dimension(rows, "supplier_name", "supplier_id", {"postal_code": F.col("postal_code")})
-    brands = upsert_dimension(rows, "brand_name", "brand_id")
-    materials = upsert_dimension(rows, "material_name", "material_id")
-    deposit_types = upsert_dimension(rows, "deposit_type_name", "deposit_type_id")
+                                  {"currency_name": F.try_element_at(names, F.col("currency_code"))}, existing.get("currencies"))
+    units = upsert_dimension(rows, "unit_name", "unit_id", existing=existing.get("units"))
+    suppliers = upsert_dimension(rows, "supplier_name", "supplier_id", {"postal_code": F.col("postal_code")},
+                                 existing.get("suppliers"))
+    brands = upsert_dimension(rows, "brand_name", "brand_id", existing=existing.get("brands"))
+    materials = upsert_dimension(rows, "material_name", "material_id", existing=existing.get("materials"))
+    deposit_types = upsert_dimension(rows, "deposit_type_name", "deposit_type_id",
+                                     existing=existing.get("deposit_types"))
+    known = _lookup(existing["beers"], brands, "brand_id", "brand_name") if existing else None
     beer_attrs = upsert_dimension(rows, "name", "beer_id", {
         "brand_name": F.col("brand_name"), "description": F.lit(None).cast("string"),
-        "alcohol_content": F.col("alcohol_content")})
+        "alcohol_content": F.col("alcohol_content")}, known)
     beers = _lookup(beer_attrs, brands, "brand_name", "brand_id").select(
         "beer_id", "name", "brand_id", "description", F.col("alcohol_content").cast(schemas.ABV))
 

@@ -12,6 +12,10 @@ output of batch ``b`` lives in ``batch_id=b`` partitions written with dynamic
 partition overwrite, and "earlier batches" means ``batch_id < b``, so a replay
 replaces its own partial output instead of adding to it. Prices are further
 partitioned by date: a late record lands in its own day's folder.
+
+A beer's alcohol content is that of its earliest offer, which may arrive in a
+later batch than the beer. So each batch also writes what its own earliest offer
+of every new name says, and reading the beers takes the earliest of all batches.
 """
 
 from __future__ import annotations
@@ -29,6 +33,8 @@ from pintscope.session import materialize
 DIMENSIONS = {"beers": "beer_id", "formats": "format_id", "resellers": "reseller_id", "prices": "price_id"}
 IDS_SCHEMA = T.StructType([T.StructField(c, T.LongType()) for c in
                            ("seq", "beer_id", "format_id", "reseller_id", "price_id")])
+FIRSTS_SCHEMA = T.StructType([T.StructField("name", T.StringType()), T.StructField("first_seq", T.LongType()),
+                              T.StructField("alcohol_percentage", schemas.ABV)])
 
 
 def _written(spark: SparkSession, out: str, name: str, schema: T.StructType, before: int) -> DataFrame:
@@ -61,18 +67,19 @@ def load_batch(spark: SparkSession, base: Mapping[str, DataFrame], offers: DataF
     # tables (prices above all) are never compared against or rewritten.
     for name in DIMENSIONS:
         _write(result.added[name], f"{out}/{name}", batch_id, ("date",) if name == "prices" else ())
+    _write(L.first_offers(base["beers"], L.validate_offers(offers)), f"{out}/first_offers", batch_id)
     _write(result.ids, f"{out}/offer_ids", batch_id)
     _write(result.rejects, f"{out}/rejects", batch_id)
 
 
 def start_ingest(spark: SparkSession, source: str, base: Mapping[str, DataFrame], out: str, checkpoint: str,
-                 files_per_batch: int = 1, available_now: bool = True):
+                 bytes_per_batch: int = 1 << 30, available_now: bool = True):
     """Start loading the offer files under ``source`` (a folder or glob); returns the streaming query.
 
-    ``available_now`` processes what is there in batches of ``files_per_batch``
-    files and stops; otherwise the query keeps watching for new files.
+    ``available_now`` processes what is there in batches of about
+    ``bytes_per_batch`` (one file at least) and stops; otherwise the query keeps watching for new files.
     """
-    stream = (spark.readStream.schema(schemas.OFFER_ROWS).option("maxFilesPerTrigger", files_per_batch)
+    stream = (spark.readStream.schema(schemas.OFFER_ROWS).option("maxBytesPerTrigger", bytes_per_batch)
               .parquet(source))
 
     def run(batch: DataFrame, batch_id: int) -> None:
@@ -85,7 +92,13 @@ def start_ingest(spark: SparkSession, source: str, base: Mapping[str, DataFrame]
 
 def read_loaded(spark: SparkSession, out: str, name: str) -> DataFrame:
     """A table written by the incremental load, all batches."""
-    schema = IDS_SCHEMA if name == "offer_ids" else schemas.CATALOG[name]
+    own = {"offer_ids": IDS_SCHEMA, "first_offers": FIRSTS_SCHEMA}
+    schema = own[name] if name in own else schemas.CATALOG[name]
     full = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
     path = f"{out}/{name}"
-    return spark.read.schema(full).option("basePath", path).parquet(path).drop("batch_id")
+    rows = spark.read.schema(full).option("basePath", path).parquet(path).drop("batch_id")
+    if name != "beers":
+        return rows
+    firsts = read_loaded(spark, out, "first_offers").groupBy("name").agg(
+        F.min_by("alcohol_percentage", "first_seq").alias("alcohol_percentage"))
+    return rows.drop("alcohol_percentage").join(firsts, "name", "left").select(*schema.names)

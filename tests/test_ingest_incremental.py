@@ -81,3 +81,18 @@ def test_prices_land_in_date_partitions(spark, data_root):
     want = {str(r["date"]) if r["date"] is not None else "__HIVE_DEFAULT_PARTITION__"
             for r in loaded.select("date").distinct().collect()}
     assert days == want
+
+
+def test_batches_in_reverse_order_give_the_same_catalogue(spark, data_root):
+    location = os.path.join(data_root, "sf0.001")
+    # Made up for the test: a new beer whose later offer, with another alcohol content, arrives first.
+    first, *_ = read_table(spark, location, "offer_rows").where("name IS NOT NULL AND price IS NOT NULL").orderBy("seq").limit(1).collect()
+    row = lambda seq, abv: first.asDict() | {"seq": seq, "name": "Talbräu Neuheit", "alcohol_content": abv}
+    offers = spark.createDataFrame([row(1, "4.8"), row(100, "5.2"), row(200, None)], read_table(spark, location, "offer_rows").schema)
+    base = read_catalog(spark, location)
+    work = tempfile.mkdtemp(prefix="ingest-test-")
+    for seq in (200, 100, 1):
+        offers.where(F.col("seq") == seq).coalesce(1).write.parquet(f"{work}/incoming/part={seq}")
+        I.start_ingest(spark, f"{work}/incoming/*", base, f"{work}/catalog", f"{work}/checkpoint").awaitTermination()
+    beers = I.read_loaded(spark, f"{work}/catalog", "beers").collect()
+    assert [(r["name"], float(r["alcohol_percentage"])) for r in beers] == [("Talbräu Neuheit", 4.8)]

@@ -93,3 +93,18 @@ def test_facts_for_valid_offers_with_the_supplied_time(spark):
     assert beers[facts[3]["beer_id"]] == "Neu Hell" and units[facts[3]["unit_id"]] == "L"
     assert facts[5]["unit_id"] is None and facts[5]["currency_id"] is None and facts[5]["deposit_type_id"] is None
     assert facts[2]["price"] == Decimal("1.19") and facts[2]["quantity"] == Decimal("0.50")
+
+
+def test_a_second_load_keeps_ids_and_updates_attributes(spark):
+    offers = _offers(spark)
+    first = S.load_snowflake(offers.where("seq <= 2"), LOADED_AT).tables()
+    second = S.load_snowflake(offers.where("seq > 2"), LOADED_AT, existing=first).tables()
+    whole = S.load_snowflake(offers, LOADED_AT).tables()
+    for name in S.DIMENSIONS:
+        id_col, key = whole[name].columns[:2]
+        old, new, want = ({r[key]: r for r in t[name].collect()} for t in (first, second, whole))
+        assert {k: new[k][id_col] for k in old} == {k: r[id_col] for k, r in old.items()}, name
+        assert len({r[id_col] for r in new.values()}) == len(new)
+        plain = lambda rows: {k: [v for c, v in r.asDict().items() if not c.endswith("_id")] for k, r in rows.items()}
+        assert plain(new) == plain(want), name
+    assert second["beer_data"].where("beer_id IS NULL").count() == 0
