@@ -366,7 +366,8 @@ def _rules_hoffmann() -> dict[str, Column]:
     amount, currency = X.split_price_text(_f("price"))
     pack = _first(_f("pack"), r"(\d+\w\d+\.\d+)")
     parts = F.split(pack, "x")
-    qty = (F.get(parts, 0).try_cast("decimal(20,6)") * F.try_element_at(parts, F.lit(-1)).try_cast("decimal(20,6)")).try_cast(MONEY)
+    # A size without a count, such as "500.0 ml", is no pack.
+    qty = (F.get(parts, 0).try_cast("decimal(20,6)") * F.get(parts, 1).try_cast("decimal(20,6)")).try_cast(MONEY)
     name = X.name_prefix(X.strip_ws(_f("title")))
     return {"name": name, "price": amount, "currency": currency, "quantity": qty,
             "unit": F.when(pack.isNotNull(), F.substring(X.strip_ws(_f("pack")), -1, 1)),

@@ -10,7 +10,7 @@ from pintscope import jobs
 from pintscope.plans import analysis_sql, crawl_sql, load_sql, offers_sql
 from pintscope.sources import sinks_sql
 
-from conftest import assert_same_rows, spark_rows, sql_rows
+from frames import assert_same_rows, spark_rows, sql_rows
 
 CASES = {
     "wide_offers": (jobs.wide_offers, analysis_sql.WIDE_OFFERS_SQL),

@@ -11,7 +11,7 @@ from pintscope.plans.offers import attribute_map_expr
 from pintscope.sources import sinks as W
 from pintscope.sources.tables import read_catalog, read_table
 
-from conftest import assert_same_rows, spark_rows
+from frames import assert_same_rows, spark_rows
 
 
 def _offers(spark, data_root):
