@@ -49,6 +49,15 @@ def _betacf(a: float, b: float, x: float) -> float:
     return h
 
 
+def chi_square_sf(x: float, df: int) -> float:
+    """Upper tail of the chi-square distribution with a whole number of degrees of freedom."""
+    half = max(x, 0.0) / 2
+    if half == 0:
+        return 1.0
+    tail, start = (math.exp(-half), 2) if df % 2 == 0 else (math.erfc(math.sqrt(half)), 1)
+    return min(1.0, tail + sum(math.exp(d / 2 * math.log(half) - half - math.lgamma(d / 2 + 1)) for d in range(start, df, 2)))
+
+
 def betainc_reg(a: float, b: float, x: float) -> float:
     """Regularized incomplete beta I_x(a, b)."""
     if x <= 0.0:

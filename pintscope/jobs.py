@@ -7,12 +7,16 @@ what they read back).
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pintscope.plans import analysis as A
 from pintscope.plans import crawl as C
 from pintscope.plans import load as L
 from pintscope.plans import offers as O
+from pintscope.plans import prices as P
+from pintscope.plans import products as B
 from pintscope.session import materialize, new_work_dir
 from pintscope.sources import exports as E
 from pintscope.sources import sinks as W
@@ -141,6 +145,50 @@ def reseller_price_comparison(spark: SparkSession, location: str) -> DataFrame:
     ).orderBy("group1", "group2")
 
 
+def rank_test(spark: SparkSession, location: str) -> DataFrame:
+    """Kruskal-Wallis test of price per litre across the resellers of the clean snapshot."""
+    return A.rank_test(_clean(spark, location))
+
+
+# ------------------------------------------------------------- prices and products
+
+def price_history(spark: SparkSession, location: str) -> DataFrame:
+    """Periods of equal price per offer, so that every price change shows once."""
+    return P.price_history(read_table(spark, location, "prices"))
+
+
+def last_known_prices(spark: SparkSession, location: str, day: dt.date = dt.date(2024, 9, 21), max_age: int = 7) -> DataFrame:
+    """The price list of one day; shops not crawled that day keep their last price for ``max_age`` days."""
+    return P.last_known_prices(read_catalog(spark, location), day, max_age)
+
+
+def regional_prices(spark: SparkSession, location: str) -> DataFrame:
+    """Prices of one reseller for the same beer and pack on the same day in different postcodes."""
+    return P.regional_prices(read_table(spark, location, "prices"), read_table(spark, location, "resellers"))
+
+
+def cheapest_offers(spark: SparkSession, location: str) -> DataFrame:
+    """The cheapest reseller of every beer on the best-covered day, and what the next one asks."""
+    return P.cheapest_offers(A.snapshot(_deduped(spark, location)))
+
+
+def match_brands(spark: SparkSession, location: str) -> DataFrame:
+    """The brand that each beer's name begins with."""
+    return B.match_brands(read_table(spark, location, "beers"), read_table(spark, location, "beerbrands"))
+
+
+def link_products(spark: SparkSession, location: str) -> DataFrame:
+    """Beers that shops spell differently under one product id."""
+    return B.link_products(read_table(spark, location, "beers"))
+
+
+def consolidate_catalog(spark: SparkSession, location: str) -> DataFrame:
+    """Merges beers, formats and resellers that are stored twice; writes all four tables and returns the prices."""
+    out = new_work_dir(spark, "consolidate_catalog")
+    W.write_catalog(B.consolidate_catalog(read_catalog(spark, location)), out)
+    return W.read_written_table(spark, out, "prices")
+
+
 def read_catalog_job(spark: SparkSession, location: str) -> DataFrame:
     """Row and column counts of the six catalogue tables read with their declared schemas."""
     from pyspark.sql import functions as F
@@ -432,8 +480,6 @@ def load_snowflake(spark: SparkSession, location: str, previous: str | None = No
     shared checkpoint location. ``previous`` is the folder of an earlier load
     whose dimensions this one updates and adds to.
     """
-    import datetime as dt
-
     from pintscope.plans import snowflake as S
 
     out = new_work_dir(spark, "load_snowflake")
@@ -461,3 +507,17 @@ def ingest_incremental(spark: SparkSession, location: str, work: str | None = No
                            f"{work}/catalog", f"{work}/checkpoint")
     query.awaitTermination()
     return I.read_loaded(spark, f"{work}/catalog", "offer_ids")
+
+
+def changed_pages(spark: SparkSession, location: str, work: str | None = None) -> DataFrame:
+    """The stored pages read as a file stream; returns those whose offers are new or changed.
+
+    ``work`` is the folder of the intake, in shared storage: a run with the folder of an earlier one takes in
+    only files that arrived since. Without it the intake starts in a fresh folder.
+    """
+    from pintscope.sources.tables import table_pattern
+    from pintscope.streaming import pages as I
+
+    work = work or new_work_dir(spark, "changed_pages")
+    I.start_page_intake(spark, table_pattern(location, "shop_pages"), f"{work}/pages", f"{work}/checkpoint").awaitTermination()
+    return I.read_changed_pages(spark, f"{work}/pages")

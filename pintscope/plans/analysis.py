@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pintscope.functions.distributions import chi_square_sf
 from pintscope.operators.quantiles import approx_quantiles, exact_quantiles
-from pintscope.session import ship_package
+from pintscope.operators.ranks import with_total_before
+from pintscope.session import materialize, ship_package
 
 WIDE_COLUMNS = [
     "price_id", "beer_id", "name", "alcohol_percentage", "price", "currency", "date", "url",
@@ -364,3 +366,29 @@ def simultaneous_intervals(rows: DataFrame, group: str = "reseller_name", value:
     return out.where(F.col("_k") >= 2).select(
         group, "mean", "halfwidth", (F.col("mean") - F.col("halfwidth")).alias("lower"),
         (F.col("mean") + F.col("halfwidth")).alias("upper")).orderBy(group)
+
+
+def rank_test(rows: DataFrame, group: str = "reseller_name", value: str = "ppl", alpha: float = 0.05) -> DataFrame:
+    """Kruskal-Wallis test: does any group tend to higher values, whatever their distribution?
+
+    Equal values are counted before they are ranked and share their mean rank. One row per group with its
+    size and mean rank; the test's numbers are the same in all rows, and NULL for a single group or when
+    all values are equal.
+    """
+    counted = materialize(rows.where(F.col(value).isNotNull()).groupBy(group, value).agg(F.count("*").alias("_n")))
+    ranked = with_total_before(counted.groupBy(value).agg(F.sum("_n").alias("_ties")), [value], "_ties", "_before")
+    ranked = materialize(ranked)
+    # Twice the rank, which is a whole number, so the sums are exact.
+    twice = F.col("_n").cast("decimal(19,0)") * (2 * F.col("_before") + F.col("_ties") + 1)
+    groups = materialize(counted.join(ranked, value).groupBy(group).agg(F.sum("_n").alias("n"), (F.sum(twice).cast("double") / 2).alias("_ranks")))
+    k, n, squares = groups.agg(F.count("*"), F.sum("n"), F.sum(F.col("_ranks") * F.col("_ranks") / F.col("n"))).first()
+    ties = F.col("_ties").cast("double")
+    ties = ranked.agg(F.sum(ties * ties * ties - ties)).first()[0]
+    h_stat = p_value = None
+    if k >= 2 and ties < float(n) ** 3 - n:
+        h_stat = (12 / (n * (n + 1)) * squares - 3 * (n + 1)) / (1 - ties / (float(n) ** 3 - n))
+        p_value = chi_square_sf(h_stat, k - 1)
+    return groups.select(
+        group, "n", (F.col("_ranks") / F.col("n")).alias("mean_rank"), F.lit(h_stat).cast("double").alias("h_stat"),
+        F.lit(k - 1).cast("long").alias("df"), F.lit(p_value).cast("double").alias("p_value"),
+        F.lit(None if p_value is None else p_value < alpha).cast("boolean").alias("significant")).orderBy(group)

@@ -37,7 +37,7 @@ FIRSTS_SCHEMA = T.StructType([T.StructField("name", T.StringType()), T.StructFie
                               T.StructField("alcohol_percentage", schemas.ABV)])
 
 
-def _written(spark: SparkSession, out: str, name: str, schema: T.StructType, before: int) -> DataFrame:
+def written_before(spark: SparkSession, out: str, name: str, schema: T.StructType, before: int) -> DataFrame:
     """Rows of table ``name`` written by batches before ``before`` (empty when none yet)."""
     full = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
     path = f"{out}/{name}"
@@ -50,7 +50,7 @@ def _written(spark: SparkSession, out: str, name: str, schema: T.StructType, bef
     return df.where(F.col("batch_id") < before).drop("batch_id")
 
 
-def _write(df: DataFrame, path: str, batch_id: int, by: tuple[str, ...] = ()) -> None:
+def write_batch(df: DataFrame, path: str, batch_id: int, by: tuple[str, ...] = ()) -> None:
     (df.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id", *by).parquet(path))
 
@@ -61,15 +61,15 @@ def load_batch(spark: SparkSession, base: Mapping[str, DataFrame], offers: DataF
     for name in DIMENSIONS:
         schema = schemas.CATALOG[name]
         cols = [f.name for f in schema.fields]
-        current[name] = base[name].select(*cols).unionByName(_written(spark, out, name, schema, batch_id))
+        current[name] = base[name].select(*cols).unionByName(written_before(spark, out, name, schema, batch_id))
     result = L.load_offers(current, offers, stage=materialize)
     # Only this batch's own rows are written: the load returns them, so the existing
     # tables (prices above all) are never compared against or rewritten.
     for name in DIMENSIONS:
-        _write(result.added[name], f"{out}/{name}", batch_id, ("date",) if name == "prices" else ())
-    _write(L.first_offers(base["beers"], L.validate_offers(offers)), f"{out}/first_offers", batch_id)
-    _write(result.ids, f"{out}/offer_ids", batch_id)
-    _write(result.rejects, f"{out}/rejects", batch_id)
+        write_batch(result.added[name], f"{out}/{name}", batch_id, ("date",) if name == "prices" else ())
+    write_batch(L.first_offers(base["beers"], L.validate_offers(offers)), f"{out}/first_offers", batch_id)
+    write_batch(result.ids, f"{out}/offer_ids", batch_id)
+    write_batch(result.rejects, f"{out}/rejects", batch_id)
 
 
 def start_ingest(spark: SparkSession, source: str, base: Mapping[str, DataFrame], out: str, checkpoint: str,

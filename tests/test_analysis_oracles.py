@@ -7,7 +7,7 @@ import os
 import pytest
 
 from pintscope import jobs
-from pintscope.plans import analysis_sql, crawl_sql, load_sql, offers_sql
+from pintscope.plans import analysis_sql, crawl_sql, load_sql, offers_sql, prices_sql, products_sql
 from pintscope.sources import sinks_sql
 
 from frames import assert_same_rows, spark_rows, sql_rows
@@ -28,6 +28,12 @@ CASES = {
     "mean_pivot": (jobs.mean_pivot, analysis_sql.MEAN_PIVOT_SQL),
     "box_stats": (jobs.box_stats, analysis_sql.BOX_STATS_SQL),
     "density": (jobs.density, analysis_sql.DENSITY_SQL),
+    "price_history": (jobs.price_history, prices_sql.PRICE_HISTORY_SQL),
+    "last_known_prices": (jobs.last_known_prices, prices_sql.LAST_KNOWN_PRICES_SQL),
+    "regional_prices": (jobs.regional_prices, prices_sql.REGIONAL_PRICES_SQL),
+    "cheapest_offers": (jobs.cheapest_offers, prices_sql.CHEAPEST_OFFERS_SQL),
+    "match_brands": (jobs.match_brands, products_sql.MATCH_BRANDS_SQL),
+    "consolidate_catalog": (jobs.consolidate_catalog, products_sql.CONSOLIDATE_CATALOG_SQL),
     "check_integrity": (jobs.check_integrity, load_sql.CHECK_INTEGRITY_SQL),
     "validate_offers": (jobs.validate_offers, load_sql.VALIDATE_OFFERS_SQL),
     "upsert_beers": (jobs.upsert_beers, load_sql.UPSERT_BEERS_SQL),
