@@ -8,11 +8,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pintscope.llm.bpe import encode_and_decode_documents
+from pintscope.llm.centroids import cluster_vectors
 from pintscope.llm.common import table
 from pintscope.llm.embedding_dedup import link_embeddings
+from pintscope.llm.importance import resample
 from pintscope.llm.line_dedup import drop_repeated_lines
 from pintscope.llm.mixture import allocate
 from pintscope.llm.neighbours import nearest_neighbours
+from pintscope.llm.page_text import extract_text
 from pintscope.llm.secret_scan import LEARNED, RULES, find_secrets
 from pintscope.llm.simhash import near_duplicates
 from pintscope.llm.token_store import read_token_store, write_token_store
@@ -87,3 +90,19 @@ def drop_lines(spark: SparkSession, location: str) -> DataFrame:
     """How many lines every document has and loses, and a digest of what it keeps."""
     kept = drop_repeated_lines(table(spark, location, "documents").select("doc_id", "text"))
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
+
+
+def resample_documents(spark: SparkSession, location: str) -> DataFrame:
+    """Draws the tenth of the documents that resembles the benchmark's texts."""
+    return resample(table(spark, location, "documents"), table(spark, location, "benchmark"))
+
+
+def extract_page_text(spark: SparkSession, location: str) -> DataFrame:
+    """The article of every web page as plain text."""
+    found = extract_text(table(spark, location, "pages"))
+    return found.select("page_id", "url", "text", F.char_length("text").cast("bigint").alias("n_chars"), "n_unimportant", "n_named")
+
+
+def cluster_embeddings(spark: SparkSession, location: str) -> DataFrame:
+    """Every embedding's cluster among sixteen, with its distance and the clusters' inertia."""
+    return cluster_vectors(table(spark, location, "embeddings"))
