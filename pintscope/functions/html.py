@@ -12,6 +12,7 @@ descendant (space) and child (``>``) combinators, with ``,`` for alternatives.
 from __future__ import annotations
 
 import re
+from functools import lru_cache
 from html.parser import HTMLParser
 
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
@@ -185,6 +186,7 @@ def _tokens(text: str) -> list[str]:
     return out
 
 
+@lru_cache(maxsize=1000)
 def compile_selector(selector: str):
     """A selector as alternatives of [(combinator, compound), ...], rightmost last."""
     alternatives = []

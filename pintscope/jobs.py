@@ -17,6 +17,7 @@ from pintscope.plans import load as L
 from pintscope.plans import offers as O
 from pintscope.plans import prices as P
 from pintscope.plans import products as B
+from pintscope.plans import sketches as Q
 from pintscope.session import materialize, new_work_dir
 from pintscope.sources import exports as E
 from pintscope.sources import sinks as W
@@ -35,9 +36,15 @@ def _deduped(spark: SparkSession, location: str) -> DataFrame:
     return materialize(dedup_offers(spark, location))
 
 
+def _priced(spark: SparkSession, location: str) -> DataFrame:
+    # Statistics need no urls or ids, so only the columns that tell offers apart are materialised.
+    return materialize(price_per_litre(spark, location).select(*A.DEDUP_KEY, "ppl"))
+
+
 def _clean(spark: SparkSession, location: str) -> DataFrame:
     # The one-day snapshot is small and feeds several statistics: materialised once.
-    return materialize(A.drop_small_groups(A.snapshot(_deduped(spark, location))))
+    offers = materialize(A.distinct_offers(A.trim_percentiles(_priced(spark, location))))
+    return materialize(A.drop_small_groups(A.snapshot(offers)))
 
 
 def wide_offers(spark: SparkSession, location: str) -> DataFrame:
@@ -60,12 +67,17 @@ def trim_percentiles_approx(spark: SparkSession, location: str) -> DataFrame:
     return A.trim_percentiles_approx(_ppl_rows(spark, location))
 
 
+def trim_new_days(spark: SparkSession, location: str, work: str | None = None) -> DataFrame:
+    """The percentile trim of days that are new since the last run with the same ``work`` folder, in shared storage."""
+    return Q.trim_new_days(read_catalog(spark, location), f"{work or new_work_dir(spark, 'trim_new_days')}/sketches")
+
+
 def dedup_offers(spark: SparkSession, location: str) -> DataFrame:
     return A.dedup_offers(trim_percentiles(spark, location))
 
 
 def count_per_date(spark: SparkSession, location: str) -> DataFrame:
-    return A.count_per_date(dedup_offers(spark, location))
+    return A.count_per_date(A.distinct_offers(A.trim_percentiles(_priced(spark, location))))
 
 
 def snapshot(spark: SparkSession, location: str, date=None) -> DataFrame:
@@ -85,7 +97,7 @@ def count_per_reseller(spark: SparkSession, location: str) -> DataFrame:
 
 
 def describe_ppl(spark: SparkSession, location: str) -> DataFrame:
-    rows = _ppl_rows(spark, location)
+    rows = materialize(price_per_litre(spark, location).select("ppl"))
     return A.describe_ppl(rows, A.trim_percentiles(rows))
 
 
@@ -190,13 +202,17 @@ def consolidate_catalog(spark: SparkSession, location: str) -> DataFrame:
 
 
 def read_catalog_job(spark: SparkSession, location: str) -> DataFrame:
-    """Row and column counts of the six catalogue tables read with their declared schemas."""
+    """Row and column counts of the six catalogue tables read with their declared schemas.
+
+    ``n_values`` counts what isn't NULL, so every column is read and converted to its declared type.
+    """
     from pyspark.sql import functions as F
 
     frames = []
     for name, df in read_catalog(spark, location).items():
-        frames.append(df.agg(F.count(F.lit(1)).alias("n_rows")).select(
-            F.lit(name).alias("table_name"), "n_rows",
+        filled = sum((F.count(c) for c in df.columns[1:]), F.count(df.columns[0]))
+        frames.append(df.agg(F.count(F.lit(1)).alias("n_rows"), filled.alias("n_values")).select(
+            F.lit(name).alias("table_name"), "n_rows", "n_values",
             F.lit(len(df.columns)).alias("n_columns"), F.lit(", ".join(f"{f.name} {f.dataType.simpleString()}" for f in df.schema.fields)).alias("columns")))
     out = frames[0]
     for f in frames[1:]:
@@ -358,8 +374,15 @@ def write_catalog(spark: SparkSession, location: str) -> DataFrame:
 
 # ------------------------------------------------------------- stored pages
 
+#: Session setting: into how many parts stored pages are dealt before they are parsed. Unset, every task parses
+#: the pages of its own file split, and nothing is moved. Set it where few large row groups leave cores idle.
+PAGE_PARTS = "spark.pintscope.pageParts"
+
+
 def _pages(spark: SparkSession, location: str) -> DataFrame:
-    return read_table(spark, location, "shop_pages")
+    pages = read_table(spark, location, "shop_pages")
+    parts = spark.conf.get(PAGE_PARTS, None)
+    return pages.repartition(int(parts), "page_id") if parts else pages
 
 
 def scan_pages(spark: SparkSession, location: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from pintscope.functions.distributions import chi_square_sf
 from pintscope.operators.quantiles import approx_quantiles, exact_quantiles
 from pintscope.operators.ranks import with_total_before
-from pintscope.session import materialize, ship_package
+from pintscope.session import materialize, ship_package, small_side
 
 WIDE_COLUMNS = [
     "price_id", "beer_id", "name", "alcohol_percentage", "price", "currency", "date", "url",
@@ -117,6 +117,15 @@ def dedup_offers(rows: DataFrame, key: list[str] | None = None, order: str = "pr
     return first.select(*[F.col(f"_first.{c}").alias(c) if c not in key else F.col(c) for c in cols])
 
 
+def distinct_offers(rows: DataFrame) -> DataFrame:
+    """The deduplicated offers as key and ``ppl`` only, which is all that statistics need.
+
+    Price, quantity and unit belong to the key, so every duplicate has the same ``ppl`` and no row has to be
+    picked: narrow rows and an aggregate that needs no sorting.
+    """
+    return rows.groupBy(*DEDUP_KEY).agg(F.min("ppl").alias("ppl"))
+
+
 def date_counts(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("date").isNotNull()).groupBy("date").agg(F.count(F.lit(1)).alias("n"))
 
@@ -141,7 +150,7 @@ def drop_small_groups(rows: DataFrame, min_count: int = 20, group: str = "resell
     """Project (group, value) and keep groups with at least ``min_count`` rows that ``exclude`` doesn't name."""
     pairs = rows.select(group, value).where(F.col(group).isNotNull() & ~F.col(group).isin(*exclude))
     big = pairs.groupBy(group).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= min_count).select(group)
-    return pairs.join(big, group, "left_semi")
+    return pairs.join(small_side(big), group, "left_semi")
 
 
 def clean_ppl_snapshot(catalog: Mapping[str, DataFrame], date=None, lo: float = 0.05, hi: float = 0.95,

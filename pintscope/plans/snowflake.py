@@ -24,6 +24,7 @@ from pintscope import schemas
 from pintscope.functions import text
 from pintscope.plans import load as L
 from pintscope.plans.offers import attribute_map_expr
+from pintscope.session import small_side
 
 # Display names of the currency symbols that appear in offers.
 CURRENCY_NAMES = {"€": "Euro", "$": "US Dollar", "£": "Pound Sterling"}
@@ -77,7 +78,8 @@ class SnowflakeResult:
 
 
 def _lookup(facts: DataFrame, dim: DataFrame, key: str, id_col: str) -> DataFrame:
-    return facts.join(dim.select(key, id_col), key, "left")
+    # Most facts share one currency, unit or supplier.
+    return facts.join(small_side(dim.select(key, id_col)), key, "left")
 
 
 def load_snowflake(offers: DataFrame, loaded_at: dt.datetime, stage=None,

@@ -73,6 +73,18 @@ def materialize(df):
     return df.checkpoint(eager=True)
 
 
+def small_side(df, most_rows: int = 100_000):
+    """``df`` staged and counted, to be broadcast by the next join if it has at most ``most_rows`` rows.
+
+    For lookups on keys that very many rows share: a broadcast leaves those rows where they are. A larger
+    side is returned as it is, and adaptive execution splits the skewed partitions of the join.
+    """
+    from pyspark.sql import functions as F
+
+    staged = materialize(df)
+    return F.broadcast(staged) if staged.count() <= most_rows else staged
+
+
 _SHIPPED: set[str] = set()
 
 

@@ -95,3 +95,43 @@ def test_attribute_lists(spark):
 def test_offers_of_all_sites_come_from_one_scan_without_joins(spark):
     plan = C.extract_offers(pages(spark, "netto", NETTO))._jdf.queryExecution().executedPlan().toString()
     assert "Join" not in plan and "Exchange" not in plan and plan.count("MapInPandas") == 1
+
+
+# One made-up page per site, with its offer: name, quantity, unit, price, currency, alcohol content.
+HOFFMANN = """<span class="base">Talbräu Hell 20x0,5</span><span class="price">15,99&nbsp;€</span>
+<div class="product-attribute product-attribute-m29"><div><span>{pack}</span></div></div>
+<div class="product-attribute-logistikdetails">Alkoholgehalt: 4.9 %</div>"""
+VARIANT = """<div class="product"><h3>Talbräu Hell</h3><div data-testid="KkvSok_oKKBlcW0k_i_c3"><span class="amount_description">{amount}</span>{price}</div></div>"""
+EXPECTED = {
+    "biertaxi": ("""<div class="my-article-wrapper"><h1>Talbräu Hell 20x0.5</h1><span class="price-now">15.99€ inkl.</span>
+        <span class="info package">20 x 0.5l Glas</span></div><table class="table table-striped"><tr><td>Alkohol</td><td>4.9%</td></tr></table>""",
+                 [("Talbräu Hell", 10.0, "l", 15.99, "€", 4.9)]),
+    "durstquelle": ("""<h1 class="page-title"><span class="base">Talbräu Hell 20x0,5l</span></h1><span class="price">15,99&nbsp;€</span>""",
+                    [("Talbräu Hell", 10.0, "l", 15.99, "€", None)]),
+    "edeka24": ("<h1>Talbräu Hell</h1><div>1,29 €</div><p><strong>Alkoholgehalt:</strong> 4.9% vol</p>",
+                [("Talbräu Hell", 1.0, "L", 1.29, "€", 4.9)]),
+    "hoffmann": (HOFFMANN.format(pack="20x0.5 l"), [("Talbräu Hell", 10.0, "l", 15.99, "€", 4.9)]),
+    "kaufland": ("""<div class="above-the-fold__title-container"><h1 title="Talbräu Hell 0,5l">x</h1></div><span class="rd-price-information__price">1.29 €</span>""",
+                 [("Talbräu Hell", 1.0, "L", 1.29, "€", None)]),
+    "lidl": ("""<h1 class="keyfacts__title">Talbräu Hell 20 x</h1><div class="m-price__price">15,99*</div>
+        <ul><li class="wine bottlesize"><span>5-l</span></li><li class="wine alcoholiccontent"><span>4,9 % Vol</span></li></ul>""",
+             [("Talbräu Hell 20 x", 100.0, "l", 15.99, "€", 4.9)]),
+    "flaschenpost": (VARIANT.format(amount="20 x 0,5L (Glas)", price='<span data-testid="1720R6AKvkZb8WVvy4iDi">15,99 €</span>') + VARIANT.format(amount="Kiste", price=""),
+                     [("Talbräu Hell", 10.0, "L", 15.99, "€", None), ("Talbräu Hell", 0.0, "", None, "", None)]),
+}
+
+
+@pytest.mark.parametrize("site", list(EXPECTED))
+def test_values_of_each_site(spark, site):
+    page, want = EXPECTED[site]
+    assert offers(spark, site, page) == want
+
+
+def test_a_size_without_a_count_is_no_pack(spark):
+    assert offers(spark, "hoffmann", HOFFMANN.format(pack="500.0 ml"), HOFFMANN.format(pack="")) == []
+
+
+def test_raw_fields_of_a_page(spark):
+    page = EXPECTED["kaufland"][0]
+    got = C.page_fields(pages(spark, "kaufland", page, None)).collect()
+    assert [(r["page_id"], r["title"], r["price"]) for r in got] == [(0, "Talbräu Hell 0,5l", "1.29 €")]
