@@ -51,6 +51,21 @@ def ascii_lower(text: Column) -> Column:
     return F.when(plain, F.lower(text)).otherwise(F.translate(text, upper, lower))
 
 
+def packed(docs: DataFrame) -> Column:
+    """A whole row as one struct, so that its columns can't clash with those that an operator adds."""
+    return F.struct(*(docs[f"`{c}`"] for c in docs.columns))
+
+
+def keeping_columns(docs: DataFrame, step: Callable[[DataFrame], DataFrame], *names: str) -> DataFrame:
+    """``step(docs)`` with the columns of ``docs`` only, all with the values that the step left in them.
+
+    Columns called ``names``, which the step writes itself, go by other names meanwhile.
+    """
+    aside = {name: f"{name} of the documents" for name in names if name in docs.columns}
+    back = [F.col(f"`{aside.get(c, c)}`").alias(c) for c in docs.columns]
+    return step(docs.withColumnsRenamed(aside)).select(*back)
+
+
 def text_hash(text: Column) -> Column:
     """Tells apart rows that share a ``doc_id``; NULL and empty texts count as the same."""
     return F.xxhash64(F.coalesce(text, F.lit("")))

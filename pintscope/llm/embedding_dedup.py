@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +35,21 @@ class CapFilters:
             halves = turn[:, : self.cut], turn[:, self.cut :]
             self.parts.append([half @ rng.normal(size=(half.shape[1], size)) for half in halves])
 
+    @classmethod
+    def for_rows(cls, length: int, count: int, cosine: float, held: int = 256, shared: float = 9.0, codes: int = 96) -> CapFilters:
+        """Filters for ``count`` vectors: each holds about ``held`` of them, and pairs at ``cosine`` share about ``shared``.
+
+        More vectors mean a higher level and more filters, not fuller ones, so the comparisons of one vector
+        don't grow with the table.
+        """
+        normal = NormalDist()
+        chance = min(0.0139, held / max(count, 1))
+        level = normal.inv_cdf(1 - chance)
+        # Where one of a pair passes, the other one lies around this, with this deviation.
+        middle, spread = cosine * normal.pdf(level) / chance, max(0.01, (1 - cosine**2) ** 0.5)
+        both = 1 - normal.cdf((level - middle) / spread)
+        return cls(length, codes, math.ceil((shared / both / chance / codes) ** 0.5), level)
+
     def passed(self, units: np.ndarray) -> list[np.ndarray]:
         """The filters that each vector passes, in order; one that passes none takes the first code's best."""
         rows, filters = [], []
@@ -90,7 +107,7 @@ def link_embeddings(embeddings: DataFrame, cosine: float = 0.9, block: int = 204
     rows = rows.withColumn("usable", F.col("usable") & (F.size("embedding") == length))
     good = rows.where("usable").withColumn("node", F.xxhash64("embedding"))
     distinct = staged(good.groupBy("node", "embedding").agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies")), "vectors")
-    caps = filters or CapFilters(max(2, length))
+    caps = filters or CapFilters.for_rows(max(2, length), distinct.count(), cosine)
 
     def listed(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         found = caps.passed(matrix(batch.column("embedding"), length))

@@ -10,7 +10,11 @@ once per level.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,8 +25,16 @@ BLANK = " \t\n\x0b\x0c\r"
 HASH = ["hash_a", "hash_b"]
 
 
+#: With one file per bucket, lets a scan report that the bucket is sorted, so joins don't sort it again.
+SORTED_SCANS = "spark.sql.legacy.bucketedTableScan.outputOrdering"
+
+
 class LineRuns:
-    """The levelled runs of one corpus, as external bucketed tables below ``root`` (shared storage)."""
+    """The levelled runs of one corpus, as external bucketed tables below ``root`` (shared storage).
+
+    The list of runs is stored beside them, one version for each change: a later session that names the
+    same ``root`` goes on with them. Merged runs leave the catalogue; their files stay in ``root``.
+    """
 
     def __init__(self, spark: SparkSession, root: str | None = None, fanout: int = 4, buckets: int | None = None):
         self.spark = spark
@@ -30,32 +42,75 @@ class LineRuns:
         self.fanout = fanout
         self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
         self.levels: list[list[str]] = []
+        self.version = 0
+        if root:
+            self._go_on()
+
+    def _go_on(self) -> None:
+        try:
+            stored = self.spark.read.parquet(f"{self.root}/levels")
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return
+        self.version = stored.agg(F.max("version")).first()[0]
+        runs = stored.where(F.col("version") == self.version).orderBy("level", "place").collect()
+        self.levels = [[r["run"] for r in runs if r["level"] == level] for level in range(max(r["level"] for r in runs) + 1)]
+        self.buckets = runs[0]["buckets"]
+        for run in runs:
+            keys = ", ".join(HASH)
+            self.spark.sql(
+                f"CREATE TABLE IF NOT EXISTS {run['run']} ({', '.join(f'{h} BIGINT' for h in HASH)}) USING parquet "
+                f"CLUSTERED BY ({keys}) SORTED BY ({keys}) INTO {self.buckets} BUCKETS LOCATION '{self.root}/{run['run']}'")
+
+    def _note(self) -> None:
+        self.version += 1
+        runs = [(level, place, run, self.buckets) for level, names in enumerate(self.levels) for place, run in enumerate(names)]
+        listed = self.spark.createDataFrame(runs, "level int, place int, run string, buckets int").coalesce(1)
+        listed.write.parquet(f"{self.root}/levels/version={self.version}")
 
     def _write(self, hashes: DataFrame) -> str:
+        """A new run of ``hashes``, which already lie in the partitions of their buckets."""
         name = f"line_run_{uuid.uuid4().hex}"
-        dealt = hashes.select(*HASH).repartition(self.buckets, *HASH).sortWithinPartitions(*HASH)
-        dealt.write.format("parquet").bucketBy(self.buckets, *HASH).sortBy(*HASH).option("path", f"{self.root}/{name}").saveAsTable(name)
+        hashes.write.format("parquet").bucketBy(self.buckets, *HASH).sortBy(*HASH).option("path", f"{self.root}/{name}").saveAsTable(name)
         return name
 
+    @contextmanager
+    def sorted_scans(self) -> Iterator[None]:
+        """Plans that are run meanwhile rely on the order of the runs and shuffle into as many partitions as runs have buckets."""
+        meanwhile = {SORTED_SCANS: "true", "spark.sql.shuffle.partitions": str(self.buckets)}
+        before = {key: self.spark.conf.get(key) for key in meanwhile}
+        try:
+            for key, value in meanwhile.items():
+                self.spark.conf.set(key, value)
+            yield
+        finally:
+            for key, value in before.items():
+                self.spark.conf.set(key, value)
+
     def unseen(self, hashes: DataFrame) -> DataFrame:
-        """The rows of ``hashes`` whose hash is in no run."""
+        """The rows of ``hashes`` whose hash is in no run. Run it within ``sorted_scans``."""
         for name in [name for level in self.levels for name in level]:
             hashes = hashes.join(self.spark.table(name), HASH, "left_anti")
         return hashes
 
     def add(self, hashes: DataFrame) -> None:
-        """Adds a run of new, distinct hashes and merges every level that is full."""
-        run, level = self._write(hashes), 0
+        """Adds a run of new, distinct hashes and merges every level that is full, bucket by bucket."""
+        run, level = self._write(hashes.select(*HASH).repartition(self.buckets, *HASH)), 0
+        merged: list[str] = []
         while True:
             if level == len(self.levels):
                 self.levels.append([])
             self.levels[level].append(run)
             if len(self.levels[level]) < self.fanout:
-                return
-            merged = self.spark.table(self.levels[level][0])
-            for name in self.levels[level][1:]:
-                merged = merged.unionByName(self.spark.table(name))
-            run, self.levels[level], level = self._write(merged), [], level + 1
+                break
+            # A union of tables with the same buckets keeps them, so nothing is shuffled.
+            run = self._write(reduce(DataFrame.unionByName, map(self.spark.table, self.levels[level])))
+            merged += self.levels[level]
+            self.levels[level], level = [], level + 1
+        self._note()
+        for name in merged:
+            self.spark.sql(f"DROP TABLE {name}")
 
 
 def _lines(text: Column) -> Column:
@@ -86,7 +141,8 @@ def repeated_lines(hashes: DataFrame, runs: LineRuns) -> DataFrame:
     Adds the batch's new hashes to ``runs``.
     """
     owners = hashes.groupBy(*HASH).agg(F.min("line_doc").alias("owner"))
-    fresh = staged(runs.unseen(owners), "line-owners")
+    with runs.sorted_scans():
+        fresh = staged(runs.unseen(owners), "line-owners")
     runs.add(fresh)
     # Both sides are shuffled here, so Spark splits the partitions of lines that very many documents hold.
     return hashes.join(fresh, HASH, "left").where(F.col("owner").isNull() | (F.col("line_doc") > F.col("owner")))

@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pintscope.llm.common import WORD, staged, text_hash
+from pintscope.llm.common import WORD, packed, staged, text_hash
 
 FINE = 1 << 20
 
@@ -131,14 +131,13 @@ def allocate(
 def mix(docs: DataFrame, shards: int = 64, seed: int = 0, **options) -> DataFrame:
     """The mixed corpus: the rows of ``docs``, each as often as :func:`allocate` takes it, in training order.
 
-    The rows of an output shard lie in one partition, shuffled by hash.
+    The rows of an output shard lie in one partition, shuffled by hash. NULL texts have no words, so no mix
+    needs them; an empty table gives an empty mix; columns keep their values whatever their names.
     """
     plan = allocate(docs, shards=shards, seed=seed, **options).where(F.size("shards") > 0)
     plan = plan.select(F.col("doc_id").alias("mix_id"), F.col("text_hash").alias("mix_hash"), F.col("source").alias("mix_source"), F.col("shards").alias("mix_shards")).distinct()
-    keyed = docs.withColumn("mix_hash", text_hash(docs["text"]))
-    same = keyed["doc_id"].eqNullSafe(plan["mix_id"]) & (keyed["mix_hash"] == plan["mix_hash"]) & keyed["source"].eqNullSafe(plan["mix_source"])
-    copies = keyed.join(plan, same).select(
-        *(keyed[c] for c in docs.columns), "mix_id", plan["mix_hash"], F.posexplode("mix_shards").alias("mix_copy", "mix_shard")
-    )
+    keyed = docs.select(packed(docs).alias("row"), text_hash(docs["text"]).alias("own_hash"))
+    same = keyed["row.doc_id"].eqNullSafe(plan["mix_id"]) & (keyed["own_hash"] == plan["mix_hash"]) & keyed["row.source"].eqNullSafe(plan["mix_source"])
+    copies = keyed.join(plan, same).select("row", "mix_id", "mix_hash", F.posexplode("mix_shards").alias("mix_copy", "mix_shard"))
     order = F.xxhash64(F.lit(seed), "mix_id", "mix_hash", "mix_copy")
-    return copies.repartition(shards, "mix_shard").sortWithinPartitions("mix_shard", order).select(*docs.columns)
+    return copies.repartition(shards, "mix_shard").sortWithinPartitions("mix_shard", order).select("row.*")

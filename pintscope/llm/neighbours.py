@@ -54,22 +54,55 @@ class StableTables:
         count = int(np.searchsorted(np.cumsum(chances[order]), share)) + 1
         return self.code(table, slots + steps[order[:count]])
 
+    def visited(self, asked: np.ndarray, given: np.ndarray, share: float) -> float:
+        """The share of the rows ``given`` that a query visits, over all tables."""
+        codes = [self.code(table, self.slots(given, table)[0]) for table in range(len(self.turns))]
+        return float(np.mean([np.mean([np.isin(own, self.probes(unit, table, share)) for table, own in enumerate(codes)]) for unit in asked]))
 
-def usual_radius(queries: DataFrame, rows: DataFrame, length: int, k: int, some: int = 64, others: int = 2048) -> float:
-    """The distance within which nine in ten queries have ``k`` neighbours, from ``some`` queries and ``others`` rows.
 
-    Both are picked by hash. Among fewer rows neighbours lie further away, so the estimate errs towards
-    visiting more buckets.
+def nearest_cosines(asked: np.ndarray, rows: DataFrame, k: int) -> np.ndarray:
+    """The ``k`` largest cosines of each of a few unit vectors with all ``rows``, in falling order."""
+    ship_package(rows.sparkSession)
+
+    def highest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best = np.full((len(asked), k), -2.0)
+        for batch in filter(len, batches):
+            scores = np.hstack([best, asked @ matrix(batch.column("embedding"), asked.shape[1]).T])
+            best = -np.partition(-scores, k - 1, axis=1)[:, :k]
+        number, place = np.nonzero(best > -2)
+        yield pa.RecordBatch.from_arrays([pa.array(number), pa.array(best[number, place])], ["number", "score"])
+
+    found = rows.select("embedding").mapInArrow(highest, "number bigint, score double")
+    top = F.slice(F.sort_array(F.collect_list("score"), asc=False), 1, k)
+    ranked = {r["number"]: r["top"] for r in found.groupBy("number").agg(top.alias("top")).collect()}
+    return np.array([(ranked.get(i, []) + [-1.0] * k)[:k] for i in range(len(asked))])
+
+
+def fitted_tables(queries: DataFrame, rows: DataFrame, length: int, k: int, share: float, some: int = 64, others: int = 2048) -> StableTables:
+    """Hash tables for these vectors, fitted on about ``some`` queries, picked by hash.
+
+    The radius is the distance within which nine in ten of these have their ``k`` nearest of all rows. Slots
+    are about as wide as the radius. Of three to five hashes, those are taken with which the queries visit
+    the fewest of about ``others`` rows; on clustered vectors that is a small part of them, on nearly random
+    ones most.
     """
     picked = [hash_sample(df, n, "id").select("embedding").toArrow().column(0) for df, n in ((queries, some), (rows, others))]
     if not all(map(len, picked)):
-        return 1.0
+        return StableTables(max(1, length), 1.0)
     asked, given = (matrix(column.combine_chunks(), length) for column in picked)
-    nearest = np.sort(-(asked @ given.T), axis=1)[:, min(k, len(given) - 1)]
-    return max(0.05, float(np.quantile(np.sqrt(np.maximum(0, 2 + 2 * nearest)), 0.9)))
-
-
-def nearest_neighbours(queries: DataFrame, rows: DataFrame, k: int = 5, share: float = 0.8, block: int = 512, **tables) -> DataFrame:
+    # One more, because queries are rows as well.
+    farthest = nearest_cosines(asked, rows, k + 1)[:, k]
+    radius = max(0.05, float(np.quantile(np.sqrt(np.maximum(0, 2 - 2 * farthest)), 0.9)))
+    fits = [StableTables(length, radius, hashes=hashes, width=min(1.2, 1.1 * radius)) for hashes in (3, 4, 5)]
+    best, least = fits[0], fits[0].visited(asked[:16], given, share)
+    for other in fits[1:]:
+        # More hashes mean more buckets to visit, so they have to save a good part of the rows.
+        if least > 0.01 and (visited := other.visited(asked[:16], given, share)) < 0.8 * least:
+            best, least = other, visited
+    return best
+
+
+def nearest_neighbours(queries: DataFrame, rows: DataFrame, k: int = 5, share: float = 0.8, block: int = 512) -> DataFrame:
     """The ``k`` rows with the largest cosine found for each query: ``query_id, rank, vec_id, score``.
 
     Both inputs have ``vec_id`` and ``embedding``. A row with the query's own ``vec_id`` is no candidate;
@@ -78,7 +111,8 @@ def nearest_neighbours(queries: DataFrame, rows: DataFrame, k: int = 5, share: f
 
     In each table a query visits buckets until they hold a neighbour at the usual distance with probability
     ``share``. Buckets are cut into blocks of about ``block`` rows, and each block gives back its best ``k``
-    for each visitor. A query that finds fewer than ``k`` visits all blocks of the first table.
+    for each visitor. A query that finds fewer than ``k`` visits all blocks of the first table; with a
+    ``share`` of 1 all queries do, so the result is exact.
     """
     spark = rows.sparkSession
     ship_package(spark)
@@ -91,7 +125,7 @@ def nearest_neighbours(queries: DataFrame, rows: DataFrame, k: int = 5, share: f
     length = usual_length(given, "embedding")
     given = given.where(F.size("embedding") == length)
     asked = staged(cleaned(queries).where(F.size("embedding") == length), "queries")
-    hashing = StableTables(max(1, length), usual_radius(asked, given, length, k), **tables)
+    hashing = fitted_tables(asked, given, length, k, share)
     count = len(hashing.turns)
 
     def placed(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -155,7 +189,8 @@ def nearest_neighbours(queries: DataFrame, rows: DataFrame, k: int = 5, share: f
         return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
     every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")
-    visits = map_batches(asked.distinct(), visiting, kind).join(blocks, "bucket").select("bucket", every_block, "id", "embedding")
+    probing = asked.distinct() if share < 1 else asked.limit(0)
+    visits = map_batches(probing, visiting, kind).join(blocks, "bucket").select("bucket", every_block, "id", "embedding")
     found = staged(search(visits), "neighbours")
     full = found.where(F.col("rank") == k).select(F.col("query_id").alias("id"))
     short = asked.distinct().join(full, "id", "left_anti")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from random import Random
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,8 @@ LEARNED = "learned"
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_.=-]{12,}")
 SEPARATOR = re.compile(r"[:=]")
 BEFORE, AFTER = 32, 16
+#: Characters of a long candidate that are looked at together.
+PIECE = 4096
 SPAN = "array<struct<kind:string,start:int,stop:int>>"
 FOUND = f"doc_id bigint, base {SPAN}, candidates array<struct<start:int,stop:int,lead:int,window:string,known:boolean>>"
 
@@ -94,9 +97,9 @@ class CharacterNetwork:
     def letters(rows: list[tuple[str, int, int]], width: int) -> tuple[np.ndarray, np.ndarray]:
         """All windows (text, lead, length) in one row of letters, and where each begins. Letter 0 pads."""
         parts, starts, at = [], [], 0
-        pad = np.zeros(width - 1, np.int64)
+        pad = np.zeros(width - 1, np.int16)
         for text, lead, length in rows:
-            own = np.frombuffer(text.encode("ascii", "replace"), np.uint8).astype(np.int64)
+            own = np.frombuffer(text.encode("ascii", "replace"), np.uint8).astype(np.int16)
             own[lead : lead + length] += 128
             parts += [own, pad]
             starts.append(at)
@@ -108,10 +111,22 @@ class CharacterNetwork:
         count = len(letters) - width + 1
         return sum((self.filters[k][letters[k : k + count]] for k in range(width)), self.bias)
 
+    def highest(self, rows: list[tuple[str, int, int]]) -> np.ndarray:
+        """Each channel's highest response to each row. A long candidate goes through in pieces."""
+        width = len(self.filters)
+        letters, starts = self.letters(rows, width)
+        if len(rows) > 1:
+            return np.maximum.reduceat(self.responses(letters), starts, axis=0)
+        pieces = range(0, len(letters) - width + 1, PIECE)
+        return np.max([self.responses(letters[at : at + PIECE + width - 1]).max(axis=0) for at in pieces], axis=0, keepdims=True)
+
     def raw(self, rows: list[tuple[str, int, int]]) -> np.ndarray:
-        letters, starts = self.letters(rows, len(self.filters))
-        top = np.maximum(np.maximum.reduceat(self.responses(letters), starts, axis=0), 0)
-        return top @ self.output[:-1] + self.output[-1]
+        long = [i for i, row in enumerate(rows) if len(row[0]) > PIECE]
+        short = sorted(set(range(len(rows))).difference(long))
+        top = np.zeros((len(rows), len(self.bias)), np.float32)
+        for part in [short[at : at + 1024] for at in range(0, len(short), 1024)] + [[i] for i in long]:
+            top[part] = self.highest([rows[i] for i in part])
+        return np.maximum(top, 0) @ self.output[:-1] + self.output[-1]
 
     def probability(self, rows: list[tuple[str, int, int]]) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(self.slope * self.raw(rows) + self.shift, -40, 40))) if rows else np.zeros(0)
@@ -168,28 +183,70 @@ def train_network(
     return net
 
 
-def labelled_candidates(found: DataFrame, most: int = 4000) -> tuple[list[tuple[str, int, int]], list[int]]:
-    """Candidates labelled by the rules: about ``most`` that they find and ``most`` that they don't, picked by hash.
+#: Forms of issued keys: text with a letter for each random character, and what the letters stand for.
+KEY_FORMS = (
+    "ghp_" + "x" * 36, "glpat-" + "x" * 20, "sk_live_" + "x" * 24, "npm_" + "x" * 36, "AIza" + "x" * 35, "x" * 40, "hf_" + "l" * 34,
+    "xoxb-" + "d" * 12 + "-" + "d" * 12 + "-" + "x" * 24, "SG." + "x" * 22 + "." + "x" * 43, "eyJ" + "x" * 33 + ".eyJ" + "x" * 60 + "." + "x" * 43,
+)
+#: Harmless text of the same characters, written likewise.
+HARMLESS_FORMS = (
+    "w/w/w.w", "w_w_w_w", "wWwWw", "w-w-w-w.w", "vd.dd.d-w.d", "w.w.w.w", "dddd-dd-dd_dd.dd.dd", "ISO-dddd-d.w", "ddd.ddd.ddd.dd", "w.dd-w", "978-d-dd-dddddd-d",
+    "www=wwww", "CC", "CCCC", "C_C_C", "C-C.", "--------------------", "....................", "w-dddddddd", "wwwwwwwwwwww", "WWWWWWWWWWWW",
+)
+STANDS_FOR = {"x": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789", "l": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz", "d": "0123456789"}
+NO_CONTEXT = ("", 0, 0)
+
+
+def fill_form(form: str, random: Random, words: list[str]) -> str:
+    """A random text of a form: a key, or with ``words`` harmless text in which w, W and C stand for a word, a title and capitals."""
+    if words:
+        case = {"w": str, "W": str.title, "C": str.upper}
+        text = "".join(case[c](random.choice(words)) if c in case else random.choice(STANDS_FOR["d"]) if c == "d" else c for c in form)
+        return text if len(text) >= 12 else text + text
+    plain = next((i for i, c in enumerate(form) if form[i : i + 6] in (c * 6,)), 0)
+    return form[:plain] + "".join(random.choice(STANDS_FOR.get(c, c)) for c in form[plain:])
+
+
+def harmless_candidates(found: DataFrame, most: int = 4000) -> list[tuple[str, int, int]]:
+    """About ``most`` candidates of the corpus, twice as many at most, that no rule finds: text, lead and length.
+
+    They are picked by hash. Only candidates of up to 512 characters serve for training; all are classified.
+    """
+    rows = found.select(F.explode("candidates").alias("c")).select("c.*").where("NOT known AND stop - start <= 512")
+    rows = staged(rows.select("window", "lead", (F.col("stop") - F.col("start")).alias("length")).distinct(), "harmless-candidates")
+    return sorted(tuple(row) for row in hash_sample(rows, most, "window", "lead").collect())
+
+
+def labelled_findings(
+    harmless: list[tuple[str, int, int]], forms: tuple[str, ...] = KEY_FORMS, count: int = 4000, seed: int = 11
+) -> tuple[list[tuple[str, int, int]], list[int]]:
+    """Labelled candidates to train on: made-up keys of ``forms`` and harmless look-alikes in the corpus' own contexts.
 
-    Only candidates of up to 512 characters serve for training; all are classified.
+    ``count`` keys and half as many look-alikes take the place of candidates in ``harmless``, which come
+    on top as further harmless ones.
     """
-    rows = found.select(F.explode("candidates").alias("c")).select("c.*").where("stop - start <= 512")
-    rows = rows.select("window", "lead", (F.col("stop") - F.col("start")).alias("length"), "known").distinct()
-    rows = staged(rows, "secret-labels")
-    picked = [row for known in (True, False) for row in hash_sample(rows.where(F.col("known") == known), most, "window", "lead").collect()]
-    picked.sort()
-    return [(row["window"], row["lead"], row["length"]) for row in picked], [int(row["known"]) for row in picked]
+    random = Random(seed)
+    words = [w for text, lead, length in harmless for w in re.findall("[a-z]{3,8}", text[lead : lead + length])][:5000] or ["some", "plain", "words"]
+    planted = []
+    for i in range(count + count // 2):
+        text, lead, length = random.choice(harmless or [NO_CONTEXT])
+        value = fill_form(random.choice(forms), random, []) if i < count else fill_form(random.choice(HARMLESS_FORMS), random, words)
+        planted.append((text[:lead] + value + text[lead + length :], lead, len(value)))
+    return planted + harmless, [1] * count + [0] * (len(planted) - count + len(harmless))
 
 
 def find_secrets(docs: DataFrame, network: CharacterNetwork | None = None) -> DataFrame:
-    """``doc_id, spans`` of every row of ``docs``: the rules' spans first, then those that the network adds.
+    """``doc_id, spans`` of every row of ``docs``: the rules' spans and those that the network adds, by start.
 
     The network judges every candidate; where no rule found anything and its probability reaches the
-    threshold, it adds a span of kind ``learned``. Without a ``network``, one is trained on candidates that
-    the rules label. Repeated rows give repeated results; further columns are ignored.
+    threshold, it adds a span of kind ``learned``. Without a ``network``, one is trained on keys of many
+    forms, made up and planted into contexts of these documents, and on harmless candidates. Of spans with
+    one start, the rules' come first, in their order. Repeated rows give repeated results; further columns
+    are ignored.
     """
     found = staged(scan(docs), "secret-candidates")
-    network = network or train_network(*labelled_candidates(found))
+    network = network or train_network(*labelled_findings(harmless_candidates(found)))
+    order = [*RULES, LEARNED]
     shared = docs.sparkSession.sparkContext.broadcast(network)
 
     def judged(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -204,7 +261,7 @@ def find_secrets(docs: DataFrame, network: CharacterNetwork | None = None) -> Da
                 for (i, c), chance in zip(some, chances):
                     if chance >= net.threshold and not c["known"]:
                         spans[i].append({"kind": LEARNED, "start": c["start"], "stop": c["stop"]})
-            all_spans += spans
+            all_spans += [sorted(own, key=lambda s: (s["start"], order.index(s["kind"]))) for own in spans]
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(all_spans, batch.schema.field("base").type)], ["doc_id", "spans"])
 
     return map_batches(found, judged, f"doc_id bigint, spans {SPAN}")

@@ -10,7 +10,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pintscope.llm.common import NO_ID, map_batches, staged, text_hash
+from pintscope.llm.common import NO_ID, map_batches, packed, staged, text_hash
 from pintscope.llm.components import connected_components
 
 SHINGLE_SEED = 42
@@ -136,5 +136,5 @@ def keep_one_per_group(docs: DataFrame, words: int = 3, distance: int = 3) -> Da
     """
     row = F.struct(F.coalesce("doc_id", F.lit(NO_ID)).alias("kept_id"), F.col("text_hash").alias("kept_hash"))
     kept = near_duplicates(docs, words, distance).groupBy("group_fingerprint").agg(F.min(row).alias("kept")).select("kept.*")
-    keyed = docs.withColumns({"kept_id": F.coalesce("doc_id", F.lit(NO_ID)), "kept_hash": text_hash(docs["text"])})
-    return keyed.join(kept, ["kept_id", "kept_hash"], "left_semi").dropDuplicates(["kept_id", "kept_hash"]).select(*docs.columns)
+    keyed = docs.select(packed(docs).alias("row"), F.coalesce("doc_id", F.lit(NO_ID)).alias("kept_id"), text_hash(docs["text"]).alias("kept_hash"))
+    return keyed.join(kept, ["kept_id", "kept_hash"], "left_semi").dropDuplicates(["kept_id", "kept_hash"]).select("row.*")

@@ -128,7 +128,9 @@ def train_on_labels(docs: DataFrame, labels: DataFrame, most: int = 2000) -> Sev
     """A model from ``labels`` (``doc_id, toxic``) and the texts of ``docs``.
 
     It learns from about ``most`` documents of either label, picked by hash. Labels that
-    are NULL, contradict each other or belong to no document are left out.
+    are NULL, contradict each other or belong to no document are left out; of rows with the same
+    ``doc_id`` one text counts. Yes-or-no labels tell where toxic texts begin; only a model fitted on
+    real grades (see ``fit_severity``) knows more about the thresholds above that.
     """
     known = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").groupBy("doc_id").agg(F.min("toxic").alias("toxic"), F.max("toxic").alias("other"))
     known = known.where("toxic = other")
@@ -139,8 +141,8 @@ def train_on_labels(docs: DataFrame, labels: DataFrame, most: int = 2000) -> Sev
     if not flags:
         return SeverityModel()
     # A filter on the ids leaves the texts where they are; a join would shuffle them all.
-    rows = docs.where(F.col("doc_id").isin(list(flags))).select("doc_id", "text").collect()
-    rows.sort(key=lambda row: (row["doc_id"], row["text"] or ""))
+    rows = docs.where(F.col("doc_id").isin(list(flags))).groupBy("doc_id").agg(F.min("text").alias("text")).collect()
+    rows.sort(key=lambda row: row["doc_id"])
     names, found = text_features(row["text"] for row in rows)
     toxic = [flags[row["doc_id"]] for row in rows]
     return fit_severity(names, found, severity_grades(names, found, toxic), counts.get(1, 0) / sum(counts.values()))
@@ -149,7 +151,8 @@ def train_on_labels(docs: DataFrame, labels: DataFrame, most: int = 2000) -> Sev
 def score_severity(docs: DataFrame, model: SeverityModel) -> DataFrame:
     """``docs`` with ``severity`` (the expected grade) and ``toxic_probability`` of the whole text.
 
-    NULL and empty texts have no features. Columns of these names are replaced.
+    NULL and empty texts have no features. Columns of these names are replaced. Repeated rows give repeated
+    results; an empty table gives an empty one.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

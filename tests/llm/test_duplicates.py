@@ -10,9 +10,9 @@ import pytest
 import xxhash
 
 from pintscope.llm.components import connected_components
-from pintscope.llm.embedding_dedup import link_embeddings
-from pintscope.llm.line_dedup import LineRuns, drop_repeated_lines
-from pintscope.llm.neighbours import nearest_neighbours
+from pintscope.llm.embedding_dedup import CapFilters, link_embeddings
+from pintscope.llm.line_dedup import LineRuns, drop_repeated_lines, line_hashes
+from pintscope.llm.neighbours import fitted_tables, nearest_neighbours
 from pintscope.llm.simhash import keep_one_per_group, linked_fingerprints, near_duplicates
 
 
@@ -79,6 +79,7 @@ def test_near_duplicates_equal_brute_force(make_docs, odd_texts):
     assert sorted(map(str, ((r["doc_id"], r["fingerprint"] % (1 << 64), r["component_id"]) for r in got))) == sorted(str((i, p, smallest[root[p]])) for i, p in prints)
     docs = make_docs(rows)
     kept = keep_one_per_group(docs).collect()
+    assert all(r["kept_id"] == 2 and r["row"] == "x" for r in kept)
     assert kept[0].asDict().keys() == set(docs.columns) and len(kept) == len(set(root.values()))
     assert len({root[simhash(r["text"])] for r in kept}) == len(kept)
     assert near_duplicates(make_docs([])).count() == 0
@@ -109,16 +110,40 @@ def test_line_dedup_equals_brute_force(make_docs, odd_texts, batches):
     assert sorted(str((r["doc_id"], r["n_lines"], r["n_dropped"], r["text"] or "")) for r in got) == sorted(map(str, brute_lines(rows)))
 
 
-def test_lines_of_earlier_corpora_stay_known_through_merged_runs(spark, make_docs):
-    runs = LineRuns(spark, fanout=2, buckets=3)
+def test_lines_of_earlier_corpora_stay_known_through_merged_runs(spark, make_docs, tmp_path):
+    tables = lambda: {t.name for t in spark.catalog.listTables() if t.name.startswith("line_run_")}
+    before, root = tables(), f"{tmp_path}/runs"
     for i in range(5):
+        # Each corpus comes in a session of its own, which knows only the folder.
+        runs = LineRuns(spark, root, fanout=2, buckets=3)
         drop_repeated_lines(make_docs([(i, f"Only corpus {i} has this")]), batches=1, runs=runs)
-    assert sum(map(len, runs.levels)) == 2
+        assert tables() - before == {name for level in runs.levels for name in level}
+    assert [len(level) for level in runs.levels] == [1, 0, 1]
+    for name in tables() - before:
+        spark.sql(f"DROP TABLE {name}")
+    runs = LineRuns(spark, root, fanout=2)
     again = drop_repeated_lines(make_docs([(99, "\n".join(f"only corpus {i} has this" for i in range(7)))]), batches=1, runs=runs)
     assert again.first()["text"] == "only corpus 5 has this\nonly corpus 6 has this"
     assert drop_repeated_lines(make_docs([])).count() == 0
 
 
+@pytest.mark.parametrize("buckets", [8, 3])
+def test_runs_are_joined_as_they_are_stored(spark, make_docs, buckets):
+    runs = LineRuns(spark, buckets=buckets)
+    for i in range(2):
+        drop_repeated_lines(make_docs([(i, f"Only corpus {i} has this")]), batches=1, runs=runs)
+    hashes = line_hashes(make_docs([(5, "Another line of text")])).groupBy("hash_a", "hash_b").agg({"line_doc": "min"})
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        with runs.sorted_scans():
+            plan = runs.unseen(hashes)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    # Only the new hashes are moved and sorted, once.
+    assert [plan.count(step) for step in ("SortMergeJoin", "Sort [", "Exchange")] == [2, 1, 1]
+
+
 def embeddings(spark, count=600, length=16, seed=8):
     rng = np.random.default_rng(seed)
     centres = rng.normal(size=(20, length))
@@ -163,3 +188,43 @@ def test_neighbours_reach_their_recall(spark, block):
     few = df.where("vec_id < 4 OR vec_id >= 2000")
     assert nearest_neighbours(few, few).count() == 4 * 3
     assert nearest_neighbours(df.limit(0), df).count() == 0
+
+
+def test_exact_neighbours(spark):
+    rows, _, df = embeddings(spark, 200)
+    scores, ids = np.round(cosines(rows), 9), np.array([r[0] for r in rows])
+    got = {(r["query_id"], r["rank"]): r["vec_id"] for r in nearest_neighbours(df.where("vec_id % 20 = 0"), df, share=1).collect()}
+    for k, i in enumerate(ids):
+        if i % 20 == 0:
+            order = [int(ids[j]) for j in np.lexsort((ids, -scores[k])) if j != k][:5]
+            assert [got[i, rank] for rank in range(1, 6)] == order
+
+
+def clustered(count, length=64, each=20, seed=4):
+    """Unit vectors in clusters of ``each``, whose members have cosines of about 0.93."""
+    rng = np.random.default_rng(seed)
+    centres = rng.normal(size=(count // each, length)) / length**0.5
+    rows = np.repeat(centres, each, 0) + rng.normal(size=(count // each * each, length)) * 0.27 / length**0.5
+    return rows / np.linalg.norm(rows, axis=1)[:, None]
+
+
+def test_filters_follow_the_number_of_vectors():
+    rng, work = np.random.default_rng(5), []
+    one = clustered(4000, each=1)
+    side = rng.normal(size=one.shape)
+    side -= (side * one).sum(1)[:, None] * one
+    two = 0.9 * one + (1 - 0.81) ** 0.5 * side / np.linalg.norm(side, axis=1)[:, None]
+    for count in (10_000, 100_000, 10_000_000):
+        filters = CapFilters.for_rows(64, count, 0.9)
+        a, b = filters.passed(one), filters.passed(two)
+        assert np.mean([len(np.intersect1d(x, y)) > 0 for x, y in zip(a, b)]) >= 0.98
+        # Comparisons of one vector: the filters that it passes, times what each holds.
+        work.append(np.mean([len(x) for x in a]) ** 2 * count / (len(filters.parts) * filters.size**2))
+    assert max(work) < 4 * min(work)
+
+
+def test_queries_visit_few_rows_of_clustered_vectors(spark):
+    units = clustered(20_000)
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(units[::4])], "id bigint, embedding array<double>")
+    tables = fitted_tables(df.where("id % 50 = 0"), df, 64, 4, 0.8)
+    assert tables.visited(units[:2000:100], units, 0.8) < 0.15

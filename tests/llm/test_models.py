@@ -9,7 +9,7 @@ from collections import defaultdict
 import numpy as np
 
 from pintscope.llm.mixture import allocate, mix, source_targets, split_quotas
-from pintscope.llm.secret_scan import LEARNED, find_secrets, rule_spans, train_network
+from pintscope.llm.secret_scan import KEY_FORMS, LEARNED, CharacterNetwork, fill_form, find_secrets, labelled_findings, rule_spans, train_network
 from pintscope.llm.toxicity import SeverityModel, fit_severity, score_severity, text_features, train_on_labels
 
 
@@ -48,6 +48,29 @@ def test_network_learns_the_surroundings_and_keeps_its_recall(make_docs, odd_tex
     assert find_secrets(make_docs([])).count() == 0
 
 
+def test_keys_of_unseen_forms_are_found_and_listed_by_start(make_docs):
+    rng = random.Random(8)
+    harmless = [(f"see {w} there", 4, len(w)) for w in ("".join(rng.choice(("lo", "re", "mi", "tan", "sel")) for _ in range(6)) for _ in range(1500))]
+    held_out, known = KEY_FORMS[2:5], KEY_FORMS[:2] + KEY_FORMS[5:]
+    network = train_network(*labelled_findings(harmless[:1000], known, 2000))
+    rows, labels = labelled_findings(harmless[1000:], held_out, 600, seed=5)
+    found, labels = network.probability(rows) >= network.threshold, np.array(labels)
+    assert found[labels == 1].mean() >= 0.95 and found[labels == 0].mean() <= 0.01
+    key = lambda: fill_form(rng.choice(held_out), rng, [])
+    docs = make_docs([(i, f"Use {key()} or password=abcdefabcdef12345 for it") for i in range(40)])
+    spans = [[s["kind"] for s in r["spans"]] for r in find_secrets(docs, network).collect()]
+    assert sum(kinds == [LEARNED, "assign", "hex"] for kinds in spans) >= 36
+
+
+def test_a_very_long_candidate_is_judged_in_pieces():
+    rng = np.random.default_rng(1)
+    net = CharacterNetwork(rng.normal(size=(5, 256, 4)).astype(np.float32), np.zeros(4, np.float32), rng.normal(size=5))
+    text = "".join(rng.choice(list("abcXYZ019"), 20_000))
+    letters, starts = net.letters([(text, 3, 19_000)], 5)
+    whole = np.maximum(net.responses(letters).max(0), 0) @ net.output[:-1] + net.output[-1]
+    assert np.allclose(net.raw([("short one", 0, 5), (text, 3, 19_000)])[1], whole)
+
+
 def test_toxicity_tells_grades_apart(spark, make_docs, odd_texts):
     rng = random.Random(3)
     plain, rude = [f"{a}{b}" for a in ("ma", "ro", "ti", "ne") for b in ("lor", "pen", "sk", "dal", "xo")], ["grobian", "lumpen", "schuft"]
@@ -100,4 +123,6 @@ def test_mix_comes_near_its_targets_and_reruns_agree(make_docs, odd_texts):
     mixed = [(r["doc_id"], r["text"]) for r in mix(docs, shards=8).collect()]
     assert sum(len((t or "").split()) for _, t in mixed) == sum(taken.values())
     assert mixed == [(r["doc_id"], r["text"]) for r in mix(docs, shards=8).collect()]
+    clashing = docs.withColumnsRenamed({"row": "mix_shard", "lang": "mix_id"})
+    assert {(r["mix_shard"], r["mix_id"], r["shards"]) for r in mix(clashing, shards=8).collect()} == {("x", "en", 1)}
     assert allocate(make_docs([])).count() == 0 and mix(make_docs([])).count() == 0
