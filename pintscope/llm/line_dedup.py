@@ -65,9 +65,10 @@ class LineRuns:
 
     def _note(self) -> None:
         self.version += 1
+        columns = ("level", "place", "run", "buckets")
         runs = [(level, place, run, self.buckets) for level, names in enumerate(self.levels) for place, run in enumerate(names)]
-        listed = self.spark.createDataFrame(runs, "level int, place int, run string, buckets int").coalesce(1)
-        listed.write.parquet(f"{self.root}/levels/version={self.version}")
+        listed = F.array(*[F.struct(*[F.lit(value).alias(c) for c, value in zip(columns, run)]) for run in runs])
+        self.spark.range(0, 1, 1, 1).select(F.inline(listed)).write.parquet(f"{self.root}/levels/version={self.version}")
 
     def _write(self, hashes: DataFrame) -> str:
         """A new run of ``hashes``, which already lie in the partitions of their buckets."""
