@@ -190,7 +190,9 @@ def nearest_neighbours(queries: DataFrame, rows: DataFrame, k: int = 5, share: f
 
     every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")
     probing = asked.distinct() if share < 1 else asked.limit(0)
-    visits = map_batches(probing, visiting, kind).join(blocks, "bucket").select("bucket", every_block, "id", "embedding")
+    # A query's visits repeat its vector and shrink to little when they are shuffled, so their size misleads
+    # adaptive execution into a broadcast. The hint rules that out.
+    visits = map_batches(probing, visiting, kind).join(blocks.hint("merge"), "bucket").select("bucket", every_block, "id", "embedding")
     found = staged(search(visits), "neighbours")
     full = found.where(F.col("rank") == k).select(F.col("query_id").alias("id"))
     short = asked.distinct().join(full, "id", "left_anti")
