@@ -58,47 +58,69 @@ def fingerprints(docs: DataFrame, words: int = 3) -> DataFrame:
     return map_batches(rows, hashed, "doc_id bigint, text_hash bigint, fingerprint bigint")
 
 
-def _rotated(value: Column, bits: int) -> Column:
-    return value if bits == 0 else F.shiftleft(value, bits).bitwiseOR(F.shiftrightunsigned(value, 64 - bits))
+def _ring_mask(start: int, stop: int) -> int:
+    """The bits from ``start`` up to ``stop`` on a ring of 64."""
+    return sum(1 << bit % 64 for bit in range(start, stop))
 
 
-def linked_fingerprints(distinct: DataFrame, distance: int = 3) -> DataFrame:
+def _bits(value: Column, mask: int) -> Column:
+    return value.bitwiseAND(F.lit(mask - (1 << 64) if mask >> 63 else mask).cast("bigint"))
+
+
+def ring_keys(distance: int, count: int) -> list[tuple[int, list[tuple[int, int]]]]:
+    """Join keys for ``count`` fingerprints: the bits that each key compares, and the checks that follow it.
+
+    The 64 bits form a ring of ``distance + 2`` segments. If two values differ in at most ``distance`` bits,
+    some segment starts a chain in which the first n segments together differ in at most
+    n * distance / (distance + 2) bits, for every n. So the chain's head is equal, and the segments after it
+    differ in one bit at most: cut into parts, all of these but one are equal. A key is the head with all parts
+    but one. More parts make longer keys, but also more of them; there are just as many as it takes for a key to
+    have at least one value per fingerprint, or for the longest key. Each check is a mask and the most bits
+    that may differ in it.
+    """
+    segments = distance + 2
+    edges = [64 * i // segments for i in range(2 * segments + 1)]
+    allowed = [length * distance // segments for length in range(segments + 1)]
+    head, reach = allowed.index(1) - 1, len([most for most in allowed if most < 2]) - 1
+    found, width = [], 0
+    for parts in range(2, 9):
+        keys = []
+        for start in range(segments):
+            first, border, last = edges[start], edges[start + head], edges[start + reach]
+            cuts = [border + (last - border) * i // parts for i in range(parts + 1)]
+            chain = [(_ring_mask(first, edges[start + length]), allowed[length]) for length in range(head + 1, segments + 1)]
+            keys += [(_ring_mask(first, last) & ~_ring_mask(a, b), chain) for a, b in zip(cuts, cuts[1:])]
+        shortest = min(mask.bit_count() for mask, _ in keys)
+        if shortest > width:
+            found, width = keys, shortest
+        if 1 << width >= count:
+            break
+    return found
+
+
+def linked_fingerprints(distinct: DataFrame, distance: int = 3, count: int | None = None) -> DataFrame:
     """Pairs ``a < b`` of different fingerprints that differ in at most ``distance`` bits; none is missed.
 
-    The 64 bits form a ring of ``distance + 1`` segments. If two values differ in at most ``distance``
-    bits, some segment starts a chain in which the first n segments together differ in at most n - 1
-    bits, for every n. So that segment is equal, and of the next one, which differs in one bit at most,
-    one half is equal: both are the join key. The longer chains prune what meets there before the full
-    bit count. At most 43,744 values lie within three bits of a fingerprint, whatever the corpus size, so
-    a group of copies can't turn into all of its pairs.
+    Fingerprints meet on the keys of ``ring_keys``, which grow with their number (``count``, by default that
+    of the rows), so that few others meet there by chance. The longer chains prune what meets before the full bit
+    count. At most 43,744 values lie within three bits of a fingerprint, whatever the corpus size, so a
+    group of copies can't turn into all of its pairs.
     """
     if distance < 1:
         return distinct.select(F.col("fingerprint").alias("a"), F.col("fingerprint").alias("b")).limit(0)
-    count = distance + 1
-    edges = [64 * i // count for i in range(count + 1)]
-    keys = []
-    for start in range(count):
-        turned = _rotated(F.col("fingerprint"), edges[start])
-        first = edges[start + 1] - edges[start]
-        follower = (start + 1) % count
-        second = edges[follower + 1] - edges[follower]
-        upper = second // 2
-        head = F.shiftrightunsigned(turned, 64 - first)
-        for half, (skip, width) in enumerate(((first, upper), (first + upper, second - upper))):
-            part = F.shiftrightunsigned(F.shiftleft(turned, skip), 64 - width)
-            keys.append(F.struct(F.lit(start * 2 + half).alias("slot"), head.alias("head"), part.alias("part")))
-    keyed = distinct.select("fingerprint", F.explode(F.array(*keys)).alias("key")).select("fingerprint", "key.*")
+    keys = ring_keys(distance, distinct.count() if count is None else count)
+    slots = F.array(*[F.struct(F.lit(slot).alias("slot"), _bits(F.col("fingerprint"), mask).alias("bits")) for slot, (mask, _) in enumerate(keys)])
+    keyed = distinct.select("fingerprint", F.explode(slots).alias("key")).select("fingerprint", "key.*")
     left, right = keyed.withColumnRenamed("fingerprint", "a"), keyed.withColumnRenamed("fingerprint", "b")
     differs = F.col("a").bitwiseXOR(F.col("b"))
-    within = F.bit_count(differs) <= distance
+    parts = len(keys) // (distance + 2)
     chains = F.lit(False)
-    for start in range(count):
-        turned, chain = _rotated(differs, edges[start]), F.col("slot").isin(start * 2, start * 2 + 1)
-        for length in range(2, count):
-            end = edges[start + length] - edges[start] if start + length <= count else 64 - edges[start] + edges[start + length - count]
-            chain &= F.bit_count(F.shiftrightunsigned(turned, 64 - end)) <= length - 1
+    for first in range(0, len(keys), parts):
+        chain = F.col("slot").between(first, first + parts - 1)
+        for mask, most in keys[first][1]:
+            chain &= F.bit_count(_bits(differs, mask)) <= most
         chains |= chain
-    near = left.join(right, ["slot", "head", "part"]).where(F.col("a") < F.col("b")).where(chains & within)
+    near = left.join(right, ["slot", "bits"]).where(F.col("a") < F.col("b")).where((F.bit_count(differs) <= distance) & chains)
     return near.select("a", "b").distinct()
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import random
 from collections import defaultdict
 
@@ -13,7 +14,7 @@ from pintscope.llm.components import connected_components
 from pintscope.llm.embedding_dedup import CapFilters, link_embeddings
 from pintscope.llm.line_dedup import LineRuns, drop_repeated_lines, line_hashes
 from pintscope.llm.neighbours import fitted_tables, nearest_neighbours
-from pintscope.llm.simhash import keep_one_per_group, linked_fingerprints, near_duplicates
+from pintscope.llm.simhash import keep_one_per_group, linked_fingerprints, near_duplicates, ring_keys
 
 
 def groups(nodes, links):
@@ -53,11 +54,21 @@ def test_every_pair_within_the_distance_is_found(spark):
         for flips in (1, 2, 3, 4):
             values.add(value ^ sum(1 << b for b in rng.sample(range(64), flips)))
     signed = [v - (1 << 64) if v >> 63 else v for v in values]
-    for distance in (1, 2, 3, 5):
-        got = {tuple(r) for r in linked_fingerprints(spark.createDataFrame([(v,) for v in signed], "fingerprint bigint"), distance).collect()}
+    for distance, count in ((1, None), (2, None), (3, None), (3, 10**9), (5, None)):
+        got = {tuple(r) for r in linked_fingerprints(spark.createDataFrame([(v,) for v in signed], "fingerprint bigint"), distance, count).collect()}
         assert got == {(a, b) for a in signed for b in signed if a < b and ((a ^ b) & (1 << 64) - 1).bit_count() <= distance}
 
 
+def test_keys_grow_with_the_number_of_fingerprints():
+    for count, most_keys in ((10**4, 10), (10**7, 10), (10**9, 20), (10**10, 35)):
+        keys = ring_keys(3, count)
+        assert len(keys) <= most_keys
+        assert count <= 1 << min(mask.bit_count() for mask, _ in keys)
+    masks = [mask for mask, _ in ring_keys(3, 10**10)]
+    differences = [sum(1 << b for b in bits) for bits in itertools.combinations(range(64), 3)]
+    assert all(any(not difference & mask for mask in masks) for difference in differences)
+
+
 def test_near_duplicates_equal_brute_force(make_docs, odd_texts):
     rng = random.Random(3)
     words = [f"w{i}" for i in range(300)]
