@@ -1,13 +1,12 @@
 """Exact, linearly interpolated quantiles that never gather a group into one task.
 
 Spark's exact ``percentile`` merges every distinct value of a group into one
-buffer in one task. Here a bounded-size sketch (``percentile_approx``, rank
-error at most n/accuracy) first brackets each target rank between two values.
-The rows below the bracket are only counted (a partially aggregated
-``count_if``), and only the distinct values inside the narrow bracket are
-shuffled and ranked exactly. Every step is a partial aggregate or a window over
-the band, so a hot group, or one value repeated in a third of all rows, costs no
-more than others, and the full set of distinct values is never shuffled.
+buffer in one task. Here equal values are counted first (a partial aggregate),
+and the different ones get their place in one global order of group and value,
+which is sorted range by range. A value's rank in its group is its place less
+that of the group's first value. The input is read once, one path serves groups
+of any size, and a hot group or one value repeated in a third of all rows costs no
+more than others.
 
 Definition (pandas ``linear``, DuckDB ``quantile_cont``): sort the n values,
 position p*(n-1) counted from 0, result lo + (hi - lo) * frac between the two
@@ -18,9 +17,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pintscope.operators.ranks import with_total_before
+
 DEFAULT_ACCURACY = 10000
 
 
@@ -34,145 +35,48 @@ def approx_quantiles(df: DataFrame, value: str, probs: Sequence[float], by: Sequ
     return out.select(*by, "n", *[F.col("_qa")[i].alias(nm) for i, nm in enumerate(names)])
 
 
+def _value_at(rank: Column) -> Column:
+    """The value whose repeats take up ``rank`` in its group."""
+    first = F.col("_before") - F.col("_start")
+    return F.max(F.when((first <= rank) & (rank < first + F.col("_c")), F.col("_v")))
+
+
 def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], by: Sequence[str] = (),
-                    names: Sequence[str] | None = None, accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
+                    names: Sequence[str] | None = None) -> DataFrame:
     """Exact quantiles of ``value`` per group of ``by``.
 
     Returns one row per group with ``n`` (count of non-NULL values) and one
-    double column per probability. A group without values gives no row.
+    double column per probability. A group without values gives no row, nor does
+    a NULL group; without ``by`` there is always one row. NaN is a value above all others.
     """
     by = list(by)
-    probs = [float(p) for p in probs]
     names = list(names or [f"q{i}" for i in range(len(probs))])
-    margin = 3.0 / accuracy
-    brackets: list[float] = []
-    for p in probs:
-        brackets += [max(0.0, p - margin), min(1.0, p + margin)]
-
-    vals = df.select(*by, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
-
-    sketch = vals.groupBy(*by).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.percentile_approx("_v", brackets, accuracy).alias("_br"),
-    )
-    # Target ranks (0-based) of each probability: floor and ceil of p*(n-1).
-    targets = sketch.select(
-        *by, "_n",
-        F.array(*[
-            F.struct(
-                F.lit(j).alias("j"),
-                F.col("_br")[2 * j].alias("lo"),
-                F.col("_br")[2 * j + 1].alias("hi"),
-            ) for j in range(len(probs))
-        ]).alias("_t"),
-    )
-    # A group of at most 4 x accuracy values is ranked whole; above that the sketch
-    # bracket spans at least 12 ranks around the target, more than its error bound.
-    whole = F.col("_n") <= 4 * accuracy
-    targets = targets.select(*by, "_n", F.explode("_t").alias("t")).select(
-        *by, "_n", F.col("t.j").alias("j"),
-        F.when(whole, F.lit(float("-inf"))).otherwise(F.col("t.lo")).alias("lo"),
-        F.when(whole, F.lit(float("inf"))).otherwise(F.col("t.hi")).alias("hi"),
-    )
-    pos = (F.col("_n") - 1).cast("double") * F.element_at(F.array(*[F.lit(p) for p in probs]), F.col("j") + 1)
-    targets = targets.select(
-        *by, "_n", "j", "lo", "hi",
-        F.floor(pos).cast("long").alias("r0"),
-        F.least(F.floor(pos).cast("long") + 1, F.col("_n") - 1).alias("r1"),
-        (pos - F.floor(pos)).alias("frac"),
-    )
-
-    # Each row paired with its group's few targets (one per probability): rows strictly
-    # below a band are counted map-side; only rows inside it are grouped by value.
-    key = by + ["j"]
+    vals = df.select(*by, F.col(value).cast("double").alias("_v"))
+    for c in vals.columns:  # dropna() would drop NaN as well
+        vals = vals.where(F.col(c).isNotNull())
+    counted = vals.groupBy(*by, "_v").agg(F.count(F.lit(1)).alias("_c"))
+    placed = with_total_before(counted, [*by, "_v"], "_c", "_before")
     if by:
-        # Equal values are counted before the join, so a hot group moves its different values only.
-        counted = vals.groupBy(*by, "_v").agg(F.count(F.lit(1)).alias("_c"))
-        tagged = counted.join(targets.drop("_n"), by, "inner")
+        groups = placed.groupBy(*by).agg(F.min("_before").alias("_start"), F.sum("_c").alias("_n"))
+        placed = placed.join(groups, by)
     else:
-        target_rows = _narrow_global(vals, [r.asDict() for r in targets.collect()], accuracy)
-        tagged = _attach_targets_global(vals, target_rows).withColumn("_c", F.lit(1).cast("long"))
-    below = tagged.groupBy(*key).agg(F.sum(F.when(F.col("_v") < F.col("lo"), F.col("_c")).otherwise(0)).alias("below"))
-    band = (tagged.where((F.col("_v") >= F.col("lo")) & (F.col("_v") <= F.col("hi")))
-            .groupBy(*key, "_v", "r0", "r1", "frac").agg(F.sum("_c").alias("_c")))
-    w = Window.partitionBy(*key).orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    band = band.withColumn("_upto", F.sum("_c").over(w))
-    band = band.join(below, key, "inner").select(
-        *key, "_v", "r0", "r1", "frac",
-        (F.col("below") + F.col("_upto") - F.col("_c")).alias("first_rank"),
-        (F.col("below") + F.col("_upto") - 1).alias("last_rank"),
-    )
-    hit0 = (F.col("r0") >= F.col("first_rank")) & (F.col("r0") <= F.col("last_rank"))
-    hit1 = (F.col("r1") >= F.col("first_rank")) & (F.col("r1") <= F.col("last_rank"))
-    picked = band.groupBy(*key).agg(
-        F.min(F.when(hit0, F.col("_v"))).alias("v0"),
-        F.min(F.when(hit1, F.col("_v"))).alias("v1"),
-        F.first("frac").alias("frac"),
-    )
-    interp = F.when((F.col("frac") == 0) | (F.col("v0") == F.col("v1")), F.col("v0")).otherwise(
-        F.col("v0") + (F.col("v1") - F.col("v0")) * F.col("frac"))
-    picked = picked.select(*key, interp.alias("q"))
-    wide = picked.groupBy(*by).agg(*[F.max(F.when(F.col("j") == j, F.col("q"))).alias(nm) for j, nm in enumerate(names)])
-    n_per_group = sketch.select(*by, F.col("_n").alias("n"))
+        total = placed.agg(F.sum("_c")).first()[0] or 0
+        placed = placed.withColumns({"_start": F.lit(0), "_n": F.lit(total).cast("long")})
+
+    picked = [F.first("_n").alias("n")]
+    for i, p in enumerate(probs):
+        low = F.floor(F.lit(float(p)) * (F.col("_n") - 1))
+        picked += [_value_at(low).alias(f"_lo{i}"), _value_at(F.least(low + 1, F.col("_n") - 1)).alias(f"_hi{i}")]
+    found = placed.groupBy(*by).agg(*picked)
+    between = []
+    for i, (p, name) in enumerate(zip(probs, names)):
+        place, lo, hi = F.lit(float(p)) * (F.col("n") - 1), F.col(f"_lo{i}"), F.col(f"_hi{i}")
+        frac = place - F.floor(place)
+        between.append(F.when((frac == 0) | (lo == hi), lo).otherwise(lo + (hi - lo) * frac).alias(name))
+    found = found.select(*by, F.coalesce("n", F.lit(0)).cast("long").alias("n"), *between)
     if by:
-        return n_per_group.join(wide, by, "inner").select(*by, "n", *names)
+        return found
     # One global result: a handful of numbers, computed once and returned as literals so
     # plans that filter on them do not re-run the ranking inside a subquery.
-    found = wide.first()
-    values = [found[nm] if found is not None else None for nm in names]
-    return df.sparkSession.range(1).select(
-        F.lit(target_rows[0]["_n"] if target_rows else 0).cast("long").alias("n"),
-        *[F.lit(v).cast("double").alias(nm) for v, nm in zip(values, names)])
-
-
-def _narrow_global(vals: DataFrame, rows: list[dict], accuracy: int) -> list[dict]:
-    """Shrink each global bracket with another sketch over the rows inside it.
-
-    A bracket from a sketch over n rows spans about 6n/accuracy ranks; ranking
-    its distinct values happens in one window partition. While a bracket holds
-    more than 4 x accuracy rows, a sketch over just those rows (at the target's
-    rank inside the bracket) narrows it by the same factor again. A bracket that
-    stops shrinking (one value repeated many times) is kept as it is: its rows
-    collapse into one counted value anyway.
-    """
-    margin = 3.0 / accuracy
-    limit = 4 * accuracy
-    # A first bracket spans about 2 x margin x n ranks: narrow only where that exceeds the limit.
-    open_ = [i for i, r in enumerate(rows) if r["_n"] * 2 * margin > limit]
-    while open_:
-        inside = {i: (F.col("_v") >= F.lit(rows[i]["lo"])) & (F.col("_v") <= F.lit(rows[i]["hi"])) for i in open_}
-        got = vals.agg(*[F.count_if(F.col("_v") < F.lit(rows[i]["lo"])).alias(f"b{i}") for i in open_],
-                       *[F.count_if(inside[i]).alias(f"m{i}") for i in open_]).first()
-        still = []
-        for i in open_:
-            below, m = got[f"b{i}"], got[f"m{i}"]
-            if m <= limit:
-                continue
-            r = rows[i]
-            p0 = max(0.0, (r["r0"] - below) / (m - 1) - margin)
-            p1 = min(1.0, (r["r1"] - below) / (m - 1) + margin)
-            lo, hi = vals.where(inside[i]).agg(F.percentile_approx("_v", [p0, p1], accuracy).alias("q")).first()["q"]
-            if (lo, hi) == (r["lo"], r["hi"]):
-                continue
-            rows[i] = {**r, "lo": lo, "hi": hi}
-            still.append(i)
-        open_ = still
-    return rows
-
-
-def _attach_targets_global(vals: DataFrame, rows: list) -> DataFrame:
-    """Pair every value with each global target, without a cross join.
-
-    The few target rows (one per probability), fetched once, travel as a literal
-    array; the value rows are then fanned out by a narrow ``explode``.
-    """
-    arr = F.array(*[F.struct(F.lit(r["j"]).alias("j"), F.lit(r["lo"]).cast("double").alias("lo"),
-                             F.lit(r["hi"]).cast("double").alias("hi"), F.lit(r["r0"]).cast("long").alias("r0"),
-                             F.lit(r["r1"]).cast("long").alias("r1"), F.lit(r["frac"]).cast("double").alias("frac"))
-                    for r in rows])
-    if not rows:
-        return vals.select("_v", F.lit(0).alias("j"), F.lit(0.0).alias("lo"), F.lit(0.0).alias("hi"),
-                           F.lit(0).cast("long").alias("r0"), F.lit(0).cast("long").alias("r1"),
-                           F.lit(0.0).alias("frac")).where(F.lit(False))
-    fanned = vals.select("_v", F.explode(arr).alias("t"))
-    return fanned.select("_v", "t.*")
+    row = found.first()
+    return df.sparkSession.range(1).select(*[F.lit(row[c]).cast(found.schema[c].dataType).alias(c) for c in found.columns])
