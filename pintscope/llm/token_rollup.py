@@ -16,6 +16,8 @@ from pintscope.llm.token_store import chunk_encoder
 
 KEYS = ["source", "lang", "tokenizer_version"]
 DELTAS = "batch_id string, attempt string, source string, lang string, tokenizer_version string, n_docs bigint, n_tokens bigint"
+COMMITS = "batch_id string, attempt string"
+EDITIONS = "number bigint, folder string"
 
 
 def signed_counts(changes: DataFrame, tokenizer: bytes, version: str) -> DataFrame:
@@ -56,31 +58,64 @@ class TokenRollup:
     """The totals below ``root`` (shared storage). Tables are only ever appended to.
 
     A batch counts once its commit row is written after its deltas. A batch that is committed again is
-    skipped; if two writers race, the deltas of one of them count.
+    skipped; if two writers race, the deltas of one of them count. ``compact`` sums what has gathered, so that
+    reading doesn't slow down with every batch.
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.deltas, self.commits = spark, f"{root}/deltas", f"{root}/commits"
-        for path, schema in ((self.deltas, DELTAS), (self.commits, "batch_id string, attempt string")):
-            spark.createDataFrame([], schema).write.mode("append").parquet(path)
-
-    def _committed(self) -> DataFrame:
-        rows = self.spark.read.schema("batch_id string, attempt string").parquet(self.commits)
+        self.spark, self.root, self.editions = spark, root, f"{root}/editions"
+        self._append([], EDITIONS, self.editions)
+        if not self.spark.read.schema(EDITIONS).parquet(self.editions).count():
+            self._open_edition(0, spark.createDataFrame([], DELTAS), spark.createDataFrame([], COMMITS))
+
+    def _append(self, rows: list[tuple], schema: str, path: str) -> None:
+        self.spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(path)
+
+    def _open_edition(self, number: int, deltas: DataFrame, commits: DataFrame) -> None:
+        folder = uuid.uuid4().hex
+        deltas.write.parquet(f"{self.root}/{folder}/deltas")
+        commits.write.parquet(f"{self.root}/{folder}/commits")
+        self._append([(number, folder)], EDITIONS, self.editions)
+
+    def _edition(self) -> tuple[int, str]:
+        """The number and folder of the tables that count now."""
+        last = self.spark.read.schema(EDITIONS).parquet(self.editions).agg(F.max(F.struct("number", "folder")).alias("last"))
+        number, folder = last.first()["last"]
+        return number, f"{self.root}/{folder}"
+
+    def _committed(self, folder: str) -> DataFrame:
+        rows = self.spark.read.schema(COMMITS).parquet(f"{folder}/commits")
         return rows.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
 
+    def _totals(self, folder: str) -> DataFrame:
+        rows = self.spark.read.schema(DELTAS).parquet(f"{folder}/deltas").join(self._committed(folder), ["batch_id", "attempt"])
+        sums = rows.groupBy(*KEYS).agg(F.sum("n_docs").alias("n_docs"), F.sum("n_tokens").alias("n_tokens"))
+        return sums.where("n_docs != 0 OR n_tokens != 0")
+
     def commit(self, batch_id: str, changes: DataFrame, tokenizer: bytes, version: str) -> bool:
         """Adds a batch of changes; False if it is there already."""
-        if self._committed().where(F.col("batch_id") == batch_id).count():
+        _, folder = self._edition()
+        if self._committed(folder).where(F.col("batch_id") == batch_id).count():
             return False
         attempt = uuid.uuid4().hex
         added = signed_counts(changes, tokenizer, version)
         named = added.select(F.lit(batch_id).alias("batch_id"), F.lit(attempt).alias("attempt"), *added.columns)
-        named.write.mode("append").parquet(self.deltas)
-        self.spark.createDataFrame([(batch_id, attempt)], "batch_id string, attempt string").coalesce(1).write.mode("append").parquet(self.commits)
+        named.write.mode("append").parquet(f"{folder}/deltas")
+        self._append([(batch_id, attempt)], COMMITS, f"{folder}/commits")
         return True
 
+    def compact(self) -> None:
+        """Starts new tables from the totals and the names of all batches so far. Commit no batch meanwhile.
+
+        If it fails halfway, the old tables still count. They stay in storage; later reads leave them alone.
+        """
+        number, folder = self._edition()
+        attempt = uuid.uuid4().hex
+        # The totals are a batch too, under a name that no other batch has.
+        name = [F.lit(f"totals {attempt}").alias("batch_id"), F.lit(attempt).alias("attempt")]
+        commits = self._committed(folder).unionByName(self.spark.range(1).select(*name))
+        self._open_edition(number + 1, self._totals(folder).select(*name, *KEYS, "n_docs", "n_tokens"), commits)
+
     def totals(self) -> DataFrame:
         """``source, lang, tokenizer_version, n_docs, n_tokens``; what has come down to nothing is left out."""
-        rows = self.spark.read.schema(DELTAS).parquet(self.deltas).join(self._committed(), ["batch_id", "attempt"])
-        sums = rows.groupBy(*KEYS).agg(F.sum("n_docs").alias("n_docs"), F.sum("n_tokens").alias("n_tokens"))
-        return sums.where("n_docs != 0 OR n_tokens != 0")
+        return self._totals(self._edition()[1])

@@ -96,3 +96,11 @@ def test_token_totals_follow_signed_changes(spark, tokenizer, library):
     count = lambda text: len(ids_of(library, text))
     want = {("a", "en", "v1", 1, 0), (None, "de", "v1", 1, count("vier")), ("b", "en", "v1", 1, count("one two"))}
     assert {tuple(r) for r in rollup.totals().collect()} == want
+    rollup.compact()
+    assert {tuple(r) for r in rollup.totals().collect()} == want
+    # A later session goes on from the compacted totals and still knows the batches in them.
+    rollup = TokenRollup(spark, rollup.root)
+    assert not rollup.commit("2", frame(second), tokenizer, "v1")
+    assert rollup.commit("4", frame([(1, ("b", "en", "one two"), None)]), tokenizer, "v1")
+    rollup.compact()
+    assert {tuple(r) for r in rollup.totals().collect()} == {row for row in want if row[0] != "b"}
