@@ -111,7 +111,8 @@ def nearest_neighbours(queries: DataFrame, rows: DataFrame, k: int = 5, share: f
 
     In each table a query visits buckets until they hold a neighbour at the usual distance with probability
     ``share``. Buckets are cut into blocks of about ``block`` rows, and each block gives back its best ``k``
-    for each visitor. A query that finds fewer than ``k`` visits all blocks of the first table; with a
+    for each visitor. Where more than four times ``block`` queries visit a bucket, they go to copies of its
+    blocks, so no task grows with the number of queries. A query that finds fewer than ``k`` visits all blocks of the first table; with a
     ``share`` of 1 all queries do, so the result is exact.
     """
     spark = rows.sparkSession
@@ -141,10 +142,15 @@ def nearest_neighbours(queries: DataFrame, rows: DataFrame, k: int = 5, share: f
             again = batch.take(pa.array(np.full(len(codes), row)))
             yield pa.RecordBatch.from_arrays([pa.array(codes), *again.columns], ["bucket", "id", "embedding"])
 
+    def called(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        for unit in matrix(batch.column("embedding"), length):
+            for table in range(count):
+                yield pa.RecordBatch.from_arrays([pa.array(hashing.probes(unit, table, share))], ["bucket"])
+
     kind = "bucket bigint, id bigint, embedding array<double>"
     stored = staged(map_batches(given, placed, kind), "buckets")
     blocks = stored.groupBy("bucket").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"))
-    stored = stored.join(blocks, "bucket").withColumn("block", F.pmod(F.xxhash64(F.lit(3), "id"), F.col("blocks")).cast("int"))
+    copies = F.ceil(F.count("*") / (4 * block)).cast("int").alias("copies")
 
     def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cell, held, ids, units = None, [], None, None
@@ -177,28 +183,30 @@ def nearest_neighbours(queries: DataFrame, rows: DataFrame, k: int = 5, share: f
                 exact = (wanted[who] * units[what]).sum(axis=1)
                 yield pa.RecordBatch.from_arrays([pa.array(own[who]), pa.array(ids[what]), pa.array(exact)], ["query_id", "vec_id", "score"])
 
-    def search(visits: DataFrame) -> DataFrame:
-        both = stored.select("bucket", "block", F.lit(False).alias("asks"), "id", "embedding").unionByName(
-            visits.select("bucket", "block", F.lit(True).alias("asks"), "id", "embedding")
-        )
-        cells = both.select(F.concat_ws("-", "bucket", "block").alias("cell"), "asks", "id", "embedding")
+    def search(visits: DataFrame, cut: DataFrame) -> DataFrame:
+        """``cut`` says how many blocks each bucket has, and how many copies of them its visitors share."""
+        each = lambda number: F.explode(F.sequence(F.lit(0), F.col(number) - 1))
+        one_of = lambda seed, number: F.pmod(F.xxhash64(F.lit(seed), "id"), F.col(number)).cast("int")
+        vector = ["id", "embedding"]
+        held = stored.join(cut, "bucket").select("bucket", one_of(3, "blocks").alias("block"), each("copies").alias("copy"), F.lit(False).alias("asks"), *vector)
+        # A query's visits repeat its vector and shrink to little when they are shuffled, so their size misleads
+        # adaptive execution into a broadcast. The hint rules that out.
+        visitors = visits.join(cut.hint("merge"), "bucket").select("bucket", each("blocks").alias("block"), one_of(4, "copies").alias("copy"), F.lit(True).alias("asks"), *vector)
+        cells = held.unionByName(visitors).select(F.concat_ws("-", "bucket", "block", "copy").alias("cell"), "asks", *vector)
         dealt = cells.repartition("cell").sortWithinPartitions("cell", "asks")
         found = dealt.mapInArrow(best, "query_id bigint, vec_id bigint, score double")
         found = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
         order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
         return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
-    every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")
     probing = asked.distinct() if share < 1 else asked.limit(0)
-    # A query's visits repeat its vector and shrink to little when they are shuffled, so their size misleads
-    # adaptive execution into a broadcast. The hint rules that out.
-    visits = map_batches(probing, visiting, kind).join(blocks.hint("merge"), "bucket").select("bucket", every_block, "id", "embedding")
-    found = staged(search(visits), "neighbours")
+    calls = map_batches(probing, called, "bucket bigint").groupBy("bucket").agg(copies)
+    found = staged(search(map_batches(probing, visiting, kind), staged(blocks.join(calls, "bucket"), "cells")), "neighbours")
     full = found.where(F.col("rank") == k).select(F.col("query_id").alias("id"))
     short = asked.distinct().join(full, "id", "left_anti")
     if short.isEmpty():
         return found
     short = staged(short, "short-queries")
-    first = blocks.where(F.col("bucket") % 64 == 0).select("bucket", every_block)
-    rest = search(short.crossJoin(first))
+    first = blocks.where(F.col("bucket") % 64 == 0).crossJoin(short.agg(copies))
+    rest = search(short.crossJoin(first.select("bucket")), first)
     return found.join(short.select(F.col("id").alias("query_id")), "query_id", "left_anti").unionByName(rest)

@@ -181,7 +181,7 @@ def test_embedding_links_equal_brute_force(spark, block):
     assert link_embeddings(df.limit(0)).count() == 0
 
 
-@pytest.mark.parametrize("block", [2048, 50])
+@pytest.mark.parametrize("block", [2048, 50, 10])
 def test_neighbours_reach_their_recall(spark, block):
     rows, odd, df = embeddings(spark)
     scores, ids = np.round(cosines(rows), 9), np.array([r[0] for r in rows])
@@ -201,10 +201,11 @@ def test_neighbours_reach_their_recall(spark, block):
     assert nearest_neighbours(df.limit(0), df).count() == 0
 
 
-def test_exact_neighbours(spark):
+@pytest.mark.parametrize("block", [512, 2])
+def test_exact_neighbours(spark, block):
     rows, _, df = embeddings(spark, 200)
     scores, ids = np.round(cosines(rows), 9), np.array([r[0] for r in rows])
-    got = {(r["query_id"], r["rank"]): r["vec_id"] for r in nearest_neighbours(df.where("vec_id % 20 = 0"), df, share=1).collect()}
+    got = {(r["query_id"], r["rank"]): r["vec_id"] for r in nearest_neighbours(df.where("vec_id % 20 = 0"), df, share=1, block=block).collect()}
     for k, i in enumerate(ids):
         if i % 20 == 0:
             order = [int(ids[j]) for j in np.lexsort((ids, -scores[k])) if j != k][:5]
