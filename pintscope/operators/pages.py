@@ -1,5 +1,7 @@
 """Page extraction passes: one HTML parse per page inside ``mapInPandas``.
 
+Pages are read one at a time and their rows leave in parts, so a worker's memory
+follows neither the number of pages nor what they hold beyond the batch at hand.
 Everything after the raw text leaves the Python worker is done by native
 Spark expressions. Input columns are pruned to what the pass needs before the
 Python stage, and filters on site and kind run before it too, so Parquet skips
@@ -21,7 +23,7 @@ taken inside it) and ``subitems`` inside each item.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from urllib.parse import urljoin
 
 import pandas as pd
@@ -96,19 +98,43 @@ def _page_rows(root, prof: Mapping, page_html: str) -> Iterator[tuple]:
             yield i, j, row | _fields(sub, prof.get("sub_fields", {}), page_html)
 
 
-def _extract_batches(profiles: Mapping[str, Mapping], keep: Sequence[str]):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        from pintscope.functions import html as H
+#: Rows leave a page pass in parts of about this many characters.
+PART = 1 << 20
+
+
+def _size(value) -> int:
+    """About how many characters a value of a row takes."""
+    if isinstance(value, dict):
+        return 8 + sum(map(_size, value.values()))
+    return 8 + len(value) if isinstance(value, str) else 8
+
+
+def _page_by_page(take: Callable[..., Iterable[tuple]], types: Mapping[str, str], about: str, keep: Sequence[str] = ()):
+    """The rows that ``take(markup, page[about])`` finds on each page, between its ``page_id`` and its columns ``keep``.
 
+    Batches hold thousands of pages. So markup comes as bytes, only the page at work is decoded, each is let go
+    once it is read, and rows are handed on in parts: beside its batch, a worker holds one page and one part.
+    """
+    def part(rows: list[tuple]) -> pd.DataFrame:
+        return pd.DataFrame(rows, columns=["page_id", *types, *keep]).astype(
+            {"page_id": "int64"} | {name: kind for name, kind in types.items() if kind != "object"})
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            out = []
+            markup = pdf["html"].tolist()[::-1]
+            # Emptied in place, because the frame itself lives on until the next batch is read.
+            pdf.loc[:, "html"] = None
+            rows, held = [], 0
             kept = zip(*(pdf[c] for c in keep)) if keep else [()] * len(pdf)
-            for page_id, site, page_html, own in zip(pdf["page_id"], pdf["site"], pdf["html"], kept):
-                if site in profiles:
-                    found = _page_rows(H.parse(page_html), profiles[site], page_html)
-                    out += [(page_id, pos, *row, *own) for pos, row in enumerate(found)]
-            yield pd.DataFrame(out, columns=[*RAW_SCHEMA.names, *keep]).astype(
-                {"page_id": "int64", "pos": "int32", "item_pos": "Int32", "sub_pos": "Int32"})
+            for page_id, other, own in zip(pdf["page_id"], pdf[about], kept):
+                for row in take(markup.pop().decode(), other):
+                    rows.append((page_id, *row, *own))
+                    held += sum(map(_size, row))
+                    if held > PART:
+                        yield part(rows)
+                        rows, held = [], 0
+            if rows:
+                yield part(rows)
     return run
 
 
@@ -123,9 +149,18 @@ def extract_raw(pages: DataFrame, profiles: Mapping[str, Mapping], keep: Sequenc
 
     ship_package(pages.sparkSession)
     src = pages.where(F.col("site").isin(*profiles) & F.col("html").isNotNull()).select(
-        "page_id", "site", "html", *[c for c in keep if c != "site"])
+        "page_id", "site", F.col("html").cast("binary").alias("html"), *[c for c in keep if c != "site"])
     schema = T.StructType(RAW_SCHEMA.fields + [src.schema[c] for c in keep])
-    return src.mapInPandas(_extract_batches(dict(profiles), list(keep)), schema)
+    profiles = dict(profiles)
+
+    def take(markup: str, site: str) -> Iterator[tuple]:
+        from pintscope.functions import html as H
+
+        for pos, row in enumerate(_page_rows(H.parse(markup), profiles[site], markup)):
+            yield pos, *row
+
+    types = {"pos": "int32", "item_pos": "Int32", "sub_pos": "Int32", "f": "object"}
+    return src.mapInPandas(_page_by_page(take, types, "site", list(keep)), schema)
 
 
 LINK_SCHEMA = T.StructType([
@@ -136,38 +171,23 @@ LINK_SCHEMA = T.StructType([
 ])
 
 
-def _links_batches(selector: str):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        from pintscope.functions import html as H
-
-        for pdf in batches:
-            out = []
-            for page_id, page_url, page_html in zip(pdf["page_id"], pdf["url"], pdf["html"]):
-                if page_html is None:
-                    continue
-                root = H.parse(page_html)
-                pos = 0
-                for a in H.select(root, selector):
-                    href = a.attrs.get("href")
-                    if href is None:
-                        continue
-                    try:
-                        absolute = urljoin(page_url or "", href)
-                    except ValueError:
-                        absolute = None
-                    out.append((page_id, pos, href, absolute))
-                    pos += 1
-            yield pd.DataFrame(out, columns=["page_id", "pos", "href", "url"]).astype({"page_id": "int64", "pos": "int32"})
-    return run
-
-
 def extract_links(pages: DataFrame, selector: str = "a") -> DataFrame:
     """Anchors with an href, in document order, resolved against the page url."""
     from pintscope.session import ship_package
 
+    def take(markup: str, page_url: str | None) -> Iterator[tuple]:
+        from pintscope.functions import html as H
+
+        hrefs = (a.attrs.get("href") for a in H.select(H.parse(markup), selector))
+        for pos, href in enumerate(href for href in hrefs if href is not None):
+            try:
+                yield pos, href, urljoin(page_url or "", href)
+            except ValueError:
+                yield pos, href, None
+
     ship_package(pages.sparkSession)
-    src = pages.where(F.col("html").isNotNull()).select("page_id", "url", "html")
-    return src.mapInPandas(_links_batches(selector), LINK_SCHEMA)
+    src = pages.where(F.col("html").isNotNull()).select("page_id", "url", F.col("html").cast("binary").alias("html"))
+    return src.mapInPandas(_page_by_page(take, {"pos": "int32", "href": "object", "url": "object"}, "url"), LINK_SCHEMA)
 
 
 def extract_fields(pages: DataFrame, profiles: Mapping[str, Mapping]) -> DataFrame:

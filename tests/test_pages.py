@@ -5,6 +5,9 @@ from __future__ import annotations
 import datetime as dt
 from urllib.parse import urljoin
 
+import pandas as pd
+import pytest
+
 from pintscope import schemas
 from pintscope.operators.labels import LabelRule, lookup_labelled
 from pintscope.operators.pages import extract_links
@@ -88,3 +91,19 @@ def test_flink_offers_from_cards(spark):
     got = C.site_offers(pages, "flink").orderBy("pos").collect()
     assert [r["name"] for r in got][:2] == ["König Pils", "Weißbier"]
     assert {(r["reseller"], r["zipcode"], r["date"]) for r in got} == {("Flink", "online", FETCHED.date())}
+
+
+@pytest.mark.parametrize("job", [C.extract_offers])
+def test_rows_of_a_batch_leave_the_worker_in_parts(spark, monkeypatch, job):
+    card = '<div class="product-card-grid-item"><p data-testid="product-title">{}</p></div>'
+    long = "".join(card.format(f"{i} {'x' * 1000}") for i in range(1500))
+    pages = _pages(spark, [("flink", "product", "https://flink.example/c/bier", None, html) for html in (long, FLINK, long)])
+    passes, plain = [], type(pages).mapInPandas
+    monkeypatch.setattr(type(pages), "mapInPandas", lambda df, run, schema: passes.append((df, run)) or plain(df, run, schema))
+    job(pages)
+    [(read, run)] = passes
+    batch = read.toPandas()
+    parts = list(run(iter([batch])))
+    assert [*zip(*(pd.concat(parts)[c] for c in ("page_id", "pos")))] == [(p, i) for p, n in ((1, 1500), (2, 3), (3, 1500)) for i in range(n)]
+    assert max(map(len, parts)) < 1100
+    assert batch["html"].isna().all()
