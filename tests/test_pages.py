@@ -93,7 +93,7 @@ def test_flink_offers_from_cards(spark):
     assert {(r["reseller"], r["zipcode"], r["date"]) for r in got} == {("Flink", "online", FETCHED.date())}
 
 
-@pytest.mark.parametrize("job", [C.extract_offers, C.explode_cards, C.page_fields])
+@pytest.mark.parametrize("job", [C.extract_offers, C.explode_cards, C.page_fields, lambda pages: C.split_titles(C.explode_cards(pages))])
 def test_rows_of_a_batch_leave_the_worker_in_parts(spark, monkeypatch, job):
     card = '<div class="product-card-grid-item"><p data-testid="product-title">{}</p></div>'
     long = "".join(card.format(f"{i} {'x' * 1000}") for i in range(1500))
