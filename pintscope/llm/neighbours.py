@@ -15,6 +15,7 @@ from pintscope.llm.vectors import matrix, segments, usable, usual_length
 from pintscope.session import ship_package
 
 REACH = 3  # slots to either side that a probe may move along each projection
+VISIT = 512  # sending a query's vector to a bucket takes about as long as comparing it with this many rows
 
 
 class StableTables:
@@ -59,6 +60,12 @@ class StableTables:
         codes = [self.code(table, self.slots(given, table)[0]) for table in range(len(self.turns))]
         return float(np.mean([np.mean([np.isin(own, self.probes(unit, table, share)) for table, own in enumerate(codes)]) for unit in asked]))
 
+    def effort(self, asked: np.ndarray, given: np.ndarray, share: float, count: int) -> float:
+        """What a query costs, in comparisons, if ``given`` stands for ``count`` rows: those it makes and its visits."""
+        tables = range(len(self.turns))
+        visits = np.mean([sum(len(self.probes(unit, table, share)) for table in tables) for unit in asked])
+        return float(len(tables) * count * self.visited(asked, given, share) + VISIT * visits)
+
 
 def nearest_cosines(asked: np.ndarray, rows: DataFrame, k: int) -> np.ndarray:
     """The ``k`` largest cosines of each of a few unit vectors with all ``rows``, in falling order."""
@@ -82,8 +89,9 @@ def fitted_tables(queries: DataFrame, rows: DataFrame, length: int, k: int, shar
     """Hash tables for these vectors, fitted on about ``some`` queries, picked by hash.
 
     The radius is the distance within which nine in ten of these have their ``k`` nearest of all rows. Slots
-    are about as wide as the radius. Of three to five hashes, those are taken with which the queries visit
-    the fewest of about ``others`` rows; on clustered vectors that is a small part of them, on nearly random
+    are about as wide as the radius. Of three to five hashes, those are taken with which a query costs least,
+    judged by about ``others`` rows. More hashes mean fewer comparisons but many more buckets to visit, so they
+    pay only in large tables. On clustered vectors a query visits a small part of the rows, on nearly random
     ones most.
     """
     picked = [hash_sample(df, n, "id").select("embedding").toArrow().column(0) for df, n in ((queries, some), (rows, others))]
@@ -94,12 +102,8 @@ def fitted_tables(queries: DataFrame, rows: DataFrame, length: int, k: int, shar
     farthest = nearest_cosines(asked, rows, k + 1)[:, k]
     radius = max(0.05, float(np.quantile(np.sqrt(np.maximum(0, 2 - 2 * farthest)), 0.9)))
     fits = [StableTables(length, radius, hashes=hashes, width=min(1.2, 1.1 * radius)) for hashes in (3, 4, 5)]
-    best, least = fits[0], fits[0].visited(asked[:16], given, share)
-    for other in fits[1:]:
-        # More hashes mean more buckets to visit, so they have to save a good part of the rows.
-        if least > 0.01 and (visited := other.visited(asked[:16], given, share)) < 0.8 * least:
-            best, least = other, visited
-    return best
+    count = rows.count()
+    return min(fits, key=lambda tables: tables.effort(asked[:16], given, share, count))
 
 
 def nearest_neighbours(queries: DataFrame, rows: DataFrame, k: int = 5, share: float = 0.8, block: int = 512) -> DataFrame:

@@ -240,3 +240,11 @@ def test_queries_visit_few_rows_of_clustered_vectors(spark):
     df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(units[::4])], "id bigint, embedding array<double>")
     tables = fitted_tables(df.where("id % 50 = 0"), df, 64, 4, 0.8)
     assert tables.visited(units[:2000:100], units, 0.8) < 0.15
+
+
+def test_queries_visit_few_buckets_of_random_vectors(spark):
+    rows = np.random.default_rng(2).normal(size=(4000, 64))
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rows)], "id bigint, embedding array<double>")
+    tables = fitted_tables(df.where("id % 50 = 0"), df, 64, 5, 0.8)
+    units = rows[:20] / np.linalg.norm(rows[:20], axis=1)[:, None]
+    assert np.mean([len(tables.probes(unit, 0, 0.8)) for unit in units]) < 100
