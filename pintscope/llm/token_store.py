@@ -8,9 +8,12 @@ dictionary. So a short document is read by fetching one block and unpacking one
 from __future__ import annotations
 
 import hashlib
+import json
 import os
+import re
 from array import array
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pintscope.llm.bpe import byte_letters
 from pintscope.llm.chunks import shared_memo
 from pintscope.llm.common import hash_sample, map_batches, slices, text_hash
 from pintscope.session import ship_package
@@ -30,18 +34,53 @@ BLOCKS = (
 )
 
 
+#: A word of Latin letters and the marks after it, both short enough to be remembered.
+WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]{1,50})([!-/:-@\[-`{-~]{0,50})")
+
+#: How a tokenizer file has to prepare text for such a word and its marks to be encoded apart.
+STEPS = ["NFC", "Replace", "Lowercase"]
+PIECES = [
+    {"type": "Split", "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"}, "behavior": "Removed", "invert": True},
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+]
+
+
+def _encodes_words_apart(spec: dict) -> bool:
+    steps = [step["type"] for step in (spec["normalizer"] or {}).get("normalizers", [])]
+    pieces = (spec["pre_tokenizer"] or {}).get("pretokenizers")
+    return steps == STEPS and pieces == PIECES and not any(WORD.fullmatch(t["content"]) for t in spec["added_tokens"])
+
+
 def chunk_encoder(tokenizer: bytes) -> Callable[[list[bytes]], Iterable[bytes]]:
-    """Ids of texts without white space, as little-endian 32-bit integers, by the tokenizers library."""
+    """Ids of texts without white space, as little-endian 32-bit integers, by the tokenizers library.
+
+    Most texts are a word with or without marks after it. The word goes to the library's model as it is, in
+    lower case, because there is nothing else to prepare, and is encoded once for all its spellings.
+    """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
     from tokenizers import Tokenizer
 
     library = Tokenizer.from_str(tokenizer.decode("utf-8"))
     library.no_truncation()
     library.no_padding()
+    model, letters, apart = library.model, byte_letters(), _encodes_words_apart(json.loads(tokenizer))
+
+    @lru_cache(400_000)
+    def word(text: str) -> bytes:
+        text = text if text.isascii() else text.encode("utf-8").decode("latin-1").translate(letters)
+        return array("I", [token.id for token in model.tokenize(text)]).tobytes()
+
+    def whole(texts: list[str]) -> list[bytes]:
+        return [array("I", x.ids).tobytes() for x in library.encode_batch_fast(texts, add_special_tokens=False)]
+
+    marks = lru_cache(10_000)(lambda text: whole([text])[0])
 
     def encode(chunks: list[bytes]) -> Iterable[bytes]:
-        found = library.encode_batch_fast([c.decode("utf-8", "replace") for c in chunks], add_special_tokens=False)
-        return [array("I", x.ids).tobytes() for x in found]
+        texts = [c.decode("utf-8", "replace") for c in chunks]
+        if not apart:
+            return whole(texts)
+        hits = map(WORD.fullmatch, texts)
+        return [word(hit[1].lower()) + marks(hit[2]) if hit else whole([text])[0] for text, hit in zip(texts, hits)]
 
     return encode
 

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import random
 import zlib
+from functools import lru_cache
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from pintscope.llm import token_store
 from pintscope.llm.bpe import Decoder, Encoder, decode_documents, encode_and_decode_documents, encode_documents
 from pintscope.llm.chunks import ChunkMemo
 from pintscope.llm.token_rollup import TokenRollup
@@ -35,6 +37,28 @@ def test_encoder_equals_library_on_random_text(tokenizer, library):
         assert got == ids_of(library, text), ascii(text)
 
 
+def test_chunk_encoder_equals_library_on_random_text(tokenizer, library):
+    encode, rng = token_store.chunk_encoder(tokenizer), random.Random(6)
+    letters = "aeionrstAEHÄÉß×÷'’.,!-0x½ΣİſµŸ̱́中"
+    texts = ["".join(rng.choice(letters) for _ in range(rng.randrange(1, 9))) for _ in range(20_000)]
+    texts += ["<|endoftext|>", "a<|endoftext|>.", "<|ENDOFTEXT|>", "it's", "'s", "ÀÖØÞàöøþÿ!?", "H̱", "a'", "a'.s"]
+    for text, ids in zip(texts, encode([t.encode() for t in texts]), strict=True):
+        assert np.frombuffer(ids, np.uint32).tolist() == ids_of(library, text), ascii(text)
+
+
+def test_a_word_is_encoded_once_for_all_its_spellings(tokenizer, library, monkeypatch):
+    computed = []
+
+    def recorded(size):
+        return lambda function: lru_cache(size)(lambda text: computed.append(text) or function(text))
+
+    monkeypatch.setattr(token_store, "lru_cache", recorded, raising=False)
+    spellings = ["größe", "Größe", "GRÖSSE", "größe,", "Größe.", "größe!!"]
+    found = token_store.chunk_encoder(tokenizer)([t.encode() for t in spellings])
+    assert [np.frombuffer(ids, np.uint32).tolist() for ids in found] == [ids_of(library, t) for t in spellings]
+    assert sorted(computed) == sorted(["größe", "grösse", "", ",", ".", "!!"])
+
+
 def test_long_words_stream_with_bounded_lookahead(tokenizer, library):
     encoder, rng = Encoder(tokenizer), random.Random(5)
     assert 17 < encoder.merges.lookahead < 1000
