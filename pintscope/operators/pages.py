@@ -145,9 +145,10 @@ def extract_raw(pages: DataFrame, profiles: Mapping[str, Mapping], keep: Sequenc
     maps field names to text, then the columns of ``pages`` named in ``keep``, so that no caller has to
     join back to the pages.
     """
-    from pintscope.session import ship_package
+    from pintscope.session import bound_batches, ship_package
 
     ship_package(pages.sparkSession)
+    bound_batches(pages.sparkSession)
     src = pages.where(F.col("site").isin(*profiles) & F.col("html").isNotNull()).select(
         "page_id", "site", F.col("html").cast("binary").alias("html"), *[c for c in keep if c != "site"])
     schema = T.StructType(RAW_SCHEMA.fields + [src.schema[c] for c in keep])
@@ -173,7 +174,7 @@ LINK_SCHEMA = T.StructType([
 
 def extract_links(pages: DataFrame, selector: str = "a") -> DataFrame:
     """Anchors with an href, in document order, resolved against the page url."""
-    from pintscope.session import ship_package
+    from pintscope.session import bound_batches, ship_package
 
     def take(markup: str, page_url: str | None) -> Iterator[tuple]:
         from pintscope.functions import html as H
@@ -186,6 +187,7 @@ def extract_links(pages: DataFrame, selector: str = "a") -> DataFrame:
                 yield pos, href, None
 
     ship_package(pages.sparkSession)
+    bound_batches(pages.sparkSession)
     src = pages.where(F.col("html").isNotNull()).select("page_id", "url", F.col("html").cast("binary").alias("html"))
     return src.mapInPandas(_page_by_page(take, {"pos": "int32", "href": "object", "url": "object"}, "url"), LINK_SCHEMA)
 

@@ -7,6 +7,7 @@ from urllib.parse import urljoin
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from pintscope import schemas
 from pintscope.operators.labels import LabelRule, lookup_labelled
@@ -107,3 +108,15 @@ def test_rows_of_a_batch_leave_the_worker_in_parts(spark, monkeypatch, job):
     assert [*zip(*(pd.concat(parts)[c] for c in ("page_id", "pos")))] == [(p, i) for p, n in ((1, 1500), (2, 3), (3, 1500)) for i in range(n)]
     assert max(map(len, parts)) < 1100
     assert batch["html"].isna().all()
+
+
+@pytest.mark.parametrize("job", [C.explode_cards])
+def test_long_pages_reach_python_in_small_batches(spark, monkeypatch, job):
+    page = _pages(spark, [("flink", "product", "https://flink.example/c/bier", None, FLINK)]).coalesce(1)
+    pages = page.withColumn("html", F.repeat(F.lit("x"), 100_000)).withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(200))))
+    passes, plain = [], type(pages).mapInPandas
+    monkeypatch.setattr(type(pages), "mapInPandas", lambda df, run, schema: passes.append(df) or plain(df, run, schema))
+    job(pages)
+    held = plain(passes[0], lambda batches: (pd.DataFrame({"held": [batch["html"].map(len).sum()]}) for batch in batches), "held long")
+    sizes = [r["held"] for r in held.collect()]
+    assert sum(sizes) == 20_000_000 and max(sizes) < 5_000_000
