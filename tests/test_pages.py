@@ -110,7 +110,7 @@ def test_rows_of_a_batch_leave_the_worker_in_parts(spark, monkeypatch, job):
     assert batch["html"].isna().all()
 
 
-@pytest.mark.parametrize("job", [C.explode_cards, C.page_fields])
+@pytest.mark.parametrize("job", [C.explode_cards, C.page_fields, lambda pages: C.split_titles(C.explode_cards(pages))])
 def test_long_pages_reach_python_in_small_batches(spark, monkeypatch, job):
     page = _pages(spark, [("flink", "product", "https://flink.example/c/bier", None, FLINK)]).coalesce(1)
     pages = page.withColumn("html", F.repeat(F.lit("x"), 100_000)).withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(200))))
